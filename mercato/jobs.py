@@ -119,3 +119,44 @@ def load_order_customer(spark: SparkSession, staging_dir: str, warehouse_root: s
     if not store.is_complete("fact.orders"):
         loads.load_fact_orders(st, store)
     return loads.load_order_customer(store)
+
+
+# -- analytics --------------------------------------------------------------
+def _analytics(name: str):
+    from mercato.plans import analytics
+
+    def job(spark: SparkSession, staging_dir: str) -> DataFrame:
+        return getattr(analytics, name)(warehouse(spark, staging_dir))
+
+    job.__name__ = name
+    job.__doc__ = getattr(analytics, name).__doc__
+    return job
+
+
+revenue_by_customer_state = _analytics("revenue_by_customer_state")
+seller_monthly_revenue = _analytics("seller_monthly_revenue")
+category_monthly_revenue = _analytics("category_monthly_revenue")
+payment_type_mix_by_month = _analytics("payment_type_mix_by_month")
+installment_profile = _analytics("installment_profile")
+basket_size_distribution = _analytics("basket_size_distribution")
+hourly_purchase_pattern = _analytics("hourly_purchase_pattern")
+weekday_order_pattern = _analytics("weekday_order_pattern")
+yoy_monthly_revenue_growth = _analytics("yoy_monthly_revenue_growth")
+new_vs_returning_revenue_by_month = _analytics("new_vs_returning_revenue_by_month")
+payment_reconciliation = _analytics("payment_reconciliation")
+order_status_funnel = _analytics("order_status_funnel")
+delivery_performance_by_month = _analytics("delivery_performance_by_month")
+late_rate_by_customer_state = _analytics("late_rate_by_customer_state")
+fulfilment_lag_by_month = _analytics("fulfilment_lag_by_month")
+seller_customer_state_flows = _analytics("seller_customer_state_flows")
+review_score_distribution = _analytics("review_score_distribution")
+comment_rate_by_score = _analytics("comment_rate_by_score")
+seller_review_summary = _analytics("seller_review_summary")
+category_review_scores = _analytics("category_review_scores")
+multi_seller_orders = _analytics("multi_seller_orders")
+top_products_by_revenue = _analytics("top_products_by_revenue")
+freight_share_by_category = _analytics("freight_share_by_category")
+seller_revenue_concentration = _analytics("seller_revenue_concentration")
+customer_lifetime_value = _analytics("customer_lifetime_value")
+customer_rfm_scores = _analytics("customer_rfm_scores")
+monthly_cohort_retention = _analytics("monthly_cohort_retention")

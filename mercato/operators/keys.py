@@ -29,8 +29,12 @@ from mercato.runtime import checkpoint_root
 _POSITION_BITS = 33
 
 
-def surrogate_key(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
-    """Add ``name`` numbering rows 1..N in ascending (byte) order of ``order_by``."""
+def surrogate_key(df: DataFrame, order_by: list, name: str) -> DataFrame:
+    """Add ``name`` numbering rows 1..N in the order of ``order_by``.
+
+    ``order_by`` holds column names (ascending, strings in byte order) or sort
+    expressions such as ``F.col("x").desc()``.
+    """
     checkpoint_root(df.sparkSession)
     tagged = (
         df.repartitionByRange(*order_by)
@@ -57,3 +61,29 @@ def load_timestamp(at=None) -> Column:
     if at is None:
         return F.localtimestamp()
     return F.lit(at).cast("timestamp_ntz")
+
+
+def running_sum_by_rank(df: DataFrame, rank: str, value: str, name: str,
+                        bucket_rows: int = 1 << 16) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over rows with ``rank`` up to this row's.
+
+    ``rank`` must number the rows 1..N (see ``surrogate_key``).  Ranks are cut
+    into buckets of ``bucket_rows``: bucket totals (N / bucket_rows rows) give
+    each bucket's offset, and a window sums within one bucket only, so no task
+    ever holds more than ``bucket_rows`` rows.
+    """
+    bucket = F.floor((F.col(rank) - 1) / F.lit(bucket_rows)).cast("long")
+    tagged = df.withColumn("_rs_bucket", bucket)
+    totals = tagged.groupBy("_rs_bucket").agg(F.sum(value).alias("_rs_total"))
+    before = Window.orderBy("_rs_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_rs_bucket", F.coalesce(F.sum("_rs_total").over(before), F.lit(0)).alias("_rs_offset")
+    )
+    within = Window.partitionBy("_rs_bucket").orderBy(rank).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        tagged.join(offsets, "_rs_bucket")
+        .withColumn(name, F.col("_rs_offset") + F.sum(value).over(within))
+        .drop("_rs_bucket", "_rs_offset")
+    )
