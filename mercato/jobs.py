@@ -160,3 +160,40 @@ seller_revenue_concentration = _analytics("seller_revenue_concentration")
 customer_lifetime_value = _analytics("customer_lifetime_value")
 customer_rfm_scores = _analytics("customer_rfm_scores")
 monthly_cohort_retention = _analytics("monthly_cohort_retention")
+
+
+# -- data quality -------------------------------------------------------------
+def _staged(name: str):
+    from mercato.plans import quality_reports
+
+    def job(spark: SparkSession, staging_dir: str) -> DataFrame:
+        return getattr(quality_reports, name)(Staging.read(spark, staging_dir))
+
+    job.__name__ = name
+    job.__doc__ = getattr(quality_reports, name).__doc__
+    return job
+
+
+def _candidate_check(name: str):
+    from mercato.plans import quality_reports
+
+    def job(spark: SparkSession, staging_dir: str) -> DataFrame:
+        return getattr(quality_reports, name)(warehouse(spark, staging_dir))
+
+    job.__name__ = name
+    job.__doc__ = getattr(quality_reports, name).__doc__
+    return job
+
+
+exact_duplicate_rows = _staged("exact_duplicate_rows")
+cast_failure_profile = _staged("cast_failure_profile")
+referential_orphans = _staged("referential_orphans")
+seller_address_conflicts = _staged("seller_address_conflicts")
+customer_person_conflicts = _staged("customer_person_conflicts")
+rejected_item_lines = _staged("rejected_item_lines")
+staged_column_profile = _staged("staged_column_profile")
+late_landing_report = _staged("late_landing_report")
+review_answer_lag_by_score = _staged("review_answer_lag_by_score")
+key_duplicate_report = _candidate_check("key_duplicate_report")
+required_null_report = _candidate_check("required_null_report")
+width_violation_report = _candidate_check("width_violation_report")
