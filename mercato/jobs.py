@@ -197,3 +197,24 @@ review_answer_lag_by_score = _staged("review_answer_lag_by_score")
 key_duplicate_report = _candidate_check("key_duplicate_report")
 required_null_report = _candidate_check("required_null_report")
 width_violation_report = _candidate_check("width_violation_report")
+
+
+# -- estimates and models -----------------------------------------------------
+def _warehouse_job(module: str, name: str):
+    import importlib
+
+    def job(spark: SparkSession, staging_dir: str) -> DataFrame:
+        fn = getattr(importlib.import_module(f"mercato.plans.{module}"), name)
+        return fn(warehouse(spark, staging_dir))
+
+    job.__name__ = name
+    return job
+
+
+approx_distinct_buyers_by_month = _warehouse_job("estimates", "approx_distinct_buyers_by_month")
+approx_seller_distinct_customers = _warehouse_job("estimates", "approx_seller_distinct_customers")
+approx_delivery_days_quantiles_by_state = _warehouse_job("estimates", "approx_delivery_days_quantiles_by_state")
+approx_heavy_hitter_products = _warehouse_job("estimates", "approx_heavy_hitter_products")
+review_score_regression = _warehouse_job("models", "review_score_regression")
+late_delivery_classifier = _warehouse_job("models", "late_delivery_classifier")
+customer_rfm_segments = _warehouse_job("models", "customer_rfm_segments")
