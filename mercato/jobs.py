@@ -218,3 +218,27 @@ approx_heavy_hitter_products = _warehouse_job("estimates", "approx_heavy_hitter_
 review_score_regression = _warehouse_job("models", "review_score_regression")
 late_delivery_classifier = _warehouse_job("models", "late_delivery_classifier")
 customer_rfm_segments = _warehouse_job("models", "customer_rfm_segments")
+
+
+# -- whole-warehouse runs ------------------------------------------------------
+def warehouse_full_load(spark: SparkSession, staging_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Rebuild all seven warehouse tables; one row per table with its row count."""
+    from mercato.plans import warehouse_run
+
+    return warehouse_run.full_load(spark, staging_dir, _store(spark, warehouse_root))
+
+
+def warehouse_resume(spark: SparkSession, staging_dir: str, warehouse_root: str) -> DataFrame:
+    """Finish an interrupted build under ``warehouse_root``; one row per table."""
+    from mercato.plans import warehouse_run
+
+    return warehouse_run.resume(spark, staging_dir, TableStore(spark, warehouse_root))
+
+
+def report_suite_run(spark: SparkSession, staging_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Build the warehouse, then run and store the nine reports from it."""
+    from mercato.plans import warehouse_run
+
+    store = _store(spark, warehouse_root)
+    warehouse_run.full_load(spark, staging_dir, store)
+    return warehouse_run.report_suite(spark, store)

@@ -143,11 +143,16 @@ def customer_order_gaps_lookup(wh: Warehouse, customer_unique_id: str) -> DataFr
     return days_between_orders(wh, customer_unique_id)
 
 
+def _lines(wh: Warehouse) -> DataFrame:
+    """Order lines without their stored surrogate keys (reports join on natural keys)."""
+    return wh.fact_item_lines.drop("product_sk", "seller_sk", "item_line_sk", "created_at")
+
+
 def _lines_with_sellers(wh: Warehouse, keyed: bool = False) -> DataFrame:
     sellers = wh.keyed("dim.sellers") if keyed else wh.dim_sellers
     cols = ["seller_id", "seller_sk"] if keyed else ["seller_id"]
     side = broadcast_if_small(sellers.select(*cols))
-    return wh.fact_item_lines.where(F.col("seller_id").isNotNull()).join(side, "seller_id")
+    return _lines(wh).where(F.col("seller_id").isNotNull()).join(side, "seller_id")
 
 
 def top_sellers(wh: Warehouse, k: int = TOP_SELLERS) -> DataFrame:
@@ -231,7 +236,7 @@ def reviews_by_delay(wh: Warehouse) -> DataFrame:
 
 def _lines_with_products(wh: Warehouse, *cols: str) -> DataFrame:
     side = broadcast_if_small(wh.dim_products.select("product_id", *cols))
-    return wh.fact_item_lines.where(F.col("product_id").isNotNull()).join(side, "product_id")
+    return _lines(wh).where(F.col("product_id").isNotNull()).join(side, "product_id")
 
 
 def category_revenue(wh: Warehouse, k: int | None = None) -> DataFrame:
