@@ -242,3 +242,23 @@ def report_suite_run(spark: SparkSession, staging_dir: str, warehouse_root: str
     store = _store(spark, warehouse_root)
     warehouse_run.full_load(spark, staging_dir, store)
     return warehouse_run.report_suite(spark, store)
+
+
+# -- streams ------------------------------------------------------------------
+def _stream_job(name: str, runner: str):
+    def job(spark: SparkSession, staging_dir: str, root: str | None = None) -> DataFrame:
+        from mercato.streaming import pipelines
+
+        return getattr(pipelines, runner)(spark, staging_dir, root or scratch_path(spark, name))
+
+    job.__name__ = name
+    return job
+
+
+stream_order_ingest = _stream_job("stream_order_ingest", "run_order_ingest")
+stream_payment_totals = _stream_job("stream_payment_totals", "run_payment_totals")
+stream_latest_review_upsert = _stream_job("stream_latest_review_upsert", "run_latest_review")
+stream_hourly_orders_watermark = _stream_job("stream_hourly_orders_watermark", "run_hourly_orders")
+stream_late_delivery_alerts = _stream_job("stream_late_delivery_alerts", "run_late_delivery_alerts")
+stream_seller_daily_sales = _stream_job("stream_seller_daily_sales", "run_seller_daily_sales")
+stream_review_dedup = _stream_job("stream_review_dedup", "run_review_dedup")
