@@ -12,9 +12,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint for ``df`` only after checking its row count.
 
-    Used for lookup tables (catalogues, calendars) that are materialized or
-    small by construction, where counting is cheap.  Above the limit the join
-    is left to the planner (sort-merge with AQE skew handling).
+    For lookup tables that are already materialized (checkpointed keyed
+    dimensions), where counting is cheap.  Above the limit the join is left to
+    the planner (sort-merge with AQE skew handling).  Lazily derived sides are
+    left to the planner altogether: it broadcasts them only when its size
+    estimate is under ``spark.sql.autoBroadcastJoinThreshold``, and AQE
+    converts a join to a broadcast at run time from measured sizes.
     """
     return F.broadcast(df) if df.count() <= limit else df
 
@@ -58,3 +61,16 @@ def moving_mean(c: str, w: Window, n: int = 3) -> Column:
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows in ``order`` (planned as a distributed top-k)."""
     return df.orderBy(*order).limit(k)
+
+
+def left_join_skipping_nulls(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """``df LEFT JOIN other USING (key)`` where rows with a NULL key skip the join.
+
+    A NULL key never matches, and in a shuffled join every NULL-keyed row would
+    land in the same task; routing them around the join keeps that task small.
+    """
+    extra = [c for c in other.columns if c != key]
+    known = df.where(F.col(key).isNotNull()).join(other, key, "left")
+    unknown = df.where(F.col(key).isNull()).select(
+        *df.columns, *[F.lit(None).cast(other.schema[c].dataType).alias(c) for c in extra])
+    return known.unionByName(unknown.select(*known.columns))

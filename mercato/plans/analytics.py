@@ -23,7 +23,7 @@ from mercato.functions.measures import (
     int_mean, is_delivered, line_total, money_mean, percentage, round_money,
 )
 from mercato.operators.keys import running_sum_by_rank, surrogate_key
-from mercato.operators.relational import broadcast_if_small
+from mercato.operators.relational import left_join_skipping_nulls
 from mercato.plans.loads import PAYMENT_TYPES, Warehouse
 from mercato.plans.reports import _lines_with_products, _lines_with_sellers, monthly_revenue_by_month
 
@@ -158,9 +158,8 @@ def weekday_order_pattern(wh: Warehouse) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.sum("total_paid").alias("paid"),
              F.count("total_paid").alias("n_paid"))
     )
-    cal = wh.dim_dates.select("date", "day_of_week", "day_name", "is_weekend")
     return (
-        daily.join(cal, daily["purchase_date"] == cal["date"])
+        wh.with_calendar(daily, "purchase_date", ["day_of_week", "day_name", "is_weekend"])
         .groupBy("day_of_week", "day_name", "is_weekend")
         .agg(F.sum("n").alias("orders"), F.sum("paid").cast(MONEY38).alias("revenue"),
              F.sum("n_paid").alias("_n_paid"))
@@ -290,7 +289,7 @@ def seller_customer_state_flows(wh: Warehouse) -> DataFrame:
     Lines are first reduced to one row per (seller state, order); the order
     then picks up its person's state.
     """
-    sellers = broadcast_if_small(wh.dim_sellers.select("seller_id", F.col("state").alias("seller_state")))
+    sellers = wh.dim_sellers.select("seller_id", F.col("state").alias("seller_state"))
     lines = (
         wh.fact_item_lines.where(F.col("seller_id").isNotNull()).join(sellers, "seller_id")
         .groupBy("seller_state", "order_id")
@@ -299,7 +298,7 @@ def seller_customer_state_flows(wh: Warehouse) -> DataFrame:
     )
     orders = wh.fact_orders.select("order_id", "customer_unique_id", "delivery_days")
     states = wh.dim_customers.select("customer_unique_id", F.col("state").alias("customer_state"))
-    orders = orders.join(states, "customer_unique_id", "left")
+    orders = left_join_skipping_nulls(orders, states, "customer_unique_id")
     agg = (
         lines.join(orders, "order_id")
         .groupBy("seller_state", "customer_state")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.measures import is_delivered
-from mercato.operators.relational import broadcast_if_small
+from mercato.operators.relational import left_join_skipping_nulls
 from mercato.plans.loads import Warehouse
 from mercato.plans.reports import _lines_with_sellers
 
@@ -40,7 +40,7 @@ def approx_distinct_by(df: DataFrame, keys: list[str], value: str, name: str,
     Groups estimated below ``exact_below`` get an exact count instead.
     """
     est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = broadcast_if_small(est.where(F.col("_est") < exact_below).select(*keys))
+    small = est.where(F.col("_est") < exact_below).select(*keys)
     exact = (
         df.join(small, keys, "left_semi")
         .groupBy(*keys).agg(F.count_distinct(value).alias("_exact"))
@@ -72,7 +72,7 @@ def approx_delivery_days_quantiles_by_state(wh: Warehouse,
     orders = wh.fact_orders.where(is_delivered() & F.col("delivery_days").isNotNull()).select(
         "customer_unique_id", "delivery_days")
     states = wh.dim_customers.select("customer_unique_id", "state")
-    rows = orders.join(states, "customer_unique_id", "left")
+    rows = left_join_skipping_nulls(orders, states, "customer_unique_id")
     q = F.percentile_approx("delivery_days", QUANTILES, accuracy)
     return rows.groupBy("state").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")).select(
         "state", "orders",

@@ -201,7 +201,7 @@ def dim_products_candidate(products: DataFrame, translations: DataFrame) -> Data
         clean_text("product_category_name").alias("_tr_pt"),
         clean_text("product_category_name_english").alias("product_category_name_en"),
     )
-    joined = p.join(broadcast_if_small(t), p["product_category_name_pt"] == t["_tr_pt"], "left")
+    joined = p.join(t, p["product_category_name_pt"] == t["_tr_pt"], "left")
     return joined.select(
         "product_id", "product_category_name_pt", "product_category_name_en",
         *PRODUCT_SIZE_COLUMNS,
@@ -428,6 +428,20 @@ class Warehouse:
     def fact_item_lines(self) -> DataFrame:
         return self["fact.item_lines"]
 
+    def with_calendar(self, df: DataFrame, date_col: str, attributes: list[str]) -> DataFrame:
+        """Attach calendar attributes to rows by date; rows without a calendar day drop out.
+
+        A stored warehouse joins its ``dim.dates``.  Derived from staging, the
+        calendar covers every purchase date by construction and its attributes
+        are functions of the date, so they are computed on the rows directly
+        instead of building the calendar (a second scan of the orders) to join.
+        """
+        if self.has_keys:
+            cal = self.dim_dates.select(F.col("date").alias("_cal_date"), *attributes)
+            return df.join(cal, df[date_col] == cal["_cal_date"]).drop("_cal_date")
+        columns = calendar_columns(date_col)
+        return df.where(F.col(date_col).isNotNull()).withColumns({a: columns[a] for a in attributes})
+
     def keyed(self, name: str) -> DataFrame:
         """The table with its surrogate keys and ``created_at`` (computed once)."""
         if self.has_keys:

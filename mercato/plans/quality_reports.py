@@ -18,7 +18,7 @@ from mercato.functions.measures import int_mean
 from mercato.functions.parse import parse_int, parse_status, parse_timestamp
 from mercato.functions.text import blank_to_null, clean_text
 from mercato.operators.quality import key_text
-from mercato.operators.relational import broadcast_if_small
+from mercato.operators.relational import left_join_skipping_nulls
 from mercato.plans.loads import Warehouse, dim_sellers_candidate, person_conflicts
 from mercato.schemas import LOADED_AT, SPECS, STAGING_COLUMNS, STAGING_TABLES
 from mercato.sources.staging import Staging
@@ -99,7 +99,7 @@ def cast_failure_profile(st: Staging) -> DataFrame:
 def _anti_count(name: str, rows: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
     """Rows whose clean id (empty as NULL) matches no id of ``ids``."""
     keyed = rows.select(key.alias("_k"))
-    right = broadcast_if_small(ids.select(F.col("_id")).where(F.col("_id").isNotNull()).distinct())
+    right = ids.select(F.col("_id")).where(F.col("_id").isNotNull()).distinct()
     missing = keyed.where(F.col("_k").isNotNull()).join(right, F.col("_k") == F.col("_id"), "left_anti")
     nulls = keyed.where(F.col("_k").isNull())
     return missing.unionByName(nulls).agg(
@@ -188,7 +188,7 @@ def late_landing_report(st: Staging, hours: int = LATE_LANDING_HOURS) -> DataFra
 
     def via_order(df: DataFrame) -> DataFrame:
         keyed = df.select(clean_text("order_id").alias("_oid"), LOADED_AT)
-        return keyed.join(purchase, "_oid", "left").select(LOADED_AT, "event_ts")
+        return left_join_skipping_nulls(keyed, purchase, "_oid").select(LOADED_AT, "event_ts")
 
     sources = {
         "stg_orders": st.orders.select(LOADED_AT, parse_timestamp("order_purchase_timestamp").alias("event_ts")),

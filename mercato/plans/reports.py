@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from mercato.functions.measures import (
     delay_bucket, int_mean, is_delivered, late_by_day, line_total, percentage, weight_bucket,
 )
-from mercato.operators.relational import broadcast_if_small
 from mercato.plans.loads import Warehouse
 
 MIN_SELLER_ORDERS = 50
@@ -32,9 +31,8 @@ def monthly_revenue_by_month(wh: Warehouse) -> DataFrame:
         .groupBy("purchase_date")
         .agg(F.sum("total_paid").alias("revenue"))
     )
-    cal = wh.dim_dates.select("date", "year", "month", "month_name")
     return (
-        daily.join(cal, daily["purchase_date"] == cal["date"])
+        wh.with_calendar(daily, "purchase_date", ["year", "month", "month_name"])
         .groupBy("year", "month", "month_name")
         .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
     )
@@ -151,7 +149,7 @@ def _lines(wh: Warehouse) -> DataFrame:
 def _lines_with_sellers(wh: Warehouse, keyed: bool = False) -> DataFrame:
     sellers = wh.keyed("dim.sellers") if keyed else wh.dim_sellers
     cols = ["seller_id", "seller_sk"] if keyed else ["seller_id"]
-    side = broadcast_if_small(sellers.select(*cols))
+    side = sellers.select(*cols)
     return _lines(wh).where(F.col("seller_id").isNotNull()).join(side, "seller_id")
 
 
@@ -235,7 +233,7 @@ def reviews_by_delay(wh: Warehouse) -> DataFrame:
 
 
 def _lines_with_products(wh: Warehouse, *cols: str) -> DataFrame:
-    side = broadcast_if_small(wh.dim_products.select("product_id", *cols))
+    side = wh.dim_products.select("product_id", *cols)
     return _lines(wh).where(F.col("product_id").isNotNull()).join(side, "product_id")
 
 
