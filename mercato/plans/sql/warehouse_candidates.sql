@@ -164,7 +164,13 @@ dim_sellers AS (
 p_clean AS (
     SELECT trim(replace(product_id, '"', ''), ' ') AS product_id,
            nullif(trim(replace(product_category_name, '"', ''), ' '), '') AS product_category_name_pt,
-           trim(replace(product_weight_g, '"', ''), ' ') AS t_weight
+           trim(replace(product_name_lenght, '"', ''), ' ') AS t_name,
+           trim(replace(product_description_lenght, '"', ''), ' ') AS t_description,
+           trim(replace(product_photos_qty, '"', ''), ' ') AS t_photos,
+           trim(replace(product_weight_g, '"', ''), ' ') AS t_weight,
+           trim(replace(product_length_cm, '"', ''), ' ') AS t_length,
+           trim(replace(product_height_cm, '"', ''), ' ') AS t_height,
+           trim(replace(product_width_cm, '"', ''), ' ') AS t_width
     FROM stg_products
 ),
 tr_clean AS (
@@ -174,7 +180,13 @@ tr_clean AS (
 ),
 dim_products AS (
     SELECT p.product_id, p.product_category_name_pt, t.product_category_name_en,
-           CASE WHEN regexp_full_match(p.t_weight, '[+-]?[0-9]+') THEN try_cast(p.t_weight AS INTEGER) END AS product_weight_g
+           CASE WHEN regexp_full_match(p.t_name, '[+-]?[0-9]+') THEN try_cast(p.t_name AS INTEGER) END AS product_name_length,
+           CASE WHEN regexp_full_match(p.t_description, '[+-]?[0-9]+') THEN try_cast(p.t_description AS INTEGER) END AS product_description_length,
+           CASE WHEN regexp_full_match(p.t_photos, '[+-]?[0-9]+') THEN try_cast(p.t_photos AS INTEGER) END AS product_photos_qty,
+           CASE WHEN regexp_full_match(p.t_weight, '[+-]?[0-9]+') THEN try_cast(p.t_weight AS INTEGER) END AS product_weight_g,
+           CASE WHEN regexp_full_match(p.t_length, '[+-]?[0-9]+') THEN try_cast(p.t_length AS INTEGER) END AS product_length_cm,
+           CASE WHEN regexp_full_match(p.t_height, '[+-]?[0-9]+') THEN try_cast(p.t_height AS INTEGER) END AS product_height_cm,
+           CASE WHEN regexp_full_match(p.t_width, '[+-]?[0-9]+') THEN try_cast(p.t_width AS INTEGER) END AS product_width_cm
     FROM p_clean p LEFT JOIN tr_clean t ON t.pt = p.product_category_name_pt
 ),
 fact_item_lines AS (
