@@ -5,8 +5,9 @@ any number of rows per group:
 
 * distinct people use HyperLogLog++ (``approx_count_distinct``) at 1% relative
   standard error, so a 5% error bound holds with a wide margin.  Groups whose
-  estimate is small are recounted exactly (few distinct values, so the exact
-  count is cheap), which makes small groups exact.
+  estimate is below ``EXACT_BELOW`` are recounted exactly: their (group, value)
+  pairs are few, so the exact distinct aggregation is cheap, and only very
+  large groups keep the sketch's estimate.
 * quantiles use Greenwald-Khanna summaries (``percentile_approx``); with
   accuracy 10000 the rank error is at most n / 10000, and groups small enough
   to fit the summary uncompressed are answered exactly.
@@ -27,7 +28,7 @@ from mercato.plans.reports import _lines_with_sellers
 
 DISTINCT_RSD = 0.01
 # Estimates below this are replaced by exact counts.
-EXACT_BELOW = 200
+EXACT_BELOW = 10_000
 QUANTILE_ACCURACY = 10000
 QUANTILES = [0.5, 0.9, 0.99]
 HEAVY_HITTER_SHARE = 0.01

@@ -25,12 +25,12 @@ def available() -> list[str]:
     return sorted(names)
 
 
+def compose(body: str) -> str:
+    """Prefix a report body (``SELECT ...`` or ``, more AS (...) SELECT ...``) with the prelude."""
+    lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
+    return _read(PRELUDE) + "\n" + "\n".join(lines).strip()
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement for one report."""
-    body = _read(f"{name}.sql")
-    lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
-    body = "\n".join(lines).strip()
-    prelude = _read(PRELUDE)
-    if body.startswith(","):
-        return prelude + "\n" + body
-    return prelude + "\n" + body
+    return compose(_read(f"{name}.sql"))
