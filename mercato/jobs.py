@@ -291,3 +291,5 @@ def incremental_monthly_revenue_refresh(spark: SparkSession, staging_dir: str, r
     for through in _year_ends(incremental.landing_days(st, incremental.REVENUE_BATCH_TABLES)):
         incremental.refresh_monthly_revenue(spark, st, log_root, through=through)
     return incremental.refresh_monthly_revenue(spark, st, log_root)
+seller_dispatch_sla = _analytics("seller_dispatch_sla")
+product_catalogue_completeness = _analytics("product_catalogue_completeness")

@@ -492,3 +492,38 @@ def monthly_cohort_retention(wh: Warehouse) -> DataFrame:
         "cohort_month", "months_since", "active_customers", "cohort_size",
         percentage("active_customers", "cohort_size").alias("retention_pct"),
     )
+
+
+# -- fulfilment and catalogue ---------------------------------------------------
+def seller_dispatch_sla(wh: Warehouse) -> DataFrame:
+    """Per seller: lines handed to the carrier, and how many after the line's shipping limit.
+
+    Lines need a shipping limit and an order with a carrier hand-off time; the
+    rate is late hand-offs per 100 such lines.  The join is on the order id,
+    unique on the order side, so a dominant seller is spread by order.
+    """
+    lines = _lines_with_sellers(wh).where(F.col("shipping_limit_ts").isNotNull()).select(
+        "seller_id", "order_id", "shipping_limit_ts")
+    handoff = wh.fact_orders.where(F.col("delivered_carrier_ts").isNotNull()).select(
+        "order_id", "delivered_carrier_ts")
+    late = F.col("delivered_carrier_ts") > F.col("shipping_limit_ts")
+    agg = lines.join(handoff, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("dispatched_lines"), F.count_if(late).alias("late_dispatch_lines"))
+    return agg.withColumn("late_dispatch_pct", percentage("late_dispatch_lines", "dispatched_lines"))
+
+
+def product_catalogue_completeness(wh: Warehouse) -> DataFrame:
+    """Per English category (NULL one group): products, gaps in weight, size and photos,
+    and the share of products with all of them."""
+    size_missing = (F.col("product_length_cm").isNull() | F.col("product_height_cm").isNull()
+                    | F.col("product_width_cm").isNull())
+    weight_missing = F.col("product_weight_g").isNull()
+    photos_missing = F.col("product_photos_qty").isNull()
+    agg = wh.dim_products.groupBy(F.col("product_category_name_en").alias("product_category")).agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(weight_missing).alias("missing_weight"),
+        F.count_if(size_missing).alias("missing_size"),
+        F.count_if(photos_missing).alias("missing_photos"),
+        F.count_if(~(weight_missing | size_missing | photos_missing)).alias("_complete"),
+    )
+    return agg.withColumn("complete_pct", percentage("_complete", "products")).drop("_complete")
