@@ -82,7 +82,11 @@ def typed_lines(items: DataFrame) -> DataFrame:
 
 
 def person_map(customers: DataFrame) -> DataFrame:
-    """Distinct clean (customer_id, customer_unique_id) pairs."""
+    """Distinct clean (customer_id, customer_unique_id) pairs.
+
+    The distinct runs a partial aggregation before its shuffle, so repeated
+    copies of one customer row collapse map-side however many there are.
+    """
     return customers.select(
         clean_text("customer_id").alias("customer_id"),
         clean_text("customer_unique_id").alias("customer_unique_id"),
