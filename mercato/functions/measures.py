@@ -35,6 +35,13 @@ def int_mean(c: ColumnOrName) -> Column:
     return F.when(n > 0, F.call_function("div", F.sum(x), n)).cast("int")
 
 
+def weighted_int_mean(c: ColumnOrName, weight: ColumnOrName) -> Column:
+    """Aggregate: integer mean of ``c`` over rows repeated ``weight`` times (NULLs skipped)."""
+    x, w = col(c), col(weight)
+    n = F.sum(F.when(x.isNotNull(), w))
+    return F.when(n > 0, F.call_function("div", F.sum(x.cast("long") * w), n)).cast("int")
+
+
 def percentage(part: ColumnOrName, whole: ColumnOrName, precision: str = "decimal(5,2)") -> Column:
     """``100 * part / whole`` rounded half up to two places (NULL on 0 or NULL)."""
     p = col(part).cast("decimal(38,2)")

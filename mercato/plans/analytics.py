@@ -70,15 +70,20 @@ def revenue_by_customer_state(wh: Warehouse) -> DataFrame:
 
 
 def seller_monthly_revenue(wh: Warehouse) -> DataFrame:
-    """Monthly line revenue per seller with a running total over the seller's months."""
+    """Monthly line revenue per seller with a running total over the seller's months.
+
+    Lines are summed per (seller, order) before meeting the order fact, so the
+    join sees one row per seller and order.
+    """
     orders = _dated_orders(wh).select("order_id", "year", "month")
-    lines = _lines_with_sellers(wh).select("seller_id", "order_id", "price", "freight_value")
+    per_order = _lines_with_sellers(wh).groupBy("seller_id", "order_id").agg(
+        F.sum(line_total()).alias("_revenue"), F.count(F.lit(1)).alias("_lines"))
     monthly = (
-        lines.join(orders, "order_id")
+        per_order.join(orders, "order_id")
         .groupBy("seller_id", "year", "month")
-        .agg(F.sum(line_total()).cast(MONEY38).alias("revenue"),
-             F.count(F.lit(1)).alias("lines"),
-             F.count_distinct("order_id").alias("orders"))
+        .agg(F.sum("_revenue").cast(MONEY38).alias("revenue"),
+             F.sum("_lines").alias("lines"),
+             F.count(F.lit(1)).alias("orders"))
     )
     w = Window.partitionBy("seller_id").orderBy("year", "month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -86,14 +91,20 @@ def seller_monthly_revenue(wh: Warehouse) -> DataFrame:
 
 
 def category_monthly_revenue(wh: Warehouse) -> DataFrame:
-    """Monthly item revenue per English category and its share of the month."""
+    """Monthly item revenue per English category and its share of the month.
+
+    Lines are summed per (category, order) before meeting the order fact.
+    """
     orders = _dated_orders(wh).select("order_id", "year", "month")
-    lines = _lines_with_products(wh, "product_category_name_en").select(
-        "order_id", "price", "product_category_name_en")
+    per_order = (
+        _lines_with_products(wh, "product_category_name_en")
+        .groupBy(F.col("product_category_name_en").alias("product_category"), "order_id")
+        .agg(F.sum("price").alias("_revenue"))
+    )
     monthly = (
-        lines.join(orders, "order_id")
-        .groupBy(F.col("product_category_name_en").alias("product_category"), "year", "month")
-        .agg(F.sum("price").cast(MONEY38).alias("revenue"), F.count_distinct("order_id").alias("orders"))
+        per_order.join(orders, "order_id")
+        .groupBy("product_category", "year", "month")
+        .agg(F.sum("_revenue").cast(MONEY38).alias("revenue"), F.count(F.lit(1)).alias("orders"))
     )
     return monthly.withColumn("month_share_pct", _share_of("revenue", "year", "month"))
 
@@ -499,16 +510,19 @@ def seller_dispatch_sla(wh: Warehouse) -> DataFrame:
     """Per seller: lines handed to the carrier, and how many after the line's shipping limit.
 
     Lines need a shipping limit and an order with a carrier hand-off time; the
-    rate is late hand-offs per 100 such lines.  The join is on the order id,
-    unique on the order side, so a dominant seller is spread by order.
+    rate is late hand-offs per 100 such lines.  Lines are counted per
+    (seller, order, shipping limit) before meeting the order fact.
     """
-    lines = _lines_with_sellers(wh).where(F.col("shipping_limit_ts").isNotNull()).select(
-        "seller_id", "order_id", "shipping_limit_ts")
+    lines = (
+        _lines_with_sellers(wh).where(F.col("shipping_limit_ts").isNotNull())
+        .groupBy("seller_id", "order_id", "shipping_limit_ts").agg(F.count(F.lit(1)).alias("n"))
+    )
     handoff = wh.fact_orders.where(F.col("delivered_carrier_ts").isNotNull()).select(
         "order_id", "delivered_carrier_ts")
     late = F.col("delivered_carrier_ts") > F.col("shipping_limit_ts")
     agg = lines.join(handoff, "order_id").groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("dispatched_lines"), F.count_if(late).alias("late_dispatch_lines"))
+        F.sum("n").alias("dispatched_lines"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_dispatch_lines"))
     return agg.withColumn("late_dispatch_pct", percentage("late_dispatch_lines", "dispatched_lines"))
 
 

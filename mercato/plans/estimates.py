@@ -63,7 +63,7 @@ def approx_seller_distinct_customers(wh: Warehouse) -> DataFrame:
     """Estimated distinct people each seller has sold to."""
     orders = wh.fact_orders.where(F.col("customer_unique_id").isNotNull()).select(
         "order_id", "customer_unique_id")
-    pairs = _lines_with_sellers(wh).select("seller_id", "order_id").join(orders, "order_id")
+    pairs = _lines_with_sellers(wh).select("seller_id", "order_id").distinct().join(orders, "order_id")
     return approx_distinct_by(pairs, ["seller_id"], "customer_unique_id", "customers")
 
 

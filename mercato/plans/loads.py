@@ -157,6 +157,12 @@ def dim_customers_candidate(customers: DataFrame, orders: DataFrame) -> DataFram
 
     Every attribute is maximised on its own, so one address can mix rows.
     People without orders get NULL dates and a count of 0.
+
+    Plan: address attributes are reduced to one row per person; order
+    activity comes from an inner join of (customer id, person) links with the
+    orders, so AQE can split a hot key on either side, and is then reduced to
+    one row per person; the two meet one-to-one.  Copies of a customer row
+    collapse map-side first.
     """
     c = customers.select(
         clean_text("customer_id").alias("customer_id"),
@@ -164,23 +170,23 @@ def dim_customers_candidate(customers: DataFrame, orders: DataFrame) -> DataFram
         clean_upper("customer_city").alias("city"),
         clean_text("customer_state").alias("state"),
         parse_int("customer_zip_code_prefix").alias("zipcode"),
-    )
+    ).distinct()
+    attributes = c.groupBy("customer_unique_id").agg(
+        F.max("city").alias("city"), F.max("state").alias("state"), F.max("zipcode").alias("zipcode"))
+    links = c.select("customer_id", "customer_unique_id").distinct()
     o = orders.select(
         clean_text("customer_id").alias("customer_id"),
         clean_text("order_id").alias("order_id"),
         F.to_date(parse_timestamp("order_purchase_timestamp")).alias("purchase_date"),
     )
-    return (
-        c.join(o, "customer_id", "left")
-        .groupBy("customer_unique_id")
-        .agg(
-            F.max("city").alias("city"),
-            F.max("state").alias("state"),
-            F.max("zipcode").alias("zipcode"),
-            F.min("purchase_date").alias("first_order_date"),
-            F.max("purchase_date").alias("last_order_date"),
-            F.count_distinct("order_id").cast("int").alias("total_orders"),
-        )
+    activity = links.join(o, "customer_id").groupBy("customer_unique_id").agg(
+        F.min("purchase_date").alias("first_order_date"),
+        F.max("purchase_date").alias("last_order_date"),
+        F.count_distinct("order_id").alias("_orders"),
+    )
+    return attributes.join(activity, "customer_unique_id", "left").select(
+        "customer_unique_id", "city", "state", "zipcode", "first_order_date", "last_order_date",
+        F.coalesce(F.col("_orders"), F.lit(0)).cast("int").alias("total_orders"),
     )
 
 

@@ -97,13 +97,17 @@ def cast_failure_profile(st: Staging) -> DataFrame:
 
 
 def _anti_count(name: str, rows: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
-    """Rows whose clean id (empty as NULL) matches no id of ``ids``."""
-    keyed = rows.select(key.alias("_k"))
+    """Rows whose clean id (empty as NULL) matches no id of ``ids``.
+
+    Rows are first counted per key (copies of one row collapse map-side), so
+    the anti-join sees each key once however often it repeats.
+    """
+    keyed = rows.groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     right = ids.select(F.col("_id")).where(F.col("_id").isNotNull()).distinct()
     missing = keyed.where(F.col("_k").isNotNull()).join(right, F.col("_k") == F.col("_id"), "left_anti")
     nulls = keyed.where(F.col("_k").isNull())
     return missing.unionByName(nulls).agg(
-        F.lit(name).alias("check_name"), F.count(F.lit(1)).alias("row_count"))
+        F.lit(name).alias("check_name"), F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"))
 
 
 def referential_orphans(st: Staging) -> DataFrame:
@@ -187,21 +191,26 @@ def late_landing_report(st: Staging, hours: int = LATE_LANDING_HOURS) -> DataFra
         F.max(parse_timestamp("order_purchase_timestamp")).alias("event_ts"))
 
     def via_order(df: DataFrame) -> DataFrame:
-        keyed = df.select(clean_text("order_id").alias("_oid"), LOADED_AT)
-        return left_join_skipping_nulls(keyed, purchase, "_oid").select(LOADED_AT, "event_ts")
+        keyed = df.groupBy(clean_text("order_id").alias("_oid"), LOADED_AT).agg(
+            F.count(F.lit(1)).alias("_n"))
+        return left_join_skipping_nulls(keyed, purchase, "_oid").select(LOADED_AT, "event_ts", "_n")
 
+    one = F.lit(1).cast("long")
     sources = {
-        "stg_orders": st.orders.select(LOADED_AT, parse_timestamp("order_purchase_timestamp").alias("event_ts")),
+        "stg_orders": st.orders.select(LOADED_AT, parse_timestamp("order_purchase_timestamp").alias("event_ts"),
+                                       one.alias("_n")),
         "stg_order_items": via_order(st.items),
         "stg_payments": via_order(st.payments),
-        "stg_reviews": st.reviews.select(LOADED_AT, parse_timestamp("review_answer_timestamp").alias("event_ts")),
+        "stg_reviews": st.reviews.select(LOADED_AT, parse_timestamp("review_answer_timestamp").alias("event_ts"),
+                                         one.alias("_n")),
     }
     late = F.col(LOADED_AT) > F.col("event_ts") + F.expr(f"INTERVAL {int(hours)} HOURS")
+    zero = F.lit(0).cast("long")
     return _union([
         df.groupBy(F.to_date(LOADED_AT).alias("landing_date")).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(late).alias("late_rows"),
-            F.count_if(F.col("event_ts").isNull()).alias("unknown_event_rows"),
+            F.sum("_n").alias("rows"),
+            F.coalesce(F.sum(F.when(late, F.col("_n"))), zero).alias("late_rows"),
+            F.coalesce(F.sum(F.when(F.col("event_ts").isNull(), F.col("_n"))), zero).alias("unknown_event_rows"),
         ).select(F.lit(name).alias("table_name"), "landing_date", "rows", "late_rows", "unknown_event_rows")
         for name, df in sources.items()
     ])

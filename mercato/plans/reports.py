@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.measures import (
     delay_bucket, int_mean, is_delivered, late_by_day, line_total, percentage, weight_bucket,
+    weighted_int_mean,
 )
 from mercato.plans.loads import Warehouse
 
@@ -163,11 +164,13 @@ def top_sellers(wh: Warehouse, k: int = TOP_SELLERS) -> DataFrame:
 
 
 def _seller_order_grain(wh: Warehouse) -> DataFrame:
-    """One row per (seller, order) with the order's status flags and its line counts.
+    """One row per (seller, order) with the order's status flags and its line count.
 
-    Grouping by seller and order first replaces two distinct counts per seller
-    (which Spark plans with an ``Expand`` that multiplies rows) and spreads a
-    dominant seller over many tasks by order id.
+    Lines are counted per (seller, order) before they meet the order fact, so
+    an order with a huge number of lines is one row per seller in the join;
+    this also replaces two distinct counts per seller (which Spark plans with
+    an ``Expand`` that multiplies rows) and spreads a dominant seller over many
+    tasks by order id.
     """
     orders = wh.fact_orders.select(
         "order_id",
@@ -175,17 +178,9 @@ def _seller_order_grain(wh: Warehouse) -> DataFrame:
         F.coalesce(is_delivered() & late_by_day(), F.lit(False)).alias("late"),
         F.coalesce(~is_delivered() | F.col("delivered_date").isNull(), F.lit(False)).alias("undelivered"),
     )
-    lines = _lines_with_sellers(wh).select("seller_id", "order_id")
-    return (
-        lines.join(orders, "order_id")
-        .groupBy("seller_id", "order_id")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.max("delivered").alias("delivered"),
-            F.max("late").alias("late"),
-            F.max("undelivered").alias("undelivered"),
-        )
-    )
+    lines = _lines_with_sellers(wh).groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"))
+    return lines.join(orders, "order_id")
 
 
 def seller_scorecard(wh: Warehouse, min_orders: int = MIN_SELLER_ORDERS,
@@ -250,14 +245,22 @@ def category_revenue(wh: Warehouse, k: int | None = None) -> DataFrame:
 
 
 def outcomes_by_weight(wh: Warehouse) -> DataFrame:
-    """Integer mean delivery delay (not duration) and score per weight band, over lines."""
-    lines = _lines_with_products(wh, "product_weight_g").select("order_id", "product_weight_g")
+    """Integer mean delivery delay (not duration) and score per weight band, over lines.
+
+    Lines are counted per (order, band) before they meet the order fact; the
+    means weight each order's values by its line count.
+    """
+    lines = (
+        _lines_with_products(wh, "product_weight_g")
+        .groupBy("order_id", weight_bucket().alias("weight_bucket"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     orders = wh.fact_orders.select("order_id", "delivery_delay_days", "review_score")
     return (
         lines.join(orders, "order_id")
-        .groupBy(weight_bucket().alias("weight_bucket"))
-        .agg(int_mean("delivery_delay_days").alias("avg_delivery_days"),
-             int_mean("review_score").alias("avg_review_score"))
+        .groupBy("weight_bucket")
+        .agg(weighted_int_mean("delivery_delay_days", "n").alias("avg_delivery_days"),
+             weighted_int_mean("review_score", "n").alias("avg_review_score"))
         .orderBy(F.col("avg_delivery_days").desc_nulls_last(), F.col("weight_bucket"))
     )
 
