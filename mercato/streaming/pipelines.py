@@ -25,6 +25,8 @@ from mercato.runtime import join_path
 from mercato.streaming.sinks import BATCH_COL, BatchLog, run_to_end, stream_staged
 
 LATE_AFTER_HOURS = 48
+# Micro-batches kept in a batch log before it is folded into a snapshot.
+COMPACT_EVERY = 100
 MONEY38 = "decimal(38,2)"
 
 
@@ -122,6 +124,7 @@ def run_payment_totals(spark: SparkSession, landing_dir: str, root: str,
     log = BatchLog(spark, out)
     stream = payment_totals_stream(stream_staged(spark, landing_dir, "stg_payments", max_files_per_trigger))
     run_to_end(_start_upserts(stream, log, ckpt))
+    log.compact_if_needed(["order_id"], COMPACT_EVERY)
     return log.latest_by_key(["order_id"]).drop(BATCH_COL)
 
 
@@ -165,6 +168,7 @@ def run_latest_review(spark: SparkSession, landing_dir: str, root: str,
     log = BatchLog(spark, out)
     stream = latest_review_stream(stream_staged(spark, landing_dir, "stg_reviews", max_files_per_trigger))
     run_to_end(_start_upserts(stream, log, ckpt))
+    log.compact_if_needed(["order_id"], COMPACT_EVERY)
     return log.latest_by_key(["order_id"]).drop(BATCH_COL)
 
 
@@ -190,6 +194,7 @@ def run_hourly_orders(spark: SparkSession, landing_dir: str, root: str,
     log = BatchLog(spark, out)
     stream = hourly_orders_stream(stream_staged(spark, landing_dir, "stg_orders", max_files_per_trigger))
     run_to_end(_start_upserts(stream, log, ckpt))
+    log.compact_if_needed(["hour_start"], COMPACT_EVERY)
     return log.latest_by_key(["hour_start"]).drop(BATCH_COL)
 
 
@@ -209,4 +214,5 @@ def run_seller_daily_sales(spark: SparkSession, landing_dir: str, root: str,
     log = BatchLog(spark, out)
     stream = seller_daily_sales_stream(stream_staged(spark, landing_dir, "stg_order_items", max_files_per_trigger))
     run_to_end(_start_upserts(stream, log, ckpt))
+    log.compact_if_needed(["seller_id", "landing_date"], COMPACT_EVERY)
     return log.latest_by_key(["seller_id", "landing_date"]).drop(BATCH_COL)
