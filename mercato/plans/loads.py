@@ -161,8 +161,9 @@ def dim_customers_candidate(customers: DataFrame, orders: DataFrame) -> DataFram
     Plan: address attributes are reduced to one row per person; order
     activity comes from an inner join of (customer id, person) links with the
     orders, so AQE can split a hot key on either side, and is then reduced to
-    one row per person; the two meet one-to-one.  Copies of a customer row
-    collapse map-side first.
+    one row per person; the two meet one-to-one.  Both reductions of the
+    customer rows aggregate map-side first, so copies of a row collapse before
+    any shuffle.
     """
     c = customers.select(
         clean_text("customer_id").alias("customer_id"),
@@ -170,7 +171,7 @@ def dim_customers_candidate(customers: DataFrame, orders: DataFrame) -> DataFram
         clean_upper("customer_city").alias("city"),
         clean_text("customer_state").alias("state"),
         parse_int("customer_zip_code_prefix").alias("zipcode"),
-    ).distinct()
+    )
     attributes = c.groupBy("customer_unique_id").agg(
         F.max("city").alias("city"), F.max("state").alias("state"), F.max("zipcode").alias("zipcode"))
     links = c.select("customer_id", "customer_unique_id").distinct()
@@ -296,13 +297,20 @@ def date_bounds(fact_orders: DataFrame) -> DataFrame:
 
 
 def dim_dates_candidate(fact_orders: DataFrame) -> DataFrame:
-    """Every day from the earliest to the latest purchase or delivered date."""
-    days = date_bounds(fact_orders).select(
-        F.explode(F.sequence("start", "end", F.expr("interval 1 day"))).alias("date")
-    )
+    """Every day from the earliest to the latest purchase or delivered date.
+
+    The bounds are one aggregated row; the days are generated by a distributed
+    ``range``, so a far-off date in dirty data widens the calendar without
+    putting it in one task.
+    """
+    bounds = date_bounds(fact_orders).first()
+    days = max((bounds["end"] - bounds["start"]).days + 1, 0)
+    start = F.lit(bounds["start"]).cast("date")
+    dates = fact_orders.sparkSession.range(days).select(
+        F.date_add(start, F.col("id").cast("int")).alias("date"))
     cols = calendar_columns("date")
-    return days.select(cols.pop("date_sk").alias("date_sk"), "date",
-                       *[c.alias(n) for n, c in cols.items()])
+    return dates.select(cols.pop("date_sk").alias("date_sk"), "date",
+                        *[c.alias(n) for n, c in cols.items()])
 
 
 def order_customer_candidate(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -393,7 +401,6 @@ class Warehouse:
             "dim.sellers": dim_sellers_candidate(st.sellers),
             "dim.products": dim_products_candidate(st.products, st.translations),
             "fact.orders": fo,
-            "dim.dates": dim_dates_candidate(fo),
             "fact.item_lines": typed_lines(st.items).where(
                 F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull()
             ),
@@ -412,6 +419,8 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         if name == "fact.order_customer" and name not in self.tables:
             return self.keyed(name)
+        if name == "dim.dates" and name not in self.tables:
+            self.tables[name] = dim_dates_candidate(self.tables["fact.orders"])
         return self.tables[name]
 
     @property
@@ -465,7 +474,7 @@ class Warehouse:
             elif name == "fact.order_customer":
                 cand = order_customer_candidate(self.tables["fact.orders"], self.keyed("dim.customers"))
             else:
-                cand = self.tables[name]
+                cand = self[name]
             self._keyed[name] = finish(cand, spec, self.created_at)
         return self._keyed[name]
 
