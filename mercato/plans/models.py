@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,10 +92,16 @@ def late_delivery_classifier(wh: Warehouse, penalty: float = L2_PENALTY) -> Data
         for c in CLASSIFIER_TERMS
     ])
     data = VectorAssembler(inputCols=CLASSIFIER_TERMS, outputCol="features").transform(scaled)
-    model = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=penalty, elasticNetParam=0.0,
-        standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12,
-    ).fit(data)
+    # Each optimiser iteration is a pass over the rows: keep the five numbers
+    # per order in memory and on disk (recomputed from lineage if lost).
+    data = data.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = LogisticRegression(
+            featuresCol="features", labelCol="label", regParam=penalty, elasticNetParam=0.0,
+            standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12,
+        ).fit(data)
+    finally:
+        data.unpersist()
     pairs = [("intercept", model.intercept), *zip(CLASSIFIER_TERMS, model.coefficients.toArray())]
     return _coefficients(wh.fact_orders.sparkSession, pairs)
 
@@ -118,7 +125,11 @@ def customer_rfm_segments(wh: Warehouse, k: int = SEGMENTS, seed: int = SEED) ->
     )
     vec = VectorAssembler(inputCols=["lr", "lf", "lm"], outputCol="raw").transform(logged)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(scaled)
+    training = scaled.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(training)
+    finally:
+        training.unpersist()
     assigned = model.transform(scaled).select(
         "customer_unique_id", "recency_days", "frequency", "monetary", "cluster")
     order = assigned.groupBy("cluster").agg(F.avg("monetary").alias("_spend"))
