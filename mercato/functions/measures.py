@@ -76,15 +76,8 @@ def late_by_day(delivered_date: ColumnOrName = "delivered_date",
     return col(delivered_date).cast("timestamp_ntz") > col(estimated_ts)
 
 
-def late_line_flag(status: ColumnOrName = "order_status") -> Column:
-    """1 when a delivered order arrived after its promised day, else 0 (unknown is 0)."""
-    return F.when(is_delivered(status) & late_by_day(), 1).otherwise(0)
 
 
-def undelivered_flag(status: ColumnOrName = "order_status",
-                     delivered_date: ColumnOrName = "delivered_date") -> Column:
-    """1 when the order is not delivered or has no delivered date, else 0."""
-    return F.when(~is_delivered(status) | col(delivered_date).isNull(), 1).otherwise(0)
 
 
 def delay_bucket(c: ColumnOrName = "delivery_delay_days") -> Column:

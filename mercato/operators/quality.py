@@ -33,14 +33,24 @@ def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def null_counts(cols: list[str]) -> list:
+    """Aggregates counting the NULLs of each column (named ``null:<column>``)."""
+    return [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in cols]
+
+
+def over_width_counts(widths: dict[str, int]) -> list:
+    """Aggregates counting values longer than declared (named ``width:<column>``)."""
+    return [F.count_if(F.char_length(c) > n).alias(f"width:{c}") for c, n in widths.items()]
+
+
 def check_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row with the number of NULLs in each column."""
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    return df.agg(*null_counts(cols))
 
 
 def check_width(df: DataFrame, widths: dict[str, int]) -> DataFrame:
     """One row with the number of values longer than declared, per column."""
-    return df.agg(*[F.count_if(F.char_length(c) > n).alias(c) for c, n in widths.items()])
+    return df.agg(*over_width_counts(widths))
 
 
 def violations(df: DataFrame, spec: TableSpec, check_widths: dict[str, int] | None = None) -> list[str]:
@@ -56,8 +66,7 @@ def violations(df: DataFrame, spec: TableSpec, check_widths: dict[str, int] | No
     widths = spec.widths if check_widths is None else check_widths
     cols = [c for c in spec.required if c in df.columns]
     wcols = {c: n for c, n in widths.items() if c in df.columns}
-    exprs = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in cols]
-    exprs += [F.count_if(F.char_length(c) > n).alias(f"width:{c}") for c, n in wcols.items()]
+    exprs = null_counts(cols) + over_width_counts(wcols)
     if exprs:
         row = df.agg(*exprs).first()
         for label, n in row.asDict().items():

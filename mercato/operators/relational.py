@@ -22,15 +22,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if df.count() <= limit else df
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, natural: str, sk: str,
-               df_natural: str | None = None, broadcast: bool = True) -> DataFrame:
-    """Attach the surrogate key of ``dim`` for ``df``'s natural key; a miss gives NULL."""
-    side = dim.select(F.col(natural).alias("_lk_key"), F.col(sk))
-    if broadcast:
-        side = broadcast_if_small(side)
-    left_key = df_natural or natural
-    joined = df.join(side, F.col(left_key) == F.col("_lk_key"), "left")
-    return joined.drop("_lk_key")
 
 
 def latest_struct(ts: Column, *ties: Column) -> Column:
@@ -43,9 +34,6 @@ def latest_struct(ts: Column, *ties: Column) -> Column:
     return F.max(F.struct(ts.alias("ts"), *[t.alias(f"t{i}") for i, t in enumerate(ties)]))
 
 
-def sequence_window(key: str, *order: Column) -> Window:
-    """Rows of one key in order (for numbering and gaps)."""
-    return Window.partitionBy(key).orderBy(*order)
 
 
 def running_total(c: str, w: Window) -> Column:

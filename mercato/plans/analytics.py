@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from mercato.functions.calendar import month_start
 from mercato.functions.measures import (
-    int_mean, is_delivered, line_total, money_mean, percentage, round_money,
+    int_mean, is_delivered, line_total, money_mean, percentage,
 )
 from mercato.operators.keys import running_sum_by_rank, surrogate_key
-from mercato.operators.relational import left_join_skipping_nulls
+from mercato.operators.relational import left_join_skipping_nulls, top_k
 from mercato.plans.loads import PAYMENT_TYPES, Warehouse
 from mercato.plans.reports import _lines_with_products, _lines_with_sellers, monthly_revenue_by_month
 
@@ -397,7 +397,7 @@ def top_products_by_revenue(wh: Warehouse, k: int = TOP_PRODUCTS) -> DataFrame:
         .agg(F.sum("price").cast(MONEY38).alias("revenue"), F.count(F.lit(1)).alias("lines"),
              F.count_distinct("order_id").alias("orders"))
     )
-    return agg.orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id")).limit(k)
+    return top_k(agg, k, F.col("revenue").desc_nulls_last(), F.col("product_id"))
 
 
 def freight_share_by_category(wh: Warehouse) -> DataFrame:

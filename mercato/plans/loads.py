@@ -368,11 +368,6 @@ def check_person_map(customers: DataFrame) -> None:
         raise LoadCheckError(f"fact.orders: customer_id mapped to several persons: {ids}")
 
 
-def check_translations(translations: DataFrame) -> None:
-    """The product load fails when a Portuguese category is translated twice."""
-    t = translations.select(clean_text("product_category_name").alias("pt"))
-    if check_unique(t, ["pt"]).limit(1).count():
-        raise LoadCheckError("dim.products: a category has more than one translation")
 
 
 # -- the warehouse as DataFrames -------------------------------------------

@@ -15,6 +15,7 @@ from mercato.functions.measures import (
     delay_bucket, int_mean, is_delivered, late_by_day, line_total, percentage, weight_bucket,
     weighted_int_mean,
 )
+from mercato.operators.relational import moving_mean, running_total, top_k
 from mercato.plans.loads import Warehouse
 
 MIN_SELLER_ORDERS = 50
@@ -47,14 +48,11 @@ def monthly_revenue(wh: Warehouse) -> DataFrame:
     """
     by_month = monthly_revenue_by_month(wh)
     w = Window.partitionBy("year").orderBy("month")
-    frame3 = w.rowsBetween(-2, Window.currentRow)
     return (
         by_month.select(
             "year", "month", "month_name", "revenue",
-            F.sum("revenue").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            .cast("decimal(38,2)").alias("running_total"),
-            F.round(F.try_divide(F.sum("revenue").over(frame3), F.count("revenue").over(frame3)), 6)
-            .cast("decimal(38,6)").alias("rolling_3m_avg_revenue"),
+            running_total("revenue", w).cast("decimal(38,2)").alias("running_total"),
+            F.round(moving_mean("revenue", w, 3), 6).cast("decimal(38,6)").alias("rolling_3m_avg_revenue"),
         )
         .orderBy("year", "month")
         .select("year", "month_name", "revenue", "running_total", "rolling_3m_avg_revenue")
@@ -160,7 +158,7 @@ def top_sellers(wh: Warehouse, k: int = TOP_SELLERS) -> DataFrame:
         F.sum(line_total()).cast("decimal(38,2)").alias("seller_revenue"),
         F.count_distinct("order_id").alias("orders_fulfilled"),
     )
-    return agg.orderBy(F.col("seller_revenue").desc_nulls_last(), F.col("seller_id")).limit(k)
+    return top_k(agg, k, F.col("seller_revenue").desc_nulls_last(), F.col("seller_id"))
 
 
 def _seller_order_grain(wh: Warehouse) -> DataFrame:

@@ -148,7 +148,3 @@ def report_suite(spark: SparkSession, store: TableStore, out_root: str | None =
         rows.append((name, out.read(name).count()))
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
-
-def written_rows(store: TableStore, name: str) -> DataFrame:
-    """The current rows of a warehouse table without its load time."""
-    return store.read(name, SPECS[name]).drop("created_at").withColumn("_table", F.lit(name))

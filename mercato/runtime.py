@@ -47,14 +47,3 @@ def scratch_path(spark: SparkSession, job: str, run_id: str | None = None) -> st
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
-
-def local_path(path: str) -> str | None:
-    """The POSIX path behind a ``file:`` URI or bare path, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -50,3 +50,11 @@ def test_validate_rejects_repeats_nulls_and_widths(spark):
     null = spark.createDataFrame([(1, None, "SP")], "seller_sk long, seller_id string, state string")
     with pytest.raises(LoadCheckError, match="NULL"):
         validate(null, DIM_SELLERS, {"state": 2})
+
+
+def test_not_null_and_width_counts(spark):
+    from mercato.operators.quality import check_not_null, check_width
+
+    df = spark.createDataFrame([("SP", "a"), (None, "b"), ("BRASIL", None)], "state string, city string")
+    assert tuple(check_not_null(df, ["state", "city"]).first()) == (1, 1)
+    assert tuple(check_width(df, {"state": 2, "city": 1}).first()) == (1, 0)
