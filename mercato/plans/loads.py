@@ -93,6 +93,19 @@ def person_map(customers: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def person_of_customer(customers: DataFrame) -> DataFrame:
+    """One row per clean customer id with its person.
+
+    In any loadable warehouse a customer id has one person (the order fact
+    load refuses otherwise, see ``check_person_map``), so taking the largest
+    person is the same mapping.  Being unique on the customer id, it lets
+    Catalyst drop the join from plans that never read the person, and the
+    aggregation collapses copies of a customer row map-side.
+    """
+    return customers.groupBy(clean_text("customer_id").alias("customer_id")).agg(
+        F.max(clean_text("customer_unique_id")).alias("customer_unique_id"))
+
+
 def person_conflicts(customers: DataFrame) -> DataFrame:
     """Clean customer ids mapped to more than one person."""
     return (
@@ -219,11 +232,17 @@ def dim_products_candidate(products: DataFrame, translations: DataFrame) -> Data
     )
 
 
-def fact_orders_candidate(st: Staging) -> DataFrame:
-    """One row per staged order with person, delivery measures and child totals."""
+def fact_orders_candidate(st: Staging, person_pairs: bool = False) -> DataFrame:
+    """One row per staged order with person, delivery measures and child totals.
+
+    ``person_pairs=True`` joins every distinct (customer id, person) pair, so a
+    customer id with two persons repeats its orders, as the pre-write checks
+    must see; otherwise the one-row-per-customer mapping is used.
+    """
     o = typed_orders(st.orders).drop("loaded_at")
+    persons = person_map(st.customers) if person_pairs else person_of_customer(st.customers)
     joined = (
-        o.join(person_map(st.customers), "customer_id", "left")
+        o.join(persons, "customer_id", "left")
         .join(line_totals(st.items), "order_id", "left")
         .join(payment_totals(st.payments), "order_id", "left")
         .join(latest_reviews(st.reviews), "order_id", "left")
@@ -386,6 +405,7 @@ class Warehouse:
     tables: dict[str, DataFrame]
     has_keys: bool = False
     created_at: object = None
+    staging: Staging | None = None
     _keyed: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
@@ -400,8 +420,7 @@ class Warehouse:
                 F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull()
             ),
         }
-        wh = cls(tables, has_keys=False, created_at=created_at)
-        return wh
+        return cls(tables, has_keys=False, created_at=created_at, staging=st)
 
     @classmethod
     def from_staging_dir(cls, spark: SparkSession, staging_dir: str, created_at=None) -> "Warehouse":

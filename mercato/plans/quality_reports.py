@@ -19,7 +19,7 @@ from mercato.functions.parse import parse_int, parse_status, parse_timestamp
 from mercato.functions.text import blank_to_null, clean_text
 from mercato.operators.quality import key_text
 from mercato.operators.relational import left_join_skipping_nulls
-from mercato.plans.loads import Warehouse, dim_sellers_candidate, person_conflicts
+from mercato.plans.loads import Warehouse, dim_sellers_candidate, fact_orders_candidate, person_conflicts
 from mercato.schemas import LOADED_AT, SPECS, STAGING_COLUMNS, STAGING_TABLES
 from mercato.sources.staging import Staging
 
@@ -232,7 +232,8 @@ def review_answer_lag_by_score(st: Staging) -> DataFrame:
 
 # -- checks of warehouse candidate rows ---------------------------------------------
 def _candidates(wh: Warehouse) -> dict[str, DataFrame]:
-    fo = wh.fact_orders
+    """Rows each load would write; order rows repeat when a customer id has two persons."""
+    fo = fact_orders_candidate(wh.staging, person_pairs=True) if wh.staging is not None else wh.fact_orders
     return {
         "dim.customers": wh.dim_customers,
         "dim.sellers": wh.dim_sellers,

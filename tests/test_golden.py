@@ -136,3 +136,13 @@ def test_wide_state_fails_customer_dimension(spark, tmp_path):
     folder = write_golden(spark, str(tmp_path / "bad"), {"stg_customers": lines + ["c7|u7|1|x|ABC"]})
     with pytest.raises(LoadCheckError, match="longer than 2"):
         jobs.load_dim_customers(spark, folder, str(tmp_path / "wh"))
+
+
+def test_key_report_sees_orders_repeated_by_a_second_person(spark, tmp_path):
+    from mercato.plans import quality_reports
+
+    header, lines = ROWS["stg_customers"]
+    folder = write_golden(spark, str(tmp_path / "bad"), {"stg_customers": lines + ["c1|u9|01037|x|SP"]})
+    wh = Warehouse.from_staging(Staging.read(spark, folder))
+    got = {(r.table_name, r.key_value, r.occurrences) for r in quality_reports.key_duplicate_report(wh).collect()}
+    assert ("fact.orders", "o1", 2) in got and ("fact.order_customer", "o1", 2) in got
