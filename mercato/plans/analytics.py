@@ -397,7 +397,8 @@ def top_products_by_revenue(wh: Warehouse, k: int = TOP_PRODUCTS) -> DataFrame:
         .agg(F.sum("price").cast(MONEY38).alias("revenue"), F.count(F.lit(1)).alias("lines"),
              F.count_distinct("order_id").alias("orders"))
     )
-    return top_k(agg, k, F.col("revenue").desc_nulls_last(), F.col("product_id"))
+    return top_k(agg, k, F.col("revenue").desc_nulls_last(), F.col("product_id"),
+                 F.col("product_category_name_en").asc_nulls_first())
 
 
 def freight_share_by_category(wh: Warehouse) -> DataFrame:

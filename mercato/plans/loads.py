@@ -359,7 +359,10 @@ def finish(candidate: DataFrame, spec: TableSpec, created_at=None) -> DataFrame:
     df = candidate
     if spec.name in KEY_ORDER:
         order_by, sk = KEY_ORDER[spec.name]
-        df = surrogate_key(df, order_by, sk)
+        # The remaining columns break ties, so keys stay deterministic even on
+        # rows a check will reject (repeated natural keys).
+        ties = [c for c in df.columns if c not in order_by]
+        df = surrogate_key(df, order_by + ties, sk)
     return cast_to_spec(df.withColumn("created_at", load_timestamp(created_at)), spec)
 
 

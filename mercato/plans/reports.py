@@ -158,7 +158,7 @@ def top_sellers(wh: Warehouse, k: int = TOP_SELLERS) -> DataFrame:
         F.sum(line_total()).cast("decimal(38,2)").alias("seller_revenue"),
         F.count_distinct("order_id").alias("orders_fulfilled"),
     )
-    return top_k(agg, k, F.col("seller_revenue").desc_nulls_last(), F.col("seller_id"))
+    return top_k(agg, k, F.col("seller_revenue").desc_nulls_last(), F.col("seller_id"), F.col("seller_sk"))
 
 
 def _seller_order_grain(wh: Warehouse) -> DataFrame:
