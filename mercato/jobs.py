@@ -293,3 +293,11 @@ def incremental_monthly_revenue_refresh(spark: SparkSession, staging_dir: str, r
     return incremental.refresh_monthly_revenue(spark, st, log_root)
 seller_dispatch_sla = _analytics("seller_dispatch_sla")
 product_catalogue_completeness = _analytics("product_catalogue_completeness")
+
+
+def review_response_by_seller(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Per seller, answered reviews, mean hours to answer and low scores answered within 48 hours."""
+    from mercato.plans import analytics
+
+    st = Staging.read(spark, staging_dir)
+    return analytics.review_response_by_seller(Warehouse.from_staging(st), st.reviews)

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.calendar import month_start
+from mercato.functions.parse import parse_int, parse_timestamp
+from mercato.functions.text import clean_text
 from mercato.functions.measures import (
     int_mean, is_delivered, line_total, money_mean, percentage,
 )
@@ -542,3 +544,38 @@ def product_catalogue_completeness(wh: Warehouse) -> DataFrame:
         F.count_if(~(weight_missing | size_missing | photos_missing)).alias("_complete"),
     )
     return agg.withColumn("complete_pct", percentage("_complete", "products")).drop("_complete")
+
+
+def review_response_by_seller(wh: Warehouse, reviews: DataFrame, within_hours: int = 48) -> DataFrame:
+    """Per seller: reviews of its orders, answered reviews, mean whole hours to answer,
+    low-score (1 or 2) reviews and how many of those were answered within ``within_hours``.
+
+    Staged review rows count once however often they repeat.  Reviews are
+    reduced to one row per order before meeting the distinct (seller, order)
+    pairs, so neither a busy order nor a dominant seller becomes one task.
+    """
+    rows = reviews.distinct().select(
+        clean_text("order_id").alias("order_id"),
+        parse_int("review_score").alias("score"),
+        F.timestamp_diff("HOUR", parse_timestamp("review_creation_date"),
+                         parse_timestamp("review_answer_timestamp")).alias("hours"),
+    ).where(F.col("order_id").isNotNull())
+    low = F.col("score").isin(*LOW_SCORES)
+    per_order = rows.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("hours").alias("answered"),
+        F.sum("hours").alias("hours_sum"), F.count_if(low).alias("low"),
+        F.count_if(low & (F.col("hours") <= within_hours)).alias("low_fast"),
+    )
+    pairs = _lines_with_sellers(wh).select("seller_id", "order_id").distinct()
+    agg = pairs.join(per_order, "order_id").groupBy("seller_id").agg(
+        F.sum("n").alias("reviews"), F.sum("answered").alias("answered_reviews"),
+        F.sum("hours_sum").alias("_hours"), F.sum("low").alias("low_score_reviews"),
+        F.sum("low_fast").alias("low_answered_fast"),
+    )
+    return agg.select(
+        "seller_id", "reviews", "answered_reviews",
+        F.when(F.col("answered_reviews") > 0, F.call_function("div", F.col("_hours"), F.col("answered_reviews")))
+        .cast("int").alias("avg_answer_hours"),
+        "low_score_reviews", "low_answered_fast",
+        percentage("low_answered_fast", "low_score_reviews").alias("low_answered_fast_pct"),
+    )

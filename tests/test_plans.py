@@ -20,7 +20,7 @@ JOBS = [
     "comment_rate_by_score", "seller_review_summary", "category_review_scores",
     "multi_seller_orders", "top_products_by_revenue", "freight_share_by_category",
     "customer_lifetime_value", "monthly_cohort_retention", "seller_dispatch_sla",
-    "product_catalogue_completeness", "exact_duplicate_rows", "cast_failure_profile",
+    "product_catalogue_completeness", "review_response_by_seller", "exact_duplicate_rows", "cast_failure_profile",
     "referential_orphans", "seller_address_conflicts", "customer_person_conflicts",
     "rejected_item_lines", "staged_column_profile", "late_landing_report",
     "review_answer_lag_by_score", "key_duplicate_report", "required_null_report",
