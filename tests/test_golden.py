@@ -146,3 +146,13 @@ def test_key_report_sees_orders_repeated_by_a_second_person(spark, tmp_path):
     wh = Warehouse.from_staging(Staging.read(spark, folder))
     got = {(r.table_name, r.key_value, r.occurrences) for r in quality_reports.key_duplicate_report(wh).collect()}
     assert ("fact.orders", "o1", 2) in got and ("fact.order_customer", "o1", 2) in got
+
+
+def test_no_orders_gives_default_calendar_and_null_gap(spark, tmp_path):
+    folder = write_golden(spark, str(tmp_path / "empty"), {"stg_orders": []})
+    wh = Warehouse.from_staging(Staging.read(spark, folder))
+    cal = wh.dim_dates.orderBy("date").collect()
+    assert len(cal) == 1461
+    assert (str(cal[0].date), str(cal[-1].date)) == ("2016-01-01", "2019-12-31")
+    assert [tuple(r) for r in reports.days_to_second_order(wh).collect()] == [(None,)]
+    assert tuple(reports.repeat_customers(wh).first()) == (3, 0, D("0.00"))
