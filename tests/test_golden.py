@@ -156,3 +156,19 @@ def test_no_orders_gives_default_calendar_and_null_gap(spark, tmp_path):
     assert (str(cal[0].date), str(cal[-1].date)) == ("2016-01-01", "2019-12-31")
     assert [tuple(r) for r in reports.days_to_second_order(wh).collect()] == [(None,)]
     assert tuple(reports.repeat_customers(wh).first()) == (3, 0, D("0.00"))
+
+
+def test_repeated_line_key_fails_line_fact(spark, tmp_path):
+    header, lines = ROWS["stg_order_items"]
+    folder = write_golden(spark, str(tmp_path / "bad"), {"stg_order_items": lines + ["o1|1|p2|s2|5.00|1.00"]})
+    with pytest.raises(LoadCheckError, match="repeated key"):
+        jobs.load_fact_item_lines(spark, folder, str(tmp_path / "wh"))
+
+
+def test_exact_repeat_of_a_customer_row_changes_nothing(spark, golden, tmp_path):
+    header, lines = ROWS["stg_customers"]
+    folder = write_golden(spark, str(tmp_path / "copies"), {"stg_customers": lines + [lines[0]] * 3})
+    base = Warehouse.from_staging(Staging.read(spark, golden))
+    copies = Warehouse.from_staging(Staging.read(spark, folder))
+    for name in ["dim.customers", "fact.orders"]:
+        assert sorted(map(tuple, base[name].collect())) == sorted(map(tuple, copies[name].collect()))
