@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.language_id import fit_text_model, identify_languages, page_evidence
+from mercato.llm.license_scan import license_summary, scan_licenses
+from mercato.llm.packing import pack_documents
 from mercato.llm.quality_rules import quality_rules
+from mercato.llm.repeated_passages import repeated_passages
 from mercato.llm.secret_scan import scan_secrets, secret_summary
 from mercato.llm.simhash_dedup import simhash_groups
 from mercato.llm.source_mixing import mix_sources
 from mercato.llm.tables import read_table
+from mercato.llm.toxicity import fit_severity, grade_toxicity
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +40,38 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Places of secrets in every document and how many of them look live."""
     return secret_summary(scan_secrets(spark, read_table(spark, folder, "documents")))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases of every document and the labels of all notices found."""
+    return license_summary(scan_licenses(read_table(spark, folder, "documents")))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), length=2048, with_ids=False)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of every document, from a model of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    return grade_toxicity(docs, fit_severity(docs, read_table(spark, folder, "labels")))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document (``doc_id``) and of every web page (``page_id``)."""
+    docs = read_table(spark, folder, "documents")
+    texts = docs.selectExpr(
+        "doc_id", "CAST(NULL AS bigint) AS page_id", "text AS body", "false AS markup",
+        "CAST(NULL AS string) AS declared", "CAST(NULL AS string) AS suffix", "CAST(NULL AS string) AS domain", "source AS host",
+    )
+    pages = page_evidence(read_table(spark, folder, "pages")).selectExpr(
+        "CAST(NULL AS bigint) AS doc_id", "page_id", "body", "markup", "declared", "suffix", "domain", "host",
+    )
+    known, model = fit_text_model(docs.selectExpr("doc_id AS id", "text AS body", "lang"))
+    return identify_languages(spark, texts.unionByName(pages), known, model)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share a passage of 50 words or more with another one."""
+    return repeated_passages(spark, read_table(spark, folder, "documents"), min_words=50)
