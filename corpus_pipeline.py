@@ -24,7 +24,7 @@ from mercato.llm.toxicity import expected_severity, fit_severity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic; the model learns from the labelled ones."""
-    model = fit_severity(docs, read_table(spark, sf_dir, "labels"))
+    model = fit_severity(spark, docs, read_table(spark, sf_dir, "labels"))
     return docs.where(expected_severity(docs["text"], model)["toxic_probability"] <= 0.5)
 
 

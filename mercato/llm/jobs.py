@@ -55,7 +55,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of every document, from a model of the labelled ones."""
     docs = read_table(spark, folder, "documents")
-    return grade_toxicity(docs, fit_severity(docs, read_table(spark, folder, "labels")))
+    return grade_toxicity(docs, fit_severity(spark, docs, read_table(spark, folder, "labels")))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

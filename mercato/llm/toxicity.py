@@ -8,15 +8,17 @@ labelled texts and sent to the tasks that score the corpus.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.tables import stored
+
 #: Bytes of a word that make up its start.
 START = 5
 
@@ -44,17 +46,32 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(np.array(self.thresholds) - score[:, None], -50, 50)))
 
 
-def _informative(features: list[set[bytes]], toxic: np.ndarray, least: int, most: int) -> list[bytes]:
+def _with_features(texts: DataFrame) -> DataFrame:
+    """Replace ``body`` by the text's ``features``; ``texts`` has ``id``, ``toxic`` and ``body``."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sorted(text_features(t.as_py())) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.binary()))], ["id", "toxic", "features"]
+            )
+
+    return texts.mapInArrow(extract, f"id {dict(texts.dtypes)['id']}, toxic boolean, features array<binary>")
+
+
+def _informative(sample: DataFrame, n_toxic: int, n_other: int, most: int) -> list[bytes]:
     """Features whose rate differs most between the two labels, in units of its error."""
-    counts = [Counter(f for fs, t in zip(features, toxic) if t == label for f in fs) for label in (False, True)]
-    sizes = np.maximum([(~toxic).sum(), toxic.sum()], 1)
-    names = sorted(f for f in counts[0].keys() | counts[1].keys() if counts[0][f] + counts[1][f] >= least)
-    table = np.array([[c[f] for c in counts] for f in names], dtype=float).reshape(-1, 2)
-    rate = table.sum(1) / sizes.sum()
-    error = np.sqrt(np.maximum(rate * (1 - rate), 1e-9) * (1 / sizes).sum())
-    contrast = np.abs(table[:, 1] / sizes[1] - table[:, 0] / sizes[0]) / error
-    chosen = np.argsort(-contrast, kind="stable")[:most]
-    return [names[i] for i in chosen if contrast[i] > 4]
+    counts = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o")
+    )
+    total = n_toxic + n_other
+    contrast = (
+        f"abs(t / {n_toxic} - o / {n_other}) / "
+        f"sqrt(greatest((t + o) / {total} * (1 - (t + o) / {total}), 1e-9D) * (1D / {n_toxic} + 1D / {n_other}))"
+    )
+    chosen = counts.where(F.col("t") + F.col("o") >= max(2, total // 2000)).selectExpr("feature", f"{contrast} AS contrast")
+    rows = chosen.where("contrast > 4").orderBy(F.desc("contrast"), "feature").limit(most).collect()
+    return [bytes(r["feature"]) for r in rows]
 
 
 def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, n_features: int, n_grades: int, steps: int = 400,
@@ -97,34 +114,43 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, n_features: int, n_g
 
 
 def fit_severity(
-    docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample_rows: int = 8000, max_features: int = 4000,
+    spark: SparkSession, docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+    label_col: str = "toxic", sample_rows: int = 8000, max_features: int = 4000,
 ) -> SeverityModel:
     """Fit grades 0 (not toxic), 1 (toxic) and 2 (heavily toxic) from yes/no labels.
 
-    At most ``sample_rows`` labelled documents, chosen by a hash of their id, come
-    to the driver.  A toxic text counts as heavily toxic when it holds more
-    features typical of toxic texts than the median toxic text.  Rows without an
-    id, a text or a label are not used; without any toxic or any other sample
-    the model gives every text grade 0.
+    At most ``sample_rows`` labelled documents, chosen by a hash of their id, are
+    used, and of their features the ``max_features`` that tell most.  Only these
+    come to the driver.  A toxic text counts as heavily toxic when it holds more of
+    them than the median toxic text.  Rows without an id, a text or a label are
+    not used; without any toxic or any other sample the model gives every text
+    grade 0.
     """
-    sample = (
-        labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("toxic")).dropna()
+    chosen = (
+        labels.select(labels[id_col].alias("id"), (labels[label_col] > 0).alias("toxic")).dropna()
         .orderBy(F.xxhash64("id"), "id", "toxic").limit(sample_rows)
     )
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("body")).dropna()
     # the sample is bounded, so it can be sent to every task
-    rows = texts.join(F.broadcast(sample), "id").select("id", "body", "toxic").toPandas().sort_values(["id", "body"])
-    toxic = rows["toxic"].to_numpy() > 0
-    if toxic.all() or not toxic.any():
+    sample = stored(spark, _with_features(texts.join(F.broadcast(chosen), "id").select("id", "toxic", "body")), "toxicity-sample")
+    n_toxic, n_other = sample.select(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not n_toxic or not n_other:
         return SeverityModel({}, (20.0, 21.0))
-    features = [text_features(t) for t in rows["body"]]
-    names = _informative(features, toxic, least=max(2, len(rows) // 2000), most=max_features)
+    names = _informative(sample, n_toxic, n_other, max_features)
     number = {f: i for i, f in enumerate(names)}
-    columns = [np.array(sorted(number[f] for f in fs & number.keys()), dtype=np.int64) for fs in features]
-    found = np.array([len(c) for c in columns])
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[number[f] for f in features if f in number] for features in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], ["id", "toxic", "known"]
+            )
+
+    rows = sample.mapInArrow(known, f"id {dict(sample.dtypes)['id']}, toxic boolean, known array<bigint>").toPandas()
+    rows = rows.iloc[np.lexsort((rows["known"].map(len), rows["id"]))]
+    toxic, found = rows["toxic"].to_numpy(dtype=bool), rows["known"].map(len).to_numpy()
     grades = np.where(toxic, 1 + (found > np.median(found[toxic])), 0)
-    weights, thresholds = fit_ordinal(columns, grades, len(names), 3)
+    weights, thresholds = fit_ordinal([np.asarray(k, np.int64) for k in rows["known"]], grades, len(names), 3)
     return SeverityModel(dict(zip(names, weights.tolist())), tuple(thresholds.tolist()))
 
 
