@@ -118,7 +118,7 @@ def repeated_passages(
     suffix = single.select("text", F.explode(F.arrays_zip("heads", "places")).alias("s")).select(
         "text", F.col("s.heads").alias("run"), F.col("s.places").alias("place")
     )
-    matched = _shared(suffix).groupBy("text").agg(F.collect_list("place").alias("places"))
+    matched = _shared(spark, suffix).groupBy("text").agg(F.collect_list("place").alias("places"))
     matched = single.select("text", "first_id").join(matched, "text").withColumnRenamed("text", "of_text")
 
     def windows(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -136,7 +136,7 @@ def repeated_passages(
     window = stored(spark, _map(around, "text bigint, run bigint, place bigint", windows), "passage-windows")
     last = "size(starts) - 1"
     spans = (
-        _shared(window).groupBy("text").agg(F.sort_array(F.collect_set("place")).alias("starts"))
+        _shared(spark, window).groupBy("text").agg(F.sort_array(F.collect_set("place")).alias("starts"))
         .selectExpr(
             "text AS of_text",
             f"filter(starts, (s, k) -> k = 0 OR s > starts[greatest(k - 1, 0)] + {min_words}) AS begins",
@@ -154,10 +154,13 @@ def repeated_passages(
     )
 
 
-def _shared(places: DataFrame) -> DataFrame:
+def _shared(spark: SparkSession, places: DataFrame) -> DataFrame:
     """``text`` and ``place`` of the rows whose ``run`` occurs in more than one text.
 
-    Counting keeps two values per run, so runs in very many texts stay cheap.
+    Counting keeps two values per run, so runs in very many texts stay cheap.  The
+    shared runs are stored, which leaves Spark free to split a run with very many
+    places when it joins them.
     """
-    shared = places.groupBy("run").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low < high")
-    return places.join(shared.select("run"), "run").select("text", "place")
+    ends = places.groupBy("run").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+    shared = stored(spark, ends.where("low < high").select("run"), "passage-runs")
+    return places.join(shared, "run").select("text", "place")
