@@ -42,12 +42,22 @@ def weighted_int_mean(c: ColumnOrName, weight: ColumnOrName) -> Column:
     return F.when(n > 0, F.call_function("div", F.sum(x.cast("long") * w), n)).cast("int")
 
 
+def _cents(c: ColumnOrName) -> Column:
+    """A decimal with two places as a whole number."""
+    return (col(c).cast("decimal(28,2)") * F.lit(100).cast("decimal(3,0)")).cast("decimal(28,0)")
+
+
+def _hundredths(part: Column, whole: Column) -> Column:
+    """``part / whole / 100``, rounded half up (away from zero) once, by integer division."""
+    size = F.abs(whole)
+    units = F.call_function("div", F.abs(part) * 2 + size, F.nullif(size * 2, F.lit(0))).cast("decimal(20,0)")
+    signed = F.when((part < 0) != (whole < 0), -units).otherwise(units)
+    return (signed / F.lit(100)).cast("decimal(22,2)")
+
+
 def percentage(part: ColumnOrName, whole: ColumnOrName, precision: str = "decimal(5,2)") -> Column:
     """``100 * part / whole`` rounded half up to two places (NULL on 0 or NULL)."""
-    p = col(part).cast("decimal(38,2)")
-    w = col(whole).cast("decimal(38,2)")
-    ratio = F.try_divide(p * F.lit(100), w)
-    return F.when(w != 0, F.round(ratio, 2)).try_cast(precision)
+    return _hundredths(_cents(part) * F.lit(10000).cast("decimal(5,0)"), _cents(whole)).try_cast(precision)
 
 
 def round_money(c: ColumnOrName) -> Column:
@@ -57,7 +67,7 @@ def round_money(c: ColumnOrName) -> Column:
 
 def money_mean(total: ColumnOrName, n: ColumnOrName) -> Column:
     """``total / n`` rounded half up to two places; NULL when n is 0."""
-    return F.when(col(n) > 0, round_money(F.try_divide(col(total), col(n))))
+    return F.when(col(n) > 0, _hundredths(_cents(total), col(n).cast("decimal(20,0)"))).cast("decimal(38,2)")
 
 
 def line_total(price: ColumnOrName = "price", freight: ColumnOrName = "freight_value") -> Column:
@@ -77,9 +87,6 @@ def late_by_day(delivered_date: ColumnOrName = "delivered_date",
 
 
 
-
-
-
 def delay_bucket(c: ColumnOrName = "delivery_delay_days") -> Column:
     """Delay band; a NULL delay gives a NULL band (day 15 is ``6-15 Days late``)."""
     d = col(c)

@@ -42,5 +42,5 @@ def last_token(c: ColumnOrName, sep: str = ",") -> Column:
 
 
 def fold_case(c: ColumnOrName) -> Column:
-    """Clean and lower-case, for case-insensitive comparisons of codes."""
-    return F.lower(clean_text(c))
+    """Code without quotes, trailing spaces and case; leading spaces are part of it."""
+    return F.lower(F.rtrim(F.replace(col(c), F.lit('"'), F.lit(""))))

@@ -265,31 +265,21 @@ stream_review_dedup = _stream_job("stream_review_dedup", "run_review_dedup")
 
 
 # -- incremental maintenance --------------------------------------------------------
-def _year_ends(days) -> list:
-    from datetime import date
-
-    return sorted({date(d.year, 12, 31) for d in days})
-
-
 def incremental_fact_orders_merge(spark: SparkSession, staging_dir: str, root: str | None = None) -> DataFrame:
-    """Keep the order fact current by merging landed days; catches up one year per run."""
+    """Keep the order fact current by merging the rows landed since the last run."""
     from mercato.plans import incremental
 
     st = Staging.read(spark, staging_dir)
     log_root = root or scratch_path(spark, "incremental_fact_orders")
-    for through in _year_ends(incremental.landing_days(st, incremental.ORDER_BATCH_TABLES)):
-        incremental.merge_fact_orders(spark, st, log_root, through=through)
     return incremental.merge_fact_orders(spark, st, log_root)
 
 
 def incremental_monthly_revenue_refresh(spark: SparkSession, staging_dir: str, root: str | None = None) -> DataFrame:
-    """Refresh the monthly revenue report year by year of landed days."""
+    """Refresh the monthly revenue of the years that newly landed rows touch."""
     from mercato.plans import incremental
 
     st = Staging.read(spark, staging_dir)
     log_root = root or scratch_path(spark, "incremental_monthly_revenue")
-    for through in _year_ends(incremental.landing_days(st, incremental.REVENUE_BATCH_TABLES)):
-        incremental.refresh_monthly_revenue(spark, st, log_root, through=through)
     return incremental.refresh_monthly_revenue(spark, st, log_root)
 seller_dispatch_sla = _analytics("seller_dispatch_sla")
 product_catalogue_completeness = _analytics("product_catalogue_completeness")

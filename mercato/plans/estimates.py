@@ -3,11 +3,9 @@
 Sketches keep memory per group bounded and merge map-side, so they scale to
 any number of rows per group:
 
-* distinct people use HyperLogLog++ (``approx_count_distinct``) at 1% relative
-  standard error, so a 5% error bound holds with a wide margin.  Groups whose
-  estimate is below ``EXACT_BELOW`` are recounted exactly: their (group, value)
-  pairs are few, so the exact distinct aggregation is cheap, and only very
-  large groups keep the sketch's estimate.
+* distinct people use theta sketches with 2^14 entries, in one pass over the
+  input.  Groups with fewer distinct values than entries are counted exactly;
+  beyond that the relative standard error is below 1%.
 * quantiles use Greenwald-Khanna summaries (``percentile_approx``); with
   accuracy 10000 the rank error is at most n / 10000, and groups small enough
   to fit the summary uncompressed are answered exactly.
@@ -26,28 +24,17 @@ from mercato.operators.relational import left_join_skipping_nulls
 from mercato.plans.loads import Warehouse
 from mercato.plans.reports import _lines_with_sellers
 
-DISTINCT_RSD = 0.01
-# Estimates below this are replaced by exact counts.
-EXACT_BELOW = 10_000
+# Base-2 logarithm of the entries of a distinct-count sketch.
+DISTINCT_LOG_ENTRIES = 14
 QUANTILE_ACCURACY = 10000
 QUANTILES = [0.5, 0.9, 0.99]
 HEAVY_HITTER_SHARE = 0.01
 
 
-def approx_distinct_by(df: DataFrame, keys: list[str], value: str, name: str,
-                       rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per group of ``keys``, the estimated number of distinct ``value`` (NULLs ignored).
-
-    Groups estimated below ``exact_below`` get an exact count instead.
-    """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi")
-        .groupBy(*keys).agg(F.count_distinct(value).alias("_exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_est").cast("long").alias(name))
+def approx_distinct_by(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Per group of ``keys``, the estimated number of distinct ``value`` (NULLs ignored)."""
+    sketch = F.theta_sketch_agg(value, DISTINCT_LOG_ENTRIES)
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("long").alias(name))
 
 
 def approx_distinct_buyers_by_month(wh: Warehouse) -> DataFrame:

@@ -175,10 +175,14 @@ def staged_column_profile(st: Staging) -> DataFrame:
             long.where(clean != "").select("column_name", clean.alias("c")).distinct()
             .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
         )
+        # an empty table has columns but no groups
+        names = st.table(table).sparkSession.range(1).select(
+            F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+        zero = F.lit(0).cast("long")
         frames.append(
-            basic.join(distinct, "column_name", "left").select(
-                F.lit(table).alias("table_name"), "column_name", "row_count", "null_count",
-                "blank_count", F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"),
+            names.join(basic, "column_name", "left").join(distinct, "column_name", "left").select(
+                F.lit(table).alias("table_name"), "column_name",
+                *[F.coalesce(c, zero).alias(c) for c in ("row_count", "null_count", "blank_count", "distinct_count")],
                 "max_length",
             )
         )

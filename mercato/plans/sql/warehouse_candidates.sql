@@ -63,7 +63,7 @@ line_totals AS (
 ),
 pay_clean AS (
     SELECT trim(replace(order_id, '"', ''), ' ') AS order_id,
-           lower(trim(replace(payment_type, '"', ''), ' ')) AS ptype,
+           lower(rtrim(replace(payment_type, '"', ''), ' ')) AS ptype,
            trim(replace(payment_installments, '"', ''), ' ') AS t_inst,
            trim(replace(payment_value, '"', ''), ' ') AS t_value
     FROM stg_payments

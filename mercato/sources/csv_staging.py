@@ -3,10 +3,11 @@
 Each extract ``<csv_dir>/<table>.csv`` (a file or a folder of part files) has
 a header row, comma separators and double-quote quoting with embedded quotes
 doubled.  Columns are selected by header name, so extra columns and another
-column order are fine; every column is text (``loaded_at`` is parsed back to a
-timestamp) and nothing is inferred.  Only the
-reviews extract, whose free-text comments may span lines, is read in
-multi-line mode, because multi-line parsing cannot split a file across tasks.
+column order are fine, as long as all part files of an extract have the same
+header; a part with another header is refused.  Every column is text
+(``loaded_at`` is parsed back to a timestamp) and nothing is inferred.  Values
+may span lines, so one task reads a file as a whole: large extracts must land
+as many part files.
 """
 
 from __future__ import annotations
@@ -18,23 +19,24 @@ from mercato.runtime import join_path
 from mercato.schemas import LOADED_AT, STAGING_COLUMNS, STAGING_TABLES, staging_schema
 from mercato.sources.staging import staging_path
 
-MULTILINE_TABLES = {"stg_reviews"}
 LOADED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def read_csv_extract(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
     """Read one CSV extract with an explicit all-text schema, selecting columns by name."""
-    df = (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", table in MULTILINE_TABLES)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
-        .csv(join_path(csv_dir, f"{table}.csv"))
     )
+    path = join_path(csv_dir, f"{table}.csv")
+    # with a schema that is not enforced, every part file's header is compared with it
+    df = reader.schema(reader.csv(path).schema).option("enforceSchema", False).csv(path)
     missing = [c for c in STAGING_COLUMNS[table] if c not in df.columns]
     if missing:
         raise ValueError(f"{table}: CSV header lacks {missing}")

@@ -100,6 +100,14 @@ def run_review_dedup(spark: SparkSession, landing_dir: str, root: str,
     return spark.read.parquet(out)
 
 
+def _current(log: BatchLog, key: list[str], stream: DataFrame) -> DataFrame:
+    """The upserted table; an empty one with the stream's columns before the first batch."""
+    table = log.latest_by_key(key)
+    if table is None:
+        return stream.sparkSession.createDataFrame([], stream.schema)
+    return table.drop(BATCH_COL)
+
+
 # -- per-order payment totals -----------------------------------------------------
 def payment_totals_stream(payments: DataFrame) -> DataFrame:
     """Running payment totals per clean order id (NULL ids left out)."""
@@ -125,7 +133,7 @@ def run_payment_totals(spark: SparkSession, landing_dir: str, root: str,
     stream = payment_totals_stream(stream_staged(spark, landing_dir, "stg_payments", max_files_per_trigger))
     run_to_end(_start_upserts(stream, log, ckpt))
     log.compact_if_needed(["order_id"], COMPACT_EVERY)
-    return log.latest_by_key(["order_id"]).drop(BATCH_COL)
+    return _current(log, ["order_id"], stream)
 
 
 # -- latest review per order ---------------------------------------------------------
@@ -169,7 +177,7 @@ def run_latest_review(spark: SparkSession, landing_dir: str, root: str,
     stream = latest_review_stream(stream_staged(spark, landing_dir, "stg_reviews", max_files_per_trigger))
     run_to_end(_start_upserts(stream, log, ckpt))
     log.compact_if_needed(["order_id"], COMPACT_EVERY)
-    return log.latest_by_key(["order_id"]).drop(BATCH_COL)
+    return _current(log, ["order_id"], stream)
 
 
 # -- hourly orders with a lateness bound ---------------------------------------------
@@ -195,7 +203,7 @@ def run_hourly_orders(spark: SparkSession, landing_dir: str, root: str,
     stream = hourly_orders_stream(stream_staged(spark, landing_dir, "stg_orders", max_files_per_trigger))
     run_to_end(_start_upserts(stream, log, ckpt))
     log.compact_if_needed(["hour_start"], COMPACT_EVERY)
-    return log.latest_by_key(["hour_start"]).drop(BATCH_COL)
+    return _current(log, ["hour_start"], stream)
 
 
 # -- seller sales per landing day ---------------------------------------------------
@@ -215,4 +223,4 @@ def run_seller_daily_sales(spark: SparkSession, landing_dir: str, root: str,
     stream = seller_daily_sales_stream(stream_staged(spark, landing_dir, "stg_order_items", max_files_per_trigger))
     run_to_end(_start_upserts(stream, log, ckpt))
     log.compact_if_needed(["seller_id", "landing_date"], COMPACT_EVERY)
-    return log.latest_by_key(["seller_id", "landing_date"]).drop(BATCH_COL)
+    return _current(log, ["seller_id", "landing_date"], stream)

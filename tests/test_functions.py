@@ -4,9 +4,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from mercato.functions import (
-    blank_to_null, clean_text, clean_upper, delay_bucket, has_text, int_mean, last_token,
+    blank_to_null, clean_text, clean_upper, delay_bucket, fold_case, has_text, int_mean, last_token,
     parse_int, parse_money, parse_timestamp, percentage, weight_bucket,
 )
+from mercato.functions.measures import money_mean
 
 
 def one_col(spark, values, expr):
@@ -73,3 +74,13 @@ def test_percentage_rounds_half_up_and_guards(spark):
     df = spark.createDataFrame(rows, "p long, w long")
     got = [r[0] for r in df.select(percentage("p", "w")).collect()]
     assert got == [Decimal("12.50"), Decimal("33.33"), Decimal("66.67"), None, None, None]
+
+
+def test_shares_and_means_round_once(spark):
+    row = spark.sql("""SELECT CAST(1234499.99 AS decimal(38,2)) AS total, 100000L AS n,
+        CAST(12344999997 AS decimal(38,2)) AS part, CAST(100000000000 AS decimal(38,2)) AS whole""").select(
+        money_mean("total", "n").alias("mean"), percentage("part", "whole").alias("share"),
+        percentage(-F.col("part"), "whole").alias("negative"), percentage(F.lit(1), F.lit(0)).alias("none"),
+        percentage(F.lit(1), F.lit(8)).alias("exact"), fold_case(F.lit(' "Boleto "')).alias("code"),
+    ).first()
+    assert [str(x) for x in row] == ["12.34", "12.34", "-12.34", "None", "12.50", " boleto"]
