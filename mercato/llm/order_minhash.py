@@ -8,8 +8,6 @@ agree in a slot only where the same k-mers stand in the same order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -89,6 +87,11 @@ def _smallest(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.where(exists, hashes[picked], 0), np.where(exists, places[picked], -1), exists
 
 
+def text_fingerprint(text: str | None) -> str:
+    """The signature of a text as hex digits."""
+    return signature(text).astype(">u2").tobytes().hex()
+
+
 def order_fingerprint(text: Column) -> Column:
     """Order MinHash fingerprint of a text column, as hex digits.
 
@@ -97,9 +100,8 @@ def order_fingerprint(text: Column) -> Column:
     """
 
     @F.pandas_udf("string")
-    def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([signature(t).astype(">u2").tobytes().hex() for t in texts], dtype=object)
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_fingerprint(t) for t in texts], dtype=object)
 
     return fingerprint(text)
 
