@@ -14,9 +14,8 @@ a single task.  ``surrogate_key`` numbers rows 1..N in key order in parallel:
    count, not by the data;
 4. key = offset of the partition + position + 1.
 
-The only full shuffle is the range exchange; the result stays range-partitioned
-and sorted by the key, so a following uniqueness check on the key needs no
-further shuffle.
+The numbering itself needs one full shuffle, the range exchange.  A uniqueness
+check on the key shuffles the keys once more.
 """
 
 from __future__ import annotations

@@ -22,20 +22,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if df.count() <= limit else df
 
 
-
-
 def latest_struct(ts: Column, *ties: Column) -> Column:
     """Aggregate picking the row with the latest ``ts`` (NULL oldest), then largest ties.
 
     ``max`` over a struct compares field by field with NULL lowest, so this
     is a combinable aggregate: partial results are reduced on the map side
-    before the shuffle, unlike a window that sorts every row of a key.
+    before the shuffle, unlike a window.  Spark sorts both the rows and the
+    partial results by key for it.
     """
     return F.max(F.struct(ts.alias("ts"), *[t.alias(f"t{i}") for i, t in enumerate(ties)]))
 
 
-
-
 def running_total(c: str, w: Window) -> Column:
     return F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
