@@ -6,9 +6,9 @@ a single task.  ``surrogate_key`` numbers rows 1..N in key order in parallel:
 1. range-partition and sort by the key, so partition ``i`` holds keys smaller
    than those of partition ``i + 1``;
 2. tag each row with ``monotonically_increasing_id`` (partition index in the
-   upper bits, position in the partition in the lower 33 bits) and checkpoint
-   to the shared checkpoint folder, which fixes the sampled range bounds and
-   survives lost executors;
+   upper bits, position in the partition in the lower 33 bits) and store the
+   rows once as Parquet in the shared scratch folder, which fixes the sampled
+   range bounds and survives lost executors;
 3. count rows per partition (one small row per partition), turn the counts
    into offsets and broadcast them: their number is bounded by the partition
    count, not by the data;
@@ -23,24 +23,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.runtime import checkpoint_root
+from mercato.runtime import scratch_path
 
 _POSITION_BITS = 33
 
 
-def surrogate_key(df: DataFrame, order_by: list, name: str) -> DataFrame:
+def surrogate_key(df: DataFrame, order_by: list, name: str, ties: list[str] = (),
+                  scratch: str | None = None) -> DataFrame:
     """Add ``name`` numbering rows 1..N in the order of ``order_by``.
 
     ``order_by`` holds column names (ascending, strings in byte order) or sort
-    expressions such as ``F.col("x").desc()``.
+    expressions such as ``F.col("x").desc()``; ``ties`` are further columns that
+    order rows with equal keys.  The numbered rows stay in ``scratch``, a folder
+    that must not exist yet (by default a new one), as long as the result is in use.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = (
+    scratch = scratch or scratch_path(df.sparkSession, "keys")
+    numbered = (
         df.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
+        .sortWithinPartitions(*order_by, *ties)
         .withColumn("_mk_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    numbered.write.parquet(scratch)
+    tagged = df.sparkSession.read.schema(numbered.schema).parquet(scratch)
     part = F.shiftright("_mk_id", _POSITION_BITS)
     position = F.col("_mk_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = tagged.groupBy(part.alias("_mk_part")).agg(F.count(F.lit(1)).alias("_mk_rows"))

@@ -5,22 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count of a lookup side that is broadcast instead of shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for ``df`` only after checking its row count.
-
-    For lookup tables that are already materialized (checkpointed keyed
-    dimensions), where counting is cheap.  Above the limit the join is left to
-    the planner (sort-merge with AQE skew handling).  Lazily derived sides are
-    left to the planner altogether: it broadcasts them only when its size
-    estimate is under ``spark.sql.autoBroadcastJoinThreshold``, and AQE
-    converts a join to a broadcast at run time from measured sizes.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
 
 def latest_struct(ts: Column, *ties: Column) -> Column:
     """Aggregate picking the row with the latest ``ts`` (NULL oldest), then largest ties.
@@ -48,14 +32,16 @@ def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def left_join_skipping_nulls(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """``df LEFT JOIN other USING (key)`` where rows with a NULL key skip the join.
+def lookup(df: DataFrame, dim: DataFrame, natural: str, sk: str) -> DataFrame:
+    """Attach ``dim``'s surrogate key by natural key; a miss or NULL key gives NULL.
 
-    A NULL key never matches, and in a shuffled join every NULL-keyed row would
-    land in the same task; routing them around the join keeps that task small.
+    In a shuffled join all rows with a NULL key would land in one task.  They
+    take part with a hash of the whole row instead, which spreads them and
+    never matches, so one pass over ``df`` and one join are enough.
     """
-    extra = [c for c in other.columns if c != key]
-    known = df.where(F.col(key).isNotNull()).join(other, key, "left")
-    unknown = df.where(F.col(key).isNull()).select(
-        *df.columns, *[F.lit(None).cast(other.schema[c].dataType).alias(c) for c in extra])
-    return known.unionByName(unknown.select(*known.columns))
+    side = dim.select(F.col(natural).alias("_lk"), F.col(sk))
+    spread = F.coalesce(F.col(natural), F.xxhash64(*df.columns).cast("string"))
+    probe = df.withColumn("_probe", spread)
+    return probe.join(
+        side, (probe["_probe"] == side["_lk"]) & probe[natural].isNotNull(), "left"
+    ).drop("_probe", "_lk")

@@ -25,9 +25,11 @@ from mercato.functions.measures import (
     int_mean, is_delivered, line_total, money_mean, percentage,
 )
 from mercato.operators.keys import running_sum_by_rank, surrogate_key
-from mercato.operators.relational import left_join_skipping_nulls, top_k
+from mercato.operators.relational import top_k
 from mercato.plans.loads import PAYMENT_TYPES, Warehouse
-from mercato.plans.reports import _lines_with_products, _lines_with_sellers, monthly_revenue_by_month
+from mercato.plans.reports import (
+    _lines, _lines_with_products, monthly_revenue_by_month, of_known_sellers, seller_lines,
+)
 
 MONEY38 = "decimal(38,2)"
 TOP_PRODUCTS = 20
@@ -78,7 +80,7 @@ def seller_monthly_revenue(wh: Warehouse) -> DataFrame:
     join sees one row per seller and order.
     """
     orders = _dated_orders(wh).select("order_id", "year", "month")
-    per_order = _lines_with_sellers(wh).groupBy("seller_id", "order_id").agg(
+    per_order = seller_lines(wh).groupBy("seller_id", "order_id").agg(
         F.sum(line_total()).alias("_revenue"), F.count(F.lit(1)).alias("_lines"))
     monthly = (
         per_order.join(orders, "order_id")
@@ -89,7 +91,7 @@ def seller_monthly_revenue(wh: Warehouse) -> DataFrame:
     )
     w = Window.partitionBy("seller_id").orderBy("year", "month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return monthly.withColumn("running_total", F.sum("revenue").over(w).cast(MONEY38))
+    return of_known_sellers(wh, monthly, "revenue", "lines").withColumn("running_total", F.sum("revenue").over(w).cast(MONEY38))
 
 
 def category_monthly_revenue(wh: Warehouse) -> DataFrame:
@@ -299,8 +301,8 @@ def fulfilment_lag_by_month(wh: Warehouse) -> DataFrame:
 def seller_customer_state_flows(wh: Warehouse) -> DataFrame:
     """Lines, orders, mean freight and delivery days per seller-state to customer-state route.
 
-    Lines are first reduced to one row per (seller state, order); the order
-    then picks up its person's state.
+    Lines are first reduced to one row per (seller state, order), then to one
+    row per (seller state, person), which picks up the person's state.
     """
     sellers = wh.dim_sellers.select("seller_id", F.col("state").alias("seller_state"))
     lines = (
@@ -310,16 +312,18 @@ def seller_customer_state_flows(wh: Warehouse) -> DataFrame:
              F.count("freight_value").alias("freight_n"))
     )
     orders = wh.fact_orders.select("order_id", "customer_unique_id", "delivery_days")
-    states = wh.dim_customers.select("customer_unique_id", F.col("state").alias("customer_state"))
-    orders = left_join_skipping_nulls(orders, states, "customer_unique_id")
-    agg = (
+    per_person = (
         lines.join(orders, "order_id")
-        .groupBy("seller_state", "customer_state")
+        .groupBy("seller_state", "customer_unique_id")
         .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"),
              F.sum("freight_sum").alias("fs"), F.sum("freight_n").alias("fn"),
              F.sum(F.col("delivery_days") * F.col("lines")).alias("dd_sum"),
              F.sum(F.when(F.col("delivery_days").isNotNull(), F.col("lines"))).alias("dd_n"))
     )
+    agg = (
+        _with_state(per_person, wh).groupBy("seller_state", F.col("state").alias("customer_state"))
+        .agg(*[F.sum(c).alias(c) for c in ["lines", "orders", "fs", "fn", "dd_sum", "dd_n"]])
+    )
     return agg.select(
         "seller_state", "customer_state", "lines", "orders",
         money_mean("fs", "fn").alias("avg_freight"),
@@ -364,9 +368,9 @@ def _review_summary(pairs: DataFrame, key: Column, min_orders: int | None) -> Da
 
 def seller_review_summary(wh: Warehouse, min_orders: int = 50) -> DataFrame:
     """Per seller with ``min_orders`` orders: mean score and low-score share of reviewed orders."""
-    pairs = _lines_with_sellers(wh).select("seller_id", "order_id").distinct()
+    pairs = seller_lines(wh).select("seller_id", "order_id").distinct()
     scores = wh.fact_orders.select("order_id", "review_score")
-    return _review_summary(pairs.join(scores, "order_id"), F.col("seller_id"), min_orders)
+    return of_known_sellers(wh, _review_summary(pairs.join(scores, "order_id"), F.col("seller_id"), min_orders))
 
 
 def category_review_scores(wh: Warehouse) -> DataFrame:
@@ -392,25 +396,35 @@ def multi_seller_orders(wh: Warehouse) -> DataFrame:
 
 
 def top_products_by_revenue(wh: Warehouse, k: int = TOP_PRODUCTS) -> DataFrame:
-    """The k products with the highest item revenue, with category, lines and orders."""
-    agg = (
-        _lines_with_products(wh, "product_category_name_en")
-        .groupBy("product_id", "product_category_name_en")
-        .agg(F.sum("price").cast(MONEY38).alias("revenue"), F.count(F.lit(1)).alias("lines"),
-             F.count_distinct("order_id").alias("orders"))
-    )
+    """The k products with the highest item revenue, with category, lines and orders.
+
+    Lines are reduced to one row per product before they meet the product dimension.
+    """
+    per = _lines(wh).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("price").cast(MONEY38).alias("revenue"), F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"))
+    names = wh.dim_products.select("product_id", "product_category_name_en")
+    agg = names.join(per, "product_id")
     return top_k(agg, k, F.col("revenue").desc_nulls_last(), F.col("product_id"),
                  F.col("product_category_name_en").asc_nulls_first())
 
 
 def freight_share_by_category(wh: Warehouse) -> DataFrame:
-    """Freight as a percentage of item price per English category."""
-    lines = _lines_with_products(wh, "product_category_name_en").where(
-        F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+    """Freight as a percentage of item price per English category.
+
+    Lines are summed per product before they meet the product dimension.
+    """
+    per = (
+        _lines(wh).where(F.col("product_id").isNotNull() & F.col("price").isNotNull()
+                         & F.col("freight_value").isNotNull())
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
+    )
     return (
-        lines.groupBy(F.col("product_category_name_en").alias("product_category"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").cast(MONEY38).alias("price_total"),
-             F.sum("freight_value").cast(MONEY38).alias("freight_total"))
+        per.join(wh.dim_products.select("product_id", "product_category_name_en"), "product_id")
+        .groupBy(F.col("product_category_name_en").alias("product_category"))
+        .agg(F.sum("n").alias("lines"), F.sum("price").cast(MONEY38).alias("price_total"),
+             F.sum("freight").cast(MONEY38).alias("freight_total"))
         .withColumn("freight_pct", percentage("freight_total", "price_total"))
         .orderBy(F.col("freight_pct").desc_nulls_last(), F.col("product_category").asc_nulls_first())
     )
@@ -418,11 +432,11 @@ def freight_share_by_category(wh: Warehouse) -> DataFrame:
 
 def seller_revenue_concentration(wh: Warehouse) -> DataFrame:
     """Sellers ranked by line revenue with the cumulative share of all seller revenue."""
-    revenue = (
-        _lines_with_sellers(wh).groupBy("seller_id")
+    revenue = of_known_sellers(wh, (
+        seller_lines(wh).groupBy("seller_id")
         .agg(F.sum(line_total()).cast(MONEY38).alias("revenue"))
         .where(F.col("revenue").isNotNull())
-    )
+    ), "revenue")
     ranked = surrogate_key(revenue, [F.col("revenue").desc(), F.col("seller_id")], "seller_rank")
     cumulative = running_sum_by_rank(ranked, "seller_rank", "revenue", "_cum")
     total = ranked.agg(F.sum("revenue")).first()[0]
@@ -462,27 +476,41 @@ def rfm_values(wh: Warehouse) -> DataFrame:
     )
 
 
-def _quintile(position: str, n: Column) -> Column:
-    return (F.lit(5) - F.floor(F.lit(5) * (F.col(position) - 1) / n)).cast("int")
+def _quintile(values: DataFrame, measure: str, n: int, descending: bool) -> Column:
+    """Score 5 (first fifth) to 1 of each row in the order of ``measure``, then person.
+
+    Position p of n scores ``5 - floor(5 (p - 1) / n)``, so a score falls at
+    four rows at most.  They are found by numbering (measure, person) alone;
+    every row is then scored by comparing it with them.
+    """
+    person, value = F.col("customer_unique_id"), F.col(measure)
+    order = [value.desc() if descending else value.asc(), person]
+    starts = {-(-k * n // 5) + 1 for k in range(1, 5)}
+    ranked = surrogate_key(values.select("customer_unique_id", measure), order, "_position")
+    score = F.lit(5)
+    rows = {r["_position"]: r for r in ranked.where(F.col("_position").isin(*starts)).collect()}
+    for k in range(1, 5):
+        first = rows.get(-(-k * n // 5) + 1)
+        if first is not None:
+            cut = F.lit(first[measure])
+            behind = value < cut if descending else value > cut
+            at_or_after = behind | ((value == cut) & (person >= F.lit(first["customer_unique_id"])))
+            score = score - at_or_after.cast("int")
+    return score
 
 
 def customer_rfm_scores(wh: Warehouse) -> DataFrame:
     """Recency, frequency and monetary values with quintile scores 1 to 5 (5 best).
 
-    Each measure ranks every person once (a range-partitioned numbering, not a
-    single-task window); position p of N gives ``5 - floor(5 (p - 1) / N)``.
+    Ties in a measure are ranked by person.
     """
     values = rfm_values(wh).checkpoint(eager=True)
-    uid = F.col("customer_unique_id")
-    ranked = surrogate_key(values, [F.col("recency_days").asc(), uid], "_r")
-    ranked = surrogate_key(ranked, [F.col("frequency").desc(), uid], "_f")
-    ranked = surrogate_key(ranked, [F.col("monetary").desc(), uid], "_m")
-    n = F.lit(values.count())
-    return ranked.select(
+    n = values.count()
+    return values.select(
         "customer_unique_id", "recency_days", "frequency", "monetary",
-        _quintile("_r", n).alias("r_score"),
-        _quintile("_f", n).alias("f_score"),
-        _quintile("_m", n).alias("m_score"),
+        _quintile(values, "recency_days", n, False).alias("r_score"),
+        _quintile(values, "frequency", n, True).alias("f_score"),
+        _quintile(values, "monetary", n, True).alias("m_score"),
     )
 
 
@@ -517,7 +545,7 @@ def seller_dispatch_sla(wh: Warehouse) -> DataFrame:
     (seller, order, shipping limit) before meeting the order fact.
     """
     lines = (
-        _lines_with_sellers(wh).where(F.col("shipping_limit_ts").isNotNull())
+        seller_lines(wh).where(F.col("shipping_limit_ts").isNotNull())
         .groupBy("seller_id", "order_id", "shipping_limit_ts").agg(F.count(F.lit(1)).alias("n"))
     )
     handoff = wh.fact_orders.where(F.col("delivered_carrier_ts").isNotNull()).select(
@@ -526,7 +554,8 @@ def seller_dispatch_sla(wh: Warehouse) -> DataFrame:
     agg = lines.join(handoff, "order_id").groupBy("seller_id").agg(
         F.sum("n").alias("dispatched_lines"),
         F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_dispatch_lines"))
-    return agg.withColumn("late_dispatch_pct", percentage("late_dispatch_lines", "dispatched_lines"))
+    return of_known_sellers(wh, agg, "dispatched_lines", "late_dispatch_lines").withColumn(
+        "late_dispatch_pct", percentage("late_dispatch_lines", "dispatched_lines"))
 
 
 def product_catalogue_completeness(wh: Warehouse) -> DataFrame:
@@ -566,13 +595,13 @@ def review_response_by_seller(wh: Warehouse, reviews: DataFrame, within_hours: i
         F.sum("hours").alias("hours_sum"), F.count_if(low).alias("low"),
         F.count_if(low & (F.col("hours") <= within_hours)).alias("low_fast"),
     )
-    pairs = _lines_with_sellers(wh).select("seller_id", "order_id").distinct()
+    pairs = seller_lines(wh).select("seller_id", "order_id").distinct()
     agg = pairs.join(per_order, "order_id").groupBy("seller_id").agg(
         F.sum("n").alias("reviews"), F.sum("answered").alias("answered_reviews"),
         F.sum("hours_sum").alias("_hours"), F.sum("low").alias("low_score_reviews"),
         F.sum("low_fast").alias("low_answered_fast"),
     )
-    return agg.select(
+    return of_known_sellers(wh, agg).select(
         "seller_id", "reviews", "answered_reviews",
         F.when(F.col("answered_reviews") > 0, F.call_function("div", F.col("_hours"), F.col("answered_reviews")))
         .cast("int").alias("avg_answer_hours"),

@@ -6,9 +6,8 @@ any number of rows per group:
 * distinct people use theta sketches with 2^14 entries, in one pass over the
   input.  Groups with fewer distinct values than entries are counted exactly;
   beyond that the relative standard error is below 1%.
-* quantiles use Greenwald-Khanna summaries (``percentile_approx``); with
-  accuracy 10000 the rank error is at most n / 10000, and groups small enough
-  to fit the summary uncompressed are answered exactly.
+* quantiles of whole days are read from a histogram per group, which has one
+  row per distinct number of days however many orders there are; they are exact.
 * heavy hitters are counted exactly: a grouped count is a combinable
   aggregate, so even a product holding a third of all lines costs one partial
   count per task.
@@ -16,18 +15,16 @@ any number of rows per group:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.measures import is_delivered
-from mercato.operators.relational import left_join_skipping_nulls
 from mercato.plans.loads import Warehouse
-from mercato.plans.reports import _lines_with_sellers
+from mercato.plans.reports import of_known_sellers, seller_lines
 
 # Base-2 logarithm of the entries of a distinct-count sketch.
 DISTINCT_LOG_ENTRIES = 14
-QUANTILE_ACCURACY = 10000
-QUANTILES = [0.5, 0.9, 0.99]
+QUANTILES = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
 HEAVY_HITTER_SHARE = 0.01
 
 
@@ -50,23 +47,35 @@ def approx_seller_distinct_customers(wh: Warehouse) -> DataFrame:
     """Estimated distinct people each seller has sold to."""
     orders = wh.fact_orders.where(F.col("customer_unique_id").isNotNull()).select(
         "order_id", "customer_unique_id")
-    pairs = _lines_with_sellers(wh).select("seller_id", "order_id").distinct().join(orders, "order_id")
-    return approx_distinct_by(pairs, ["seller_id"], "customer_unique_id", "customers")
+    pairs = seller_lines(wh).select("seller_id", "order_id").distinct().join(orders, "order_id")
+    return of_known_sellers(wh, approx_distinct_by(pairs, ["seller_id"], "customer_unique_id", "customers"))
 
 
-def approx_delivery_days_quantiles_by_state(wh: Warehouse,
-                                            accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of delivery days per customer state."""
-    orders = wh.fact_orders.where(is_delivered() & F.col("delivery_days").isNotNull()).select(
-        "customer_unique_id", "delivery_days")
+def approx_delivery_days_quantiles_by_state(wh: Warehouse) -> DataFrame:
+    """Median, 90th and 99th percentile of delivery days per customer state.
+
+    Orders are counted per (person, days) before they pick up the person's
+    state, so a person with very many orders stays a few rows.  The value at
+    rank ceil(q n) is the smallest whose cumulated count reaches it.
+    """
+    per_person = (
+        wh.fact_orders.where(is_delivered() & F.col("delivery_days").isNotNull())
+        .groupBy("customer_unique_id", "delivery_days").agg(F.count(F.lit(1)).alias("n"))
+    )
     states = wh.dim_customers.select("customer_unique_id", "state")
-    rows = left_join_skipping_nulls(orders, states, "customer_unique_id")
-    q = F.percentile_approx("delivery_days", QUANTILES, accuracy)
-    return rows.groupBy("state").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")).select(
-        "state", "orders",
-        F.col("_q")[0].cast("int").alias("p50_days"),
-        F.col("_q")[1].cast("int").alias("p90_days"),
-        F.col("_q")[2].cast("int").alias("p99_days"),
+    histogram = (
+        per_person.join(states, "customer_unique_id", "left")
+        .groupBy("state", "delivery_days").agg(F.sum("n").alias("n"))
+    )
+    state = Window.partitionBy("state")
+    ranked = histogram.select(
+        "state", "delivery_days", "n", F.sum("n").over(state).alias("total"),
+        F.sum("n").over(state.orderBy("delivery_days")).alias("rank"),
+    )
+    return ranked.groupBy("state").agg(
+        F.sum("n").alias("orders"),
+        *[F.min(F.when(100 * F.col("rank") >= percent * F.col("total"), F.col("delivery_days")))
+          .cast("int").alias(name) for name, percent in QUANTILES.items()],
     )
 
 

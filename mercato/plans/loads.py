@@ -13,8 +13,8 @@ Plan notes:
   on ``order_id``, so the joins reuse that partitioning.
 * The newest review is found with ``max`` over a struct, a combinable
   aggregate, rather than a window that sorts every review of an order.
-* Lookup joins bypass NULL keys (which would all hash to one task) and
-  broadcast the dimension only after checking its size.
+* Lookup joins scatter NULL keys, which would otherwise all hash to one task,
+  and leave the choice between broadcast and shuffle to the planner.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from mercato.functions.parse import parse_int, parse_money, parse_timestamp
 from mercato.functions.text import blank_to_null, clean_text, clean_upper, fold_case, has_text, last_token
 from mercato.operators.keys import load_timestamp, surrogate_key
 from mercato.operators.quality import LoadCheckError, check_unique, validate
-from mercato.operators.relational import broadcast_if_small, latest_struct
+from mercato.operators.relational import latest_struct, lookup
+from mercato.runtime import scratch_folder
 from mercato.schemas import (
     DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS, DIM_SELLERS, FACT_ITEM_LINES,
     FACT_ORDER_CUSTOMER, FACT_ORDERS, PRODUCT_SIZE_COLUMNS, SPECS, TableSpec,
@@ -241,6 +242,9 @@ def fact_orders_candidate(st: Staging, person_pairs: bool = False) -> DataFrame:
     """
     o = typed_orders(st.orders).drop("loaded_at")
     persons = person_map(st.customers) if person_pairs else person_of_customer(st.customers)
+    # An aggregate joined on its own grouping key keeps Spark from splitting a hot
+    # customer id among the orders; rebalancing the small side lifts that.
+    persons = persons.hint("rebalance")
     joined = (
         o.join(persons, "customer_id", "left")
         .join(line_totals(st.items), "order_id", "left")
@@ -288,19 +292,6 @@ def fact_item_lines_candidate(items: DataFrame, dim_products: DataFrame,
     return lines
 
 
-def lookup(df: DataFrame, dim: DataFrame, natural: str, sk: str) -> DataFrame:
-    """Attach ``dim``'s surrogate key by natural key; a miss or NULL key gives NULL.
-
-    Rows with a NULL key skip the join: they cannot match and would otherwise
-    all land in one task.
-    """
-    side = broadcast_if_small(dim.select(F.col(natural).alias("_lk"), F.col(sk)))
-    known = df.where(F.col(natural).isNotNull())
-    unknown = df.where(F.col(natural).isNull()).withColumn(sk, F.lit(None).cast("long"))
-    matched = known.join(side, known[natural] == side["_lk"], "left").drop("_lk")
-    return matched.unionByName(unknown)
-
-
 def date_bounds(fact_orders: DataFrame) -> DataFrame:
     """One row: earliest and latest purchase or delivered date, with defaults."""
     return fact_orders.agg(
@@ -354,15 +345,18 @@ LOAD_WIDTH_CHECKS = {
 }
 
 
-def finish(candidate: DataFrame, spec: TableSpec, created_at=None) -> DataFrame:
-    """Add the dense surrogate key (if the table has one) and ``created_at``; cast."""
+def finish(candidate: DataFrame, spec: TableSpec, created_at=None, scratch: str | None = None) -> DataFrame:
+    """Add the dense surrogate key (if the table has one) and ``created_at``; cast.
+
+    ``scratch`` is a new folder for the numbered rows (see ``surrogate_key``).
+    """
     df = candidate
     if spec.name in KEY_ORDER:
         order_by, sk = KEY_ORDER[spec.name]
         # The remaining columns break ties, so keys stay deterministic even on
         # rows a check will reject (repeated natural keys).
         ties = [c for c in df.columns if c not in order_by]
-        df = surrogate_key(df, order_by + ties, sk)
+        df = surrogate_key(df, order_by, sk, ties, scratch)
     return cast_to_spec(df.withColumn("created_at", load_timestamp(created_at)), spec)
 
 
@@ -374,9 +368,10 @@ def check(df: DataFrame, spec: TableSpec) -> None:
 def load_table(store: TableStore, candidate: DataFrame, spec: TableSpec,
                created_at=None, run_id: str | None = None, register: bool = False) -> DataFrame:
     """Key, check and write one table; return the written table."""
-    final = finish(candidate, spec, created_at)
-    check(final, spec)
-    store.write(final, spec.name, run_id)
+    with scratch_folder(store.spark, "keys") as scratch:
+        final = finish(candidate, spec, created_at, scratch)
+        check(final, spec)
+        store.write(final, spec.name, run_id)
     if register:
         store.register(spec)
     return store.read(spec.name, spec)

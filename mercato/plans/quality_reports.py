@@ -18,7 +18,6 @@ from mercato.functions.measures import int_mean
 from mercato.functions.parse import parse_int, parse_status, parse_timestamp
 from mercato.functions.text import blank_to_null, clean_text
 from mercato.operators.quality import key_text
-from mercato.operators.relational import left_join_skipping_nulls
 from mercato.plans.loads import Warehouse, dim_sellers_candidate, fact_orders_candidate, person_conflicts
 from mercato.schemas import LOADED_AT, SPECS, STAGING_COLUMNS, STAGING_TABLES
 from mercato.sources.staging import Staging
@@ -197,7 +196,7 @@ def late_landing_report(st: Staging, hours: int = LATE_LANDING_HOURS) -> DataFra
     def via_order(df: DataFrame) -> DataFrame:
         keyed = df.groupBy(clean_text("order_id").alias("_oid"), LOADED_AT).agg(
             F.count(F.lit(1)).alias("_n"))
-        return left_join_skipping_nulls(keyed, purchase, "_oid").select(LOADED_AT, "event_ts", "_n")
+        return keyed.join(purchase, "_oid", "left").select(LOADED_AT, "event_ts", "_n")
 
     one = F.lit(1).cast("long")
     sources = {

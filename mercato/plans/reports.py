@@ -145,19 +145,36 @@ def _lines(wh: Warehouse) -> DataFrame:
     return wh.fact_item_lines.drop("product_sk", "seller_sk", "item_line_sk", "created_at")
 
 
-def _lines_with_sellers(wh: Warehouse, keyed: bool = False) -> DataFrame:
-    sellers = wh.keyed("dim.sellers") if keyed else wh.dim_sellers
-    cols = ["seller_id", "seller_sk"] if keyed else ["seller_id"]
-    side = sellers.select(*cols)
-    return _lines(wh).where(F.col("seller_id").isNotNull()).join(side, "seller_id")
+def seller_lines(wh: Warehouse) -> DataFrame:
+    """Order lines that name a seller; ``of_known_sellers`` drops the unknown ones later."""
+    return _lines(wh).where(F.col("seller_id").isNotNull())
+
+
+def of_known_sellers(wh: Warehouse, per_seller: DataFrame, *line_sums: str) -> DataFrame:
+    """Rows whose seller is in the seller dimension.
+
+    Meant for results that are already reduced per seller: the join then sees
+    a few rows per seller, so a seller with a large share of all lines never
+    turns into one hot join key.  Staged seller rows that disagree after
+    cleaning (a load refuses them) each match all lines of the seller, so the
+    columns in ``line_sums``, which add up lines, count once per such row.
+    """
+    rows = wh.dim_sellers.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_rows"))
+    known = per_seller.join(rows, "seller_id")
+    return known.select(*[
+        (F.col(c) * F.col("_rows")).cast(per_seller.schema[c].dataType).alias(c) if c in line_sums else F.col(c)
+        for c in per_seller.columns
+    ])
 
 
 def top_sellers(wh: Warehouse, k: int = TOP_SELLERS) -> DataFrame:
     """The k sellers with the highest price plus freight, with distinct orders served."""
-    agg = _lines_with_sellers(wh, keyed=True).groupBy("seller_sk", "seller_id").agg(
+    per = seller_lines(wh).groupBy("seller_id").agg(
         F.sum(line_total()).cast("decimal(38,2)").alias("seller_revenue"),
         F.count_distinct("order_id").alias("orders_fulfilled"),
     )
+    keys = wh.keyed("dim.sellers").select("seller_id", "seller_sk")
+    agg = keys.join(per, "seller_id").select("seller_sk", "seller_id", "seller_revenue", "orders_fulfilled")
     return top_k(agg, k, F.col("seller_revenue").desc_nulls_last(), F.col("seller_id"), F.col("seller_sk"))
 
 
@@ -176,8 +193,7 @@ def _seller_order_grain(wh: Warehouse) -> DataFrame:
         F.coalesce(is_delivered() & late_by_day(), F.lit(False)).alias("late"),
         F.coalesce(~is_delivered() | F.col("delivered_date").isNull(), F.lit(False)).alias("undelivered"),
     )
-    lines = _lines_with_sellers(wh).groupBy("seller_id", "order_id").agg(
-        F.count(F.lit(1)).alias("lines"))
+    lines = seller_lines(wh).groupBy("seller_id", "order_id").agg(F.count(F.lit(1)).alias("lines"))
     return lines.join(orders, "order_id")
 
 
@@ -199,7 +215,8 @@ def seller_scorecard(wh: Warehouse, min_orders: int = MIN_SELLER_ORDERS,
         F.sum(F.when(F.col("undelivered"), weight).otherwise(zero)).cast("long").alias("undelivered_orders"),
     )
     return (
-        agg.where(F.col("total_orders") >= min_orders)
+        of_known_sellers(wh, agg.where(F.col("total_orders") >= min_orders),
+                         *(["late_orders", "undelivered_orders"] if grain == "line" else []))
         .select(
             "seller_id", "total_orders", "late_orders",
             percentage("late_orders", "delivered_orders").alias("late_delivery_pct"),

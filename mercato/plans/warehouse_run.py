@@ -89,11 +89,8 @@ def build(spark: SparkSession, staging_dir: str, store: TableStore, run_id: str,
         if _finished_versions(store, name, run_id):
             continue
         spec = SPECS[name]
-        final = loads.finish(_candidate(name, st, store, run_id), spec, created_at)
-        loads.check(final, spec)
-        store.write(final, name, _version_id(store, name, run_id))
-        if register:
-            store.register(spec)
+        loads.load_table(store, _candidate(name, st, store, run_id), spec, created_at,
+                         _version_id(store, name, run_id), register)
     store.write_text(join_path(store.root, RUNS_DIR, f"{run_id}.done"), run_id)
     return table_counts(spark, store)
 
