@@ -215,6 +215,8 @@ approx_distinct_buyers_by_month = _warehouse_job("estimates", "approx_distinct_b
 approx_seller_distinct_customers = _warehouse_job("estimates", "approx_seller_distinct_customers")
 approx_delivery_days_quantiles_by_state = _warehouse_job("estimates", "approx_delivery_days_quantiles_by_state")
 approx_heavy_hitter_products = _warehouse_job("estimates", "approx_heavy_hitter_products")
+category_pairs_bought_together = _warehouse_job("buying_patterns", "category_pairs_bought_together")
+return_rate_by_first_delivery = _warehouse_job("buying_patterns", "return_rate_by_first_delivery")
 review_score_regression = _warehouse_job("models", "review_score_regression")
 late_delivery_classifier = _warehouse_job("models", "late_delivery_classifier")
 customer_rfm_segments = _warehouse_job("models", "customer_rfm_segments")
@@ -291,3 +293,10 @@ def review_response_by_seller(spark: SparkSession, staging_dir: str) -> DataFram
 
     st = Staging.read(spark, staging_dir)
     return analytics.review_response_by_seller(Warehouse.from_staging(st), st.reviews)
+
+
+def revenue_landing_triangle(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Revenue of each purchase month known by the end of each later month."""
+    from mercato.plans import buying_patterns
+
+    return buying_patterns.revenue_landing_triangle(Staging.read(spark, staging_dir))

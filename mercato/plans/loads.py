@@ -345,10 +345,27 @@ LOAD_WIDTH_CHECKS = {
 }
 
 
-def finish(candidate: DataFrame, spec: TableSpec, created_at=None, scratch: str | None = None) -> DataFrame:
+def with_stored_members(candidate: DataFrame, stored: DataFrame, natural: str, sk: str) -> DataFrame:
+    """Candidate rows with the key each member already has (``_stored_key``, else NULL).
+
+    Stored members that the candidate lacks stay with their last attributes,
+    because facts may still carry their keys.
+    """
+    old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in [*candidate.columns, sk]])
+    both = candidate.withColumn("_current", F.lit(True)).join(old, F.col(natural) == F.col(f"_old_{natural}"), "full_outer")
+    return both.select(
+        *[F.when(F.col("_current"), F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in candidate.columns],
+        F.col(f"_old_{sk}").alias("_stored_key"),
+    )
+
+
+def finish(candidate: DataFrame, spec: TableSpec, created_at=None, scratch: str | None = None,
+           stored: DataFrame | None = None) -> DataFrame:
     """Add the dense surrogate key (if the table has one) and ``created_at``; cast.
 
     ``scratch`` is a new folder for the numbered rows (see ``surrogate_key``).
+    With the ``stored`` dimension, its M members keep their keys 1..M, and new
+    ones continue from M + 1 in the order of the natural key.
     """
     df = candidate
     if spec.name in KEY_ORDER:
@@ -356,6 +373,9 @@ def finish(candidate: DataFrame, spec: TableSpec, created_at=None, scratch: str
         # The remaining columns break ties, so keys stay deterministic even on
         # rows a check will reject (repeated natural keys).
         ties = [c for c in df.columns if c not in order_by]
+        if stored is not None:
+            df = with_stored_members(df, stored, order_by[0], sk)
+            order_by = [F.col("_stored_key").asc_nulls_last(), *order_by]
         df = surrogate_key(df, order_by, sk, ties, scratch)
     return cast_to_spec(df.withColumn("created_at", load_timestamp(created_at)), spec)
 
@@ -365,13 +385,21 @@ def check(df: DataFrame, spec: TableSpec) -> None:
     validate(df, spec, LOAD_WIDTH_CHECKS.get(spec.name, {}))
 
 
-def load_table(store: TableStore, candidate: DataFrame, spec: TableSpec,
-               created_at=None, run_id: str | None = None, register: bool = False) -> DataFrame:
-    """Key, check and write one table; return the written table."""
+def write_table(store: TableStore, candidate: DataFrame, spec: TableSpec, created_at=None,
+                run_id: str | None = None) -> None:
+    """Key, check and write one table; a dimension keeps the keys it has in ``store``."""
+    keeps_keys = spec.name in KEY_ORDER and spec.namespace == "dim" and store.is_complete(spec.name)
+    stored = store.read(spec.name, spec) if keeps_keys else None
     with scratch_folder(store.spark, "keys") as scratch:
-        final = finish(candidate, spec, created_at, scratch)
+        final = finish(candidate, spec, created_at, scratch, stored)
         check(final, spec)
         store.write(final, spec.name, run_id)
+
+
+def load_table(store: TableStore, candidate: DataFrame, spec: TableSpec,
+               created_at=None, run_id: str | None = None, register: bool = False) -> DataFrame:
+    """Key, check and write one table; return the written table."""
+    write_table(store, candidate, spec, created_at, run_id)
     if register:
         store.register(spec)
     return store.read(spec.name, spec)

@@ -6,9 +6,13 @@ written.  Every table of a run is written as version ``v=<run id>[-r<n>]`` of
 the table store, so a table is finished for a run exactly when such a version
 carries Spark's ``_SUCCESS`` marker.  ``resume`` finds the newest unfinished
 run and rebuilds, in dependency order, only the tables without a finished
-version; half-written versions stay invisible to readers.  Loads are
-deterministic functions of the staged data, so a resumed run ends with the
-same rows as an uninterrupted one.
+version.  Readers see none of a run's tables before the run is done, so they
+never mix two builds.  Loads are deterministic functions of the staged data and
+of the keys stored before, so a resumed run ends with the same rows as an
+uninterrupted one.
+
+A build into an existing warehouse keeps every stored surrogate key of the
+customer, seller and product dimensions; new members get the keys after them.
 """
 
 from __future__ import annotations
@@ -21,9 +25,7 @@ from mercato.plans.loads import Warehouse
 from mercato.runtime import join_path, new_run_id
 from mercato.schemas import SPECS, WAREHOUSE_TABLES
 from mercato.sources.staging import Staging
-from mercato.sources.store import VERSION_PREFIX, TableStore
-
-RUNS_DIR = "_runs"
+from mercato.sources.store import RUNS_DIR, VERSION_PREFIX, TableStore
 
 # Dependency order: dimensions and the order fact, then lines, calendar and bridge.
 BUILD_ORDER = [
@@ -80,18 +82,24 @@ def _version_id(store: TableStore, name: str, run_id: str) -> str:
     return run_id if not attempts else f"{run_id}-r{len(attempts)}"
 
 
-def build(spark: SparkSession, staging_dir: str, store: TableStore, run_id: str,
+def build(spark: SparkSession, staging: str | Staging, store: TableStore, run_id: str,
           created_at=None, register: bool = True) -> DataFrame:
-    """Build every table of ``run_id`` that is not finished yet, in dependency order."""
-    st = Staging.read(spark, staging_dir)
+    """Build every table of ``run_id`` that is not finished yet, in dependency order.
+
+    ``staging`` is a staging folder or its tables.
+    """
+    st = staging if isinstance(staging, Staging) else Staging.read(spark, staging)
     reset_namespaces(spark, store)
     for name in BUILD_ORDER:
         if _finished_versions(store, name, run_id):
             continue
         spec = SPECS[name]
-        loads.load_table(store, _candidate(name, st, store, run_id), spec, created_at,
-                         _version_id(store, name, run_id), register)
+        loads.write_table(store, _candidate(name, st, store, run_id), spec, created_at,
+                          _version_id(store, name, run_id))
     store.write_text(join_path(store.root, RUNS_DIR, f"{run_id}.done"), run_id)
+    if register:
+        for name in BUILD_ORDER:
+            store.register(SPECS[name])
     return table_counts(spark, store)
 
 
@@ -101,19 +109,48 @@ def table_counts(spark: SparkSession, store: TableStore) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def full_load(spark: SparkSession, staging_dir: str, store: TableStore, created_at=None,
+def full_load(spark: SparkSession, staging: str | Staging, store: TableStore, created_at=None,
               run_id: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse from the staged extracts; one row per table with its rows."""
     run_id = run_id or new_run_id()
     store.write_text(join_path(store.root, RUNS_DIR, f"{run_id}.started"), run_id)
-    return build(spark, staging_dir, store, run_id, created_at)
+    return build(spark, staging, store, run_id, created_at)
+
+
+# Dimensions with lasting keys: natural key, surrogate key and the fact that carries it.
+KEY_USE = {
+    "dim.customers": ("customer_unique_id", "customer_sk", "fact.order_customer"),
+    "dim.products": ("product_id", "product_sk", "fact.item_lines"),
+    "dim.sellers": ("seller_id", "seller_sk", "fact.item_lines"),
+}
+
+
+def reload(spark: SparkSession, staging: str | Staging, store: TableStore, created_at=None) -> DataFrame:
+    """Load newer extracts into an existing warehouse and report every dimension key.
+
+    One row per member: its table, natural and surrogate key, whether the
+    warehouse did not have it before, and how many fact rows carry the key.
+    """
+    before = {name: store.read(name, SPECS[name]) if store.is_complete(name) else None for name in KEY_USE}
+    full_load(spark, staging, store, created_at)
+    report = None
+    for name, (natural, sk, fact) in KEY_USE.items():
+        used = store.read(fact).where(F.col(sk).isNotNull()).groupBy(sk).agg(F.count(F.lit(1)).alias("_rows"))
+        members = store.read(name).select(natural, sk).join(used, sk, "left")
+        if before[name] is None:
+            members = members.withColumn("_known", F.lit(None).cast("boolean"))
+        else:
+            members = members.join(before[name].select(natural, F.lit(True).alias("_known")), natural, "left")
+        rows = members.select(
+            F.lit(name).alias("table_name"), F.col(natural).alias("natural_key"), F.col(sk).alias("surrogate_key"),
+            F.col("_known").isNull().alias("is_new"), F.coalesce("_rows", F.lit(0)).cast("long").alias("fact_rows"),
+        )
+        report = rows if report is None else report.unionByName(rows)
+    return report
 
 
 def unfinished_runs(store: TableStore) -> list[str]:
-    files = store.list_files(join_path(store.root, RUNS_DIR))
-    started = {f[: -len(".started")] for f in files if f.endswith(".started")}
-    done = {f[: -len(".done")] for f in files if f.endswith(".done")}
-    return sorted(started - done)
+    return store.unfinished_runs()
 
 
 def incomplete_tables(store: TableStore, run_id: str) -> list[str]:

@@ -5,7 +5,9 @@ new version folder ``v=<run id>``.  Spark's output committer writes the
 ``_SUCCESS`` marker only after every task has committed, so a version without
 it is incomplete and invisible: readers always get the newest complete
 version, never a half-written table and never a mix of old and new rows.  A
-rerun after a failure simply writes a fresh version.  Old versions are left in
+rerun after a failure simply writes a fresh version.  Versions of a
+whole-warehouse build stay invisible until the build has finished, so its
+tables appear together.  Old versions are left in
 place for readers that are still using them; retention is an operations task.
 
 File system access goes through Hadoop's ``FileSystem`` so that the same code
@@ -22,6 +24,7 @@ from mercato.schemas import TableSpec
 
 SUCCESS_MARKER = "_SUCCESS"
 VERSION_PREFIX = "v="
+RUNS_DIR = "_runs"
 
 
 class TableStore:
@@ -96,8 +99,15 @@ class TableStore:
         done = set(self.complete_versions(name))
         return [v for v in self.versions(name) if v not in done]
 
+    def unfinished_runs(self) -> list[str]:
+        """Whole-warehouse builds that began but have not finished, oldest first."""
+        files = self.list_files(join_path(self.root, RUNS_DIR))
+        started = {f[: -len(".started")] for f in files if f.endswith(".started")}
+        return sorted(started - {f[: -len(".done")] for f in files if f.endswith(".done")})
+
     def current_path(self, name: str) -> str | None:
-        done = self.complete_versions(name)
+        pending = tuple(VERSION_PREFIX + run_id for run_id in self.unfinished_runs())
+        done = [v for v in self.complete_versions(name) if not v.startswith(pending)]
         return join_path(self.table_dir(name), done[-1]) if done else None
 
     def is_complete(self, name: str) -> bool:

@@ -1,11 +1,14 @@
 """Reports read from a stored warehouse equal the same reports derived from staging."""
 
+import dataclasses
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from mercato.plans import analytics, reports, warehouse_run
+from mercato.plans import analytics, loads, reports, warehouse_run
 from mercato.plans.loads import Warehouse
+from mercato.runtime import new_run_id
 from mercato.sources.staging import Staging
 from mercato.sources.store import TableStore
 from tests.oracle import normalize
@@ -31,3 +34,41 @@ def both(spark, data_dir, tmp_path_factory):
 def test_stored_equals_derived(both, report):
     stored, derived = both
     assert normalize(report(stored).collect()) == normalize(report(derived).collect())
+
+
+def test_reload_keeps_keys_and_facts_follow(spark, data_dir, tmp_path):
+    """The second load brings a product and a seller that sort before all others (made up for the test)."""
+    st = Staging.read(spark, os.path.join(data_dir, "sf0.001"))
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    warehouse_run.full_load(spark, st, store)
+    before = {name: {r[0]: r[1] for r in store.read(name).select(natural, sk).collect()}
+              for name, (natural, sk, _) in warehouse_run.KEY_USE.items()}
+
+    first = st.products.limit(1).withColumn("product_id", F.lit("!new"))
+    gone = sorted(before["dim.products"])[0]
+    products = st.products.where(~F.col("product_id").contains(gone)).unionByName(first)
+    sellers = st.sellers.unionByName(st.sellers.limit(1).withColumn("seller_id", F.lit("!new")))
+    newer = dataclasses.replace(st, products=products, sellers=sellers)
+    for _ in range(2):
+        report = {(r.table_name, r.natural_key): r for r in warehouse_run.reload(spark, newer, store).collect()}
+        for name, keys in before.items():
+            assert all(report[name, natural].surrogate_key == sk for natural, sk in keys.items())
+        assert report["dim.products", "!new"].surrogate_key == len(before["dim.products"]) + 1
+        assert report["dim.sellers", "!new"].fact_rows == 0
+    assert not any(r.is_new for r in report.values())
+
+    lines, products = store.read("fact.item_lines"), store.read("dim.products").withColumnRenamed("product_id", "p")
+    assert lines.join(products, "product_sk").where("p <> product_id").count() == 0
+
+
+def test_tables_of_an_unfinished_build_are_invisible(spark, data_dir, tmp_path):
+    st = Staging.read(spark, os.path.join(data_dir, "sf0.001"))
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    loads.load_dim_sellers(st, store)
+    shown = store.current_path("dim.sellers")
+    run_id = new_run_id()
+    store.write_text(f"{store.root}/_runs/{run_id}.started", run_id)
+    store.write(store.read("dim.sellers").limit(1), "dim.sellers", run_id)
+    assert store.current_path("dim.sellers") == shown
+    store.write_text(f"{store.root}/_runs/{run_id}.done", run_id)
+    assert store.current_path("dim.sellers") != shown
