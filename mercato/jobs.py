@@ -300,3 +300,12 @@ def revenue_landing_triangle(spark: SparkSession, staging_dir: str) -> DataFrame
     from mercato.plans import buying_patterns
 
     return buying_patterns.revenue_landing_triangle(Staging.read(spark, staging_dir))
+
+
+def sales_line_mart(spark: SparkSession, staging_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write the flat sales table ``mart.sales_lines`` and return it."""
+    from mercato.plans import sales_mart
+
+    store = _store(spark, warehouse_root)
+    store.write(sales_mart.sales_lines(warehouse(spark, staging_dir)), "mart.sales_lines")
+    return store.read("mart.sales_lines")
