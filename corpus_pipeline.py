@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the credentials that only one source has."""
+    """All documents, without the credentials that few sources have."""
     return redact_secrets(spark, docs, length_col="n_chars")
 
 

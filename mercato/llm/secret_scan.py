@@ -1,9 +1,10 @@
 """Secrets in texts, told apart by how widely each value is owned.
 
 Patterns find places that look like credentials.  The hash of every value found
-is then counted over the whole corpus: a value that appears in the texts of many
-owners is a copied example or a checksum, a value that only one owner has looks
-like a live credential.
+is then counted over the whole corpus: a value that many owners have in texts of
+their own is a copied example or a checksum, any other value looks like a live
+credential.  Copies of one text count once, as they show that the text was copied
+and not that its credentials are examples.
 """
 
 from __future__ import annotations
@@ -56,21 +57,29 @@ def _listed(places: str) -> str:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``places``: every match of every pattern, by start and kind."""
+    """Replace ``body`` by its ``text_hash`` and ``places``: every match of every pattern, by start and kind."""
     keep = [c for c in docs.columns if c != "body"]
     columns = [f"{_found(i, *pattern)} AS found_{i}" for i, pattern in enumerate(PATTERNS)]
     lists = ", ".join(f"found_{i}" for i in range(len(PATTERNS)))
-    return docs.selectExpr(*keep, *columns).selectExpr(*keep, f"sort_array(concat({lists})) AS places")
+    return docs.selectExpr(*keep, "xxhash64(body) AS text_hash", *columns).selectExpr(
+        *keep, "text_hash", f"sort_array(concat({lists})) AS places"
+    )
 
 
 def ownership(places: DataFrame, max_owners: int) -> DataFrame:
-    """Per value hash: distinct documents and owners, and whether it looks live.
+    """Per value hash: owners and their repositories with texts of their own, and whether it looks live.
 
-    ``places`` has one row per (``value_hash``, ``owner``, ``repository``), repeats
-    allowed.  Distinct owners and repositories are reduced before the value's own
+    ``places`` has one row per (``value_hash``, ``text_hash``, ``owner``,
+    ``repository``), repeats allowed.  A text with several owners counts for the
+    first of them only.  There are never fewer repositories than owners, so a value
+    with more than ``max_owners`` owners is in more than as many repositories too.
+    Distinct texts, repositories and owners are reduced before the value's own
     count, so that a value in a third of all texts is counted in many tasks.
     """
-    per_owner = places.groupBy("value_hash", "owner", "repository").agg(F.count("*").alias("uses")).groupBy(
+    per_text = places.groupBy("value_hash", "text_hash").agg(
+        F.min(F.struct("owner", "repository")).alias("first"), F.count("*").alias("uses")
+    ).select("value_hash", "first.owner", "first.repository", "uses")
+    per_owner = per_text.groupBy("value_hash", "owner", "repository").agg(F.sum("uses").alias("uses")).groupBy(
         "value_hash", "owner"
     ).agg(F.count("*").alias("repositories"), F.sum("uses").alias("uses"))
     return per_owner.groupBy("value_hash").agg(
@@ -80,25 +89,25 @@ def ownership(places: DataFrame, max_owners: int) -> DataFrame:
 
 def scan_secrets(
     spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-    owner_col: str = "source", repository_col: str = "doc_id", max_owners: int = 1, row_col: str | None = None,
+    owner_col: str = "source", repository_col: str = "doc_id", max_owners: int = 4, row_col: str | None = None,
 ) -> DataFrame:
     """Places of secrets in every text, each with how many owners share its value.
 
     Returns one row per input row: ``row_id`` (``row_col`` where given), ``doc_id``,
     ``places`` (array of start, rank, end, kind, value; code points, end exclusive),
     ``n_live`` and ``n_copied`` (places whose value at most ``max_owners`` owners
-    have, or more) and ``live_values`` (distinct values of the former).  NULL texts
-    are empty.  A NULL owner is an owner like any other, repeated rows count as
-    one repository, and an empty table gives no rows.
+    have in texts of their own, or more) and ``live_values`` (distinct values of the
+    former).  NULL texts are empty.  A NULL owner is an owner like any other, repeated
+    rows count as one repository, and an empty table gives no rows.
     """
     rows = docs.select(
         docs[id_col].alias("doc_id"), docs[owner_col].alias("owner"), docs[repository_col].alias("repository"),
         *([docs[row_col].alias("row_id")] if row_col else []), F.coalesce(docs[text_col], F.lit("")).alias("body"),
     )
     scanned = stored(spark, find_secrets(rows if row_col else with_row_id(rows)), "secret-places")
-    values = scanned.select("row_id", "owner", "repository", F.explode("places.value").alias("value")).withColumn(
-        "value_hash", F.xxhash64("value")
-    )
+    values = scanned.select(
+        "row_id", "text_hash", "owner", "repository", F.explode("places.value").alias("value")
+    ).withColumn("value_hash", F.xxhash64("value"))
     shared = stored(spark, ownership(values, max_owners), "secret-owners")
     judged = (
         values.join(shared, "value_hash").groupBy("row_id")

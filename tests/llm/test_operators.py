@@ -93,7 +93,8 @@ def test_license_places_and_labels(spark):
 def test_secret_places_owners_and_redaction(spark):
     # all credentials are made up for this test
     own, copied = "0123456789abcdef01234567", "password: hunter2hunter2"
-    data = [(1, f"é😀 {own} x", "a", 0), (2, copied, "a", 0), (3, copied, "b", 0), (4, "secret=token:abcdefgh", "c", 0), (5, None, None, None)]
+    data = [(1, f"é😀 {own} x", "a", 0), (2, copied, "a", 0), (4, "secret=token:abcdefgh", "c", 0), (5, None, None, None)]
+    data += [(10 + i, f"{copied} {i}", f"s{i}", 0) for i in range(4)]
     docs = spark.createDataFrame(data, "doc_id bigint, text string, source string, n_chars int")
     found = {r["doc_id"]: r for r in secret_summary(scan_secrets(spark, docs)).collect()}
     assert found[1]["spans"] == "hex:3:27" and found[1]["base_sha256"] == hashlib.sha256(b"hex:3:27").hexdigest()
@@ -104,6 +105,16 @@ def test_secret_places_owners_and_redaction(spark):
     assert texts[1] == ("é😀 [secret] x", 13) and texts[2] == (copied, 0) and texts[5] == (None, None)
 
 
+def test_secrets_of_copied_documents_stay_live(spark):
+    # all credentials are made up for this test
+    copied, shared = "the token: abcabc123123 opens it", "password: qwertz987654"
+    data = [(i, copied, f"s{i}") for i in range(8)] + [(8, f"{shared} at home", "s1"), (9, f"{shared} at work", "s2")]
+    docs = spark.createDataFrame(data, "doc_id bigint, text string, source string")
+    assert {(r["n_live"], r["n_copied"]) for r in scan_secrets(spark, docs).collect()} == {(1, 0)}
+    texts = {r["text"] for r in redact_secrets(spark, docs).collect()}
+    assert texts == {"the token: [secret] opens it", "password: [secret] at home", "password: [secret] at work"}
+
+
 def test_toxicity_finds_held_out_texts(spark):
     # "grubbel" and "snorkwit" stand for insults, made up for this test
     text = lambda i: words(i, 30) + (" grubbel snorkwit" if i % 4 == 0 else "")
