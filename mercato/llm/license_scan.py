@@ -2,8 +2,9 @@
 
 One automaton holds every run of words that occurs in any licence template.  A
 text is read word by word; after each word the automaton knows the longest run
-up to it that some template has.  Long runs are chained in template order into
-spans, whose share of the template tells how much of the notice is there.
+up to it that each template has.  Long runs are chained in template order into
+spans, whose share of the template tells how much of the notice is there.  Where
+notices resemble each other, the span with the largest share stands.
 """
 
 from __future__ import annotations
@@ -22,6 +23,16 @@ PHRASES = [
     ("cc-by-nc", "cc by nc"),
 ]
 
+#: Notices of the GNU licence, which differ between versions in one word.  Every
+#: version has all of them, so that only this word decides.
+_GPL_GRANT = "you can redistribute it and or modify it under the terms of the gnu general public license"
+_GPL_NOTICES = [
+    "this work is licensed under the gnu general public license version {}",
+    f"this program is free software {_GPL_GRANT} as published by the free software foundation either version {{}} of the license",
+    f"{_GPL_GRANT} as published by the free software foundation either version {{}} of the license",
+    f"{_GPL_GRANT} version {{}} as published by the free software foundation",
+]
+
 #: Notices of common licences, as authors put them into files.
 TEMPLATES = [
     ("mit", "released under the mit license"),
@@ -30,11 +41,7 @@ TEMPLATES = [
     ("apache-2", "licensed under the apache license version 2 0"),
     ("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance "
                  "with the license you may obtain a copy of the license at"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3"),
-    ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-              "general public license as published by the free software foundation either version 3 of the license"),
-    ("gpl-2", "you can redistribute it and or modify it under the terms of the gnu general public license as "
-              "published by the free software foundation either version 2 of the license"),
+    *[(f"gpl-{version}", notice.format(version)) for version in (3, 2) for notice in _GPL_NOTICES],
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
@@ -117,6 +124,16 @@ class SuffixAutomaton:
                 length += 1
             yield end, length, state
 
+    def runs(self, state: int, length: int, shortest: int) -> dict[int, tuple[int, int]]:
+        """Per sequence, length and place of the longest run that ends the run of ``length`` words at ``state``."""
+        found: dict[int, tuple[int, int]] = {}
+        while length >= shortest:
+            for number, at in self.places[state].items():
+                found.setdefault(number, (length, at))
+            state = self.link[state]
+            length = self.size[state]
+        return found
+
 
 class LicenseMatcher:
     """Finds phrases and template spans in texts."""
@@ -143,28 +160,33 @@ class LicenseMatcher:
         return len(words), places, self._chained(spans)
 
     def _stretch(self, ids: list[int], first: int, places: list, spans: list) -> None:
-        found = [*self.automaton.matches(ids), (0, 0, 0)]
-        for (end, length, state), (_, longer, _) in zip(found, found[1:]):
-            if length < MIN_MATCH:
-                continue
+        before: dict[int, tuple[int, int]] = {}
+        for end, length, state in [*self.automaton.matches(ids), (len(ids) + 1, 0, 0)]:
+            runs = self.automaton.runs(state, length, MIN_MATCH)
+            # a template's run is complete where the next word does not lengthen it
+            spans += [
+                (number - len(self.phrases), first + end - 1 - size, size, at - size)
+                for number, (size, at) in before.items()
+                if number >= len(self.phrases) and runs.get(number, (0, 0))[0] != size + 1
+            ]
+            before = runs
             for label, phrase in self.phrases:
-                if length >= len(phrase) and ids[end - len(phrase):end] == phrase:
+                if length >= max(len(phrase), MIN_MATCH) and ids[end - len(phrase):end] == phrase:
                     places.append((label, first + end - len(phrase)))
-            if longer != length + 1:
-                spans += [
-                    (number - len(self.phrases), first + end - length, length, at - length)
-                    for number, at in self.automaton.places[state].items() if number >= len(self.phrases)
-                ]
 
     def _chained(self, matches: list[tuple[int, int, int, int]]) -> list[dict]:
         """Join matches of one template that follow each other in the text and in the template."""
         spans: list[dict] = []
+        near: list[dict] = []
         for number, start, length, at in sorted(matches):
-            last = spans[-1] if spans else None
-            if last and last["template"] == number and at >= last["at"] and 0 <= start - last["end"] <= MAX_GAP:
+            near = [s for s in near if s["template"] == number and start - s["end"] <= MAX_GAP]
+            fitting = [s for s in near if at >= s["at"] and start >= s["end"]]
+            if fitting:
+                last = max(fitting, key=lambda s: s["words"])
                 last["end"], last["at"], last["words"] = start + length, at + length, last["words"] + length
             else:
-                spans.append({"template": number, "start": start, "end": start + length, "at": at + length, "words": length})
+                near.append({"template": number, "start": start, "end": start + length, "at": at + length, "words": length})
+                spans.append(near[-1])
         found = []
         for span in spans:
             label, words = self.templates[span["template"]]
@@ -172,7 +194,20 @@ class LicenseMatcher:
                 found.append({
                     "label": label, "start": span["start"], "end": span["end"], "coverage": span["words"] / len(words)
                 })
-        return found
+        return self._best(found)
+
+    @staticmethod
+    def _best(spans: list[dict]) -> list[dict]:
+        """Leave out spans most of whose words lie in a span that covers its template better."""
+        kept: list[dict] = []
+        held: dict[int, float] = {}
+        for span in sorted(spans, key=lambda s: -s["coverage"]):
+            words = range(span["start"], span["end"])
+            if 2 * sum(held.get(word, 0) > span["coverage"] for word in words) <= len(words):
+                kept.append(span)
+                for word in words:
+                    held.setdefault(word, span["coverage"])
+        return sorted(kept, key=lambda s: s["start"])
 
 
 @lru_cache(maxsize=1)

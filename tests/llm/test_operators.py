@@ -90,6 +90,20 @@ def test_license_places_and_labels(spark):
     ]
 
 
+def test_license_versions_are_told_apart(spark):
+    grant = "you can redistribute it and/or modify it under the terms of the GNU General Public License"
+    texts = [
+        text.format(version) for version in (2, 3) for text in (
+            f"This program is free software; {grant} version {{}} as published by the Free Software Foundation.",
+            f"This program is free software: {grant} as published by the Free Software Foundation, either version {{}} of the License, or later.",
+            f"Foo is free software: {grant} as published by the Free Software Foundation; either version {{}} of the License.",
+            "This work is licensed under the GNU General Public License, version {}.",
+        )
+    ]
+    scanned = license_summary(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [r["labels"] for r in scanned.orderBy("doc_id").collect()] == ["gpl-2"] * 4 + ["gpl-3"] * 4
+
+
 def test_secret_places_owners_and_redaction(spark):
     # all credentials are made up for this test
     own, copied = "0123456789abcdef01234567", "password: hunter2hunter2"
