@@ -46,11 +46,14 @@ def trigram_counts(text: str | None) -> np.ndarray:
 def fit_text_model(labelled: DataFrame, sample_rows: int = 8000) -> tuple[list[str], np.ndarray]:
     """Languages and the log probability of every bucket in each of them.
 
-    ``labelled`` has ``id``, ``body`` and ``lang``.  At most ``sample_rows`` rows are
-    used, chosen by a hash of their id; their counts are added up in Spark.
+    ``labelled`` has ``id``, ``body`` and ``lang``.  All rows of a language with up to
+    ``sample_rows`` rows are used, and about ``sample_rows`` of any other, chosen by a
+    hash, so that rare languages are known too.  Their counts are added up in Spark.
     """
-    ids = labelled.select("id", "lang").dropna().orderBy(F.xxhash64("id"), "id", "lang").limit(sample_rows)
-    sample = labelled.join(F.broadcast(ids.select("id").distinct()), "id").select("lang", "body").dropna()
+    rows = labelled.select("id", "lang", "body").dropna(subset=["lang", "body"])
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n_rows"))
+    share = F.pmod(F.xxhash64("id", "body"), F.lit(1 << 32)) / (1 << 32)
+    sample = rows.join(F.broadcast(sizes), "lang").where(share * F.col("n_rows") < sample_rows).select("lang", "body")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

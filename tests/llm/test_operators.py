@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mercato.llm.components import connected_components
-from mercato.llm.language_id import fit_text_model, identify_languages, page_evidence
+from mercato.llm.language_id import fit_text_model, identify_languages, page_evidence, trigram_counts
 from mercato.llm.license_scan import license_summary, scan_licenses
 from mercato.llm.order_minhash import likeness, order_fingerprint
 from mercato.llm.packing import best_cuts, pack_documents
@@ -151,6 +151,14 @@ def test_languages_use_all_evidence(spark):
     assert [found[i]["language"] for i in (1, 2, 4)] == ["de", "de", "en"] and found[3]["text_language"] is None
 
 
+def test_rare_languages_are_known(spark):
+    rare = "kissa ja koira menivät kotiin "
+    texts = [(i, f"the cat and the dog went to the house {i}", "en") for i in range(2000)] + [(5000, rare * 3, "fi")]
+    known, model = fit_text_model(spark.createDataFrame(texts, "id bigint, body string, lang string"), sample_rows=20)
+    assert known == ["en", "fi"]
+    assert [known[(trigram_counts(t) @ model).argmax()] for t in (rare, texts[0][1])] == ["fi", "en"]
+
+
 def test_packing_keeps_every_id_once(docs, rows):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
