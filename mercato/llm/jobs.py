@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.importance_resampling import resample
 from mercato.llm.language_id import fit_text_model, identify_languages, page_evidence
 from mercato.llm.license_scan import license_summary, scan_licenses
+from mercato.llm.minhash_dedup import minhash_groups
 from mercato.llm.packing import pack_documents
 from mercato.llm.quality_rules import quality_rules
 from mercato.llm.repeated_passages import repeated_passages
@@ -15,6 +17,7 @@ from mercato.llm.simhash_dedup import simhash_groups
 from mercato.llm.source_mixing import mix_sources
 from mercato.llm.tables import read_table
 from mercato.llm.toxicity import fit_severity, grade_toxicity
+from mercato.llm.whitening import whiten
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +78,29 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share a passage of 50 words or more with another one."""
     return repeated_passages(spark, read_table(spark, folder, "documents"), min_words=50)
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document towards the benchmark texts and the rank of the tenth that is drawn."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    drawn = resample(spark, docs, target, percent=10, min_words=20)
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened coordinates of every embedding on the eight main components, one row for each."""
+    found = whiten(spark, read_table(spark, folder, "embeddings"), components=8)
+    return found.select(
+        F.col("id").alias("vec_id"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "at"), "identity_error",
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "at.whitened", "at.explained", "identity_error",
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest id of every document's group of texts that share most of their shingles."""
+    found = minhash_groups(spark, read_table(spark, folder, "documents"), shingle_words=3, percent=85)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id", F.equal_null("id", "component_id").alias("kept")
+    )
