@@ -10,7 +10,7 @@ that agree in a band share a bucket.
 A bucket of n sets does not give all its pairs.  First all members are compared
 with one hub, another one in each band.  Only where members of a bucket are
 still apart, and there are at least three, their signatures are compared, in
-blocks, and likely pairs are added.  Every link is confirmed on the full sets.
+blocks.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ BANDS, SLOTS_IN_BAND = 40, 6
 SLOTS = BANDS * SLOTS_IN_BAND
 #: Pairs at the similarity limit agree in fewer slots than this share below the limit with a chance under 1e-9.
 SLACK = 0.15
-#: Most members of a bucket that meet in one task.
-BLOCK = 1024
+#: Most members of a bucket in one block, and most shingles; two blocks meet in a task.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 22
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,82 +104,104 @@ def described(text: Column, shingle_words: int) -> Column:
     return describe(text.cast("binary"))
 
 
-def _similar_size(a: str, b: str, percent: int) -> str:
-    return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
-
-
 def _in_buckets(sets: DataFrame) -> DataFrame:
     """Every set in its bucket of each band."""
-    return sets.selectExpr(
-        "node", "n_shingles", f"explode(transform(sequence(0, {BANDS - 1}), band -> "
-        f"xxhash64(band, substr(signature, band * {SLOTS_IN_BAND} + 1, {SLOTS_IN_BAND})))) AS bucket",
+    places = sets.selectExpr("node", "n_shingles", "signature", f"explode(sequence(0, {BANDS - 1})) AS band")
+    part = f"substr(signature, band * {SLOTS_IN_BAND} + 1, {SLOTS_IN_BAND})"
+    return places.selectExpr("node", "n_shingles", "band", f"xxhash64(band, {part}) AS bucket").selectExpr(
+        "*", "xxhash64(node, bucket) AS turn"
     )
 
 
-def _confirmed(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` whose full sets are similar enough.
-
-    The sets are made again from the texts, only for documents in a pair; of equal ones one is taken.
-    """
-    pairs = stored(spark, pairs, "minhash-pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(sets, "node").select("node", "text_key")
+def _full_sets(nodes: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The whole shingle sets of some nodes, made again from their texts; of equal texts one is taken."""
 
     @F.pandas_udf("binary")
     def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for found in batches:
             yield pd.Series([shingle_set(text, shingle_words).tobytes() for text in found], dtype=object)
 
-    full = texts.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key").groupBy("node").agg(
-        F.first("text").alias("text")
-    ).select("node", shingles(F.col("text").cast("binary")).alias("shingles"))
-    full = stored(spark, full, "minhash-sets")
+    wanted = nodes.join(sets, "node").select("node", "text_key")
+    found = texts.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key").groupBy("node").agg(F.first("text").alias("text"))
+    return found.select("node", shingles(F.col("text").cast("binary")).alias("shingles"))
+
+
+def _similar(a: bytes, b: bytes, percent: int) -> bool:
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
+def _star_links(shared: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links between the hub of each bucket and its other members."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        def enough(a: bytes, b: bytes) -> bool:
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * shared >= percent * (len(x) + len(y) - shared)
-
-        return pd.Series([enough(a, b) for a, b in zip(left, right)], dtype=bool)
+        return pd.Series([_similar(a, b, percent) for a, b in zip(left, right)], dtype=bool)
 
+    hubs = shared.where("is_hub").select("bucket", F.col("node").alias("hub"), F.col("n_shingles").alias("hub_size"))
+    pairs = shared.where("NOT is_hub").join(hubs, "bucket").where(
+        f"100 * least(n_shingles, hub_size) >= {percent} * greatest(n_shingles, hub_size)"
+    ).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     a = full.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     b = full.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return stored(spark, pairs.join(a, "a").join(b, "b").where(similar("left", "right")).select("a", "b"), "minhash-links")
+    return pairs.join(a, "a").join(b, "b").where(similar("left", "right")).select("a", "b")
 
 
-def _likely_pairs(crowded: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket's members that are apart but agree in enough slots.
+def _likely_partners(table: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of one group, each with those that are in another component and agree in enough slots.
 
-    A bucket of more than BLOCK members is cut into blocks; each two blocks meet in a group of their own.
+    The group holds one or two blocks of a bucket; pairs are made across the two,
+    and only in the first bucket that both members share.
     """
-    least = int(SLOTS * (percent / 100 - SLACK))
-
-    def compare(table: pa.Table) -> pa.Table:
-        node, size, part, block, left, right = (
-            table.column(c).to_numpy() for c in ("node", "n_shingles", "component", "block", "left", "right")
-        )
-        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
-        mine, others = np.flatnonzero(block == left), np.flatnonzero(block == right)
-        a, b = [], []
-        for i in mine:
-            apart = others[(part[others] != part[i]) & ((left[0] != right[0]) | (others > i))]
-            apart = apart[100 * np.minimum(size[apart], size[i]) >= percent * np.maximum(size[apart], size[i])]
-            near = apart[(signatures[apart] == signatures[i]).sum(1) >= least]
-            a.append(np.minimum(node[near], node[i]))
-            b.append(np.maximum(node[near], node[i]))
-        return pa.table({"a": np.concatenate(a or [node[:0]]), "b": np.concatenate(b or [node[:0]])})
-
-    return crowded.selectExpr(
-        "*", f"CAST(ceil(members / {BLOCK}) AS int) AS blocks",
-    ).selectExpr(
-        "*", "CAST(pmod(xxhash64(node), blocks) AS int) AS block",
-    ).selectExpr(
-        "bucket", "node", "n_shingles", "component", "signature", "block",
-        "explode(transform(sequence(0, blocks - 1), other -> struct(least(block, other) AS left, greatest(block, other) AS right))) AS meet",
-    ).selectExpr("*", "meet.left", "meet.right").drop("meet").groupBy("bucket", "left", "right").applyInArrow(
-        compare, "a long, b long"
-    ).distinct()
+    node, size, component, band, block, left, right = (
+        table.column(c).to_numpy() for c in ("node", "n_shingles", "component", "band", "block", "left", "right")
+    )
+    signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
+    others = np.flatnonzero(block == right)
+    for i in np.flatnonzero(block == left):
+        apart = others[(component[others] != component[i]) & ((left[0] != right[0]) | (node[others] > node[i]))]
+        apart = apart[100 * np.minimum(size[apart], size[i]) >= percent * np.maximum(size[apart], size[i])]
+        agree = signatures[apart] == signatures[i]
+        near = agree.sum(1) >= int(SLOTS * (percent / 100 - SLACK))
+        first = agree[near].reshape(-1, BANDS, SLOTS_IN_BAND).all(2).argmax(1) == band[i]
+        if first.any():
+            yield i, apart[near][first]
+
+
+def _remaining_links(spark: SparkSession, rest: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a bucket that are in different components.
+
+    Signatures tell who has likely partners; only those members meet again with their full sets.
+    """
+    keys = ["bucket", "left", "right"]
+
+    def candidates(table: pa.Table) -> pa.Table:
+        found = [np.append(partners, i) for i, partners in _likely_partners(table, percent)]
+        chosen = np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
+        return table.take(pa.array(chosen))
+
+    def linked(table: pa.Table) -> pa.Table:
+        node, component = table.column("node").to_pylist(), table.column("component").to_pylist()
+        shingles, links = table.column("shingles").to_pylist(), []
+        for i, partners in _likely_partners(table, percent):
+            met = set()
+            for j in partners:
+                # one link joins two components
+                if component[j] not in met and _similar(shingles[i], shingles[j], percent):
+                    met.add(component[j])
+                    links.append((node[i], node[j]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    crowded = rest.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("held"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    ).where("low <> high").selectExpr("bucket", f"CAST(ceil(greatest(members / {BLOCK}, held / {BLOCK_SHINGLES})) AS int) AS blocks")
+    met = rest.join(crowded, "bucket").selectExpr("*", "CAST(pmod(xxhash64(node), blocks) AS int) AS block").selectExpr(
+        "bucket", "band", "node", "n_shingles", "component", "signature", "block", "explode(sequence(0, blocks - 1)) AS other",
+    ).selectExpr("*", "least(block, other) AS left", "greatest(block, other) AS right").drop("other")
+    likely = stored(spark, met.groupBy(*keys).applyInArrow(candidates, met.schema), "minhash-likely")
+    return likely.join(full, "node").groupBy(*keys).applyInArrow(linked, "a long, b long")
 
 
 def similar_sets(spark: SparkSession, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -188,26 +210,18 @@ def similar_sets(spark: SparkSession, sets: DataFrame, texts: DataFrame, shingle
     ``sets`` holds distinct sets: ``node``, ``n_shingles``, ``signature`` and ``text_key``.
     """
     placed = _in_buckets(sets)
-    hubs = placed.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("members"), F.min_by(F.struct("node", "n_shingles"), F.xxhash64("node", "bucket")).alias("hub")
-    ).where("members > 1")
-    shared = stored(spark, placed.join(hubs, "bucket"), "minhash-buckets")
-    stars = shared.where("node <> hub.node AND " + _similar_size("n_shingles", "hub.n_shingles", percent)).select(
-        F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
-    ).distinct()
-    links = _confirmed(spark, stars, sets, texts, shingle_words, percent)
+    hubs = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("turn").alias("first")).where("members > 1")
+    shared = stored(spark, placed.join(hubs, "bucket").selectExpr(
+        "bucket", "band", "node", "n_shingles", "members", "turn = first AS is_hub"
+    ), "minhash-buckets")
+    full = stored(spark, _full_sets(shared.select("node").distinct(), sets, texts, shingle_words), "minhash-sets")
+    links = stored(spark, _star_links(shared, full, percent), "minhash-links")
     found = stored(spark, connected_components(spark, links), "minhash-components")
-
-    # the hub has been compared with all others; they are left where at least two components remain
-    rest = shared.where("members > 2 AND node <> hub.node").select("bucket", "node", "n_shingles").join(
-        found, "node", "left"
+    # the hubs have been compared with all others
+    rest = shared.where("members > 2 AND NOT is_hub").join(found, "node", "left").join(
+        sets.select("node", "signature"), "node"
     ).withColumn("component", F.coalesce("component", "node"))
-    apart = rest.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low <> high").select("bucket", "members")
-    crowded = rest.join(apart, "bucket").join(sets.select("node", "signature"), "node")
-    more = _confirmed(spark, _likely_pairs(crowded, percent), sets, texts, shingle_words, percent)
-    return connected_components(spark, links.union(more))
+    return connected_components(spark, links.union(_remaining_links(spark, rest, full, percent)))
 
 
 def minhash_groups(
