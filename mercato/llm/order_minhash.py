@@ -106,13 +106,18 @@ def order_fingerprint(text: Column) -> Column:
     return fingerprint(text)
 
 
+def shared_slots(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """Share of equal slots among those that either fingerprint of a row fills; 1 for two empty texts."""
+    x, y = (np.frombuffer(bytes.fromhex("".join(s)), dtype=">u2").reshape(-1, SLOTS) for s in (a, b))
+    filled = ((x > 0) | (y > 0)).sum(1)
+    return np.where(filled > 0, ((x == y) & (x > 0)).sum(1) / np.maximum(filled, 1), 1.0)
+
+
 def likeness(left: Column, right: Column) -> Column:
-    """Share of equal slots among those that either fingerprint fills; 1 for two empty texts."""
+    """Likeness of two columns of fingerprints, from 0 to 1 (see ``shared_slots``)."""
 
     @F.pandas_udf("double")
     def share(a: pd.Series, b: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(bytes.fromhex("".join(s)), dtype=">u2").reshape(-1, SLOTS) for s in (a, b))
-        filled = ((x > 0) | (y > 0)).sum(1)
-        return pd.Series(np.where(filled > 0, ((x == y) & (x > 0)).sum(1) / np.maximum(filled, 1), 1.0))
+        return pd.Series(shared_slots(a, b))
 
     return share(left, right)
