@@ -7,6 +7,9 @@ whitespace are kept, as they are content.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +47,13 @@ def last_token(c: ColumnOrName, sep: str = ",") -> Column:
 def fold_case(c: ColumnOrName) -> Column:
     """Code without quotes, trailing spaces and case; leading spaces are part of it."""
     return F.lower(F.rtrim(F.replace(col(c), F.lit('"'), F.lit(""))))
+
+
+def composed(c: ColumnOrName) -> Column:
+    """Unicode's composed form (NFC), so that equal-looking text is equal; Spark has no function for it."""
+
+    @F.pandas_udf("string")
+    def nfc(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+    return nfc(col(c))

@@ -264,6 +264,7 @@ stream_hourly_orders_watermark = _stream_job("stream_hourly_orders_watermark", "
 stream_late_delivery_alerts = _stream_job("stream_late_delivery_alerts", "run_late_delivery_alerts")
 stream_seller_daily_sales = _stream_job("stream_seller_daily_sales", "run_seller_daily_sales")
 stream_review_dedup = _stream_job("stream_review_dedup", "run_review_dedup")
+stream_unpaid_order_alerts = _stream_job("stream_unpaid_order_alerts", "run_unpaid_order_alerts")
 
 
 # -- incremental maintenance --------------------------------------------------------
@@ -309,3 +310,35 @@ def sales_line_mart(spark: SparkSession, staging_dir: str, warehouse_root: str |
     store = _store(spark, warehouse_root)
     store.write(sales_mart.sales_lines(warehouse(spark, staging_dir)), "mart.sales_lines")
     return store.read("mart.sales_lines")
+
+
+def load_dim_customer_history(spark: SparkSession, staging_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write ``dim.customer_history``, the addresses of every person over time, and return it."""
+    from mercato.plans import address_history
+
+    store, st = _store(spark, warehouse_root), Staging.read(spark, staging_dir)
+    store.write(address_history.customer_history(st.customers, st.orders), "dim.customer_history")
+    return store.read("dim.customer_history")
+
+
+def customer_erasure_run(spark: SparkSession, staging_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Erase people past the retention period from copies of the staged tables and their warehouse."""
+    from mercato.plans import erasure
+
+    store = _store(spark, warehouse_root)
+    erasure.copy_tables(Staging.read(spark, staging_dir), store)
+    return erasure.erase_people(store, erasure.past_retention(store.read("dim.customers"), store.read("fact.orders")))
+
+
+def delivery_promise_backtest(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Delivery promises learned from past deliveries against those made, per month and customer state."""
+    from mercato.plans import delivery_promise
+
+    return delivery_promise.promise_backtest(warehouse(spark, staging_dir))
+
+
+def review_terms_by_score(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Words and word pairs of reviews with how much more likely bad reviews contain them."""
+    from mercato.plans import review_terms
+
+    return review_terms.terms_by_score(Staging.read(spark, staging_dir).reviews)

@@ -25,7 +25,7 @@ from mercato.plans.loads import Warehouse
 from mercato.runtime import join_path, new_run_id
 from mercato.schemas import SPECS, WAREHOUSE_TABLES
 from mercato.sources.staging import Staging
-from mercato.sources.store import RUNS_DIR, VERSION_PREFIX, TableStore
+from mercato.sources.store import ERASURE_SUFFIX, RUNS_DIR, VERSION_PREFIX, TableStore
 
 # Dependency order: dimensions and the order fact, then lines, calendar and bridge.
 BUILD_ORDER = [
@@ -150,7 +150,8 @@ def reload(spark: SparkSession, staging: str | Staging, store: TableStore, creat
 
 
 def unfinished_runs(store: TableStore) -> list[str]:
-    return store.unfinished_runs()
+    """Interrupted builds, oldest first (an interrupted erasure is run again, not resumed)."""
+    return [run_id for run_id in store.unfinished_runs() if not run_id.endswith(ERASURE_SUFFIX)]
 
 
 def incomplete_tables(store: TableStore, run_id: str) -> list[str]:

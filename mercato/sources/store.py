@@ -25,6 +25,7 @@ from mercato.schemas import TableSpec
 SUCCESS_MARKER = "_SUCCESS"
 VERSION_PREFIX = "v="
 RUNS_DIR = "_runs"
+ERASURE_SUFFIX = "-erasure"
 
 
 class TableStore:

@@ -224,3 +224,60 @@ def run_seller_daily_sales(spark: SparkSession, landing_dir: str, root: str,
     run_to_end(_start_upserts(stream, log, ckpt))
     log.compact_if_needed(["seller_id", "landing_date"], COMPACT_EVERY)
     return _current(log, ["seller_id", "landing_date"], stream)
+
+
+# -- orders without a payment ----------------------------------------------------------
+def order_payment_stream(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order with the landing time of its first payment, whichever of the two arrives first.
+
+    Both streams feed one running minimum per order id, so the result depends
+    neither on the order of arrival nor on repeated rows.  A blank id matches nothing.
+    """
+    placed = orders.select(
+        clean_text("order_id").alias("order_id"),
+        F.struct("loaded_at", clean_text("customer_id").alias("customer_id"),
+                 clean_text("order_status").alias("order_status")).alias("placed"),
+        F.lit(None).cast("timestamp_ntz").alias("paid_at"),
+    )
+    paid = payments.where(has_text("order_id")).select(
+        clean_text("order_id").alias("order_id"),
+        F.lit(None).cast(placed.schema["placed"].dataType).alias("placed"), F.col("loaded_at").alias("paid_at"),
+    )
+    return placed.unionByName(paid).groupBy("order_id").agg(
+        F.min("placed").alias("placed"), F.min("paid_at").alias("first_paid_at"))
+
+
+def unpaid_orders(matched: DataFrame, within_hours: int, complete_through=None) -> DataFrame:
+    """Orders whose deadline passed without a payment, as far as landings are complete."""
+    due = matched.where("placed IS NOT NULL").select(
+        "order_id", "placed.customer_id", "placed.order_status", "placed.loaded_at",
+        (F.col("placed.loaded_at") + F.expr(f"INTERVAL {int(within_hours)} HOURS")).alias("deadline"), "first_paid_at",
+    ).where("first_paid_at IS NULL OR first_paid_at > deadline").drop("first_paid_at")
+    return due if complete_through is None else due.where(F.col("deadline") <= F.lit(complete_through).cast("timestamp_ntz"))
+
+
+def run_unpaid_order_alerts(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None,
+                            within_hours: int = 24, complete_through=None) -> DataFrame:
+    """Match arrived orders and payments, then alert once on every order left unpaid at its deadline.
+
+    An alert is final, so it is given only for deadlines up to ``complete_through``,
+    the time through which all rows have arrived (None: all deadlines have passed).
+    New alerts are committed together; a run that stops before that leaves none,
+    and the next run finds the same ones.
+    """
+    out, ckpt = _paths(root)
+    matches, alerts = BatchLog(spark, join_path(root, "matches")), BatchLog(spark, out)
+    stream = order_payment_stream(
+        stream_staged(spark, landing_dir, "stg_orders", max_files_per_trigger),
+        stream_staged(spark, landing_dir, "stg_payments", max_files_per_trigger),
+    )
+    run_to_end(_start_upserts(stream, matches, ckpt))
+    matches.compact_if_needed(["order_id"], COMPACT_EVERY)
+    due = unpaid_orders(_current(matches, ["order_id"], stream), within_hours, complete_through)
+    given = alerts.read_all()
+    if given is not None:
+        known = given.select(F.col("order_id").alias("_known"))
+        due = due.join(known, F.equal_null("order_id", "_known"), "left_anti")
+    alerts.commit(due, max(alerts.committed_batches(), default=-1) + 1)
+    alerts.compact_if_needed(["order_id"], COMPACT_EVERY)
+    return _current(alerts, ["order_id"], due)
