@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,15 +37,30 @@ SENTENCE_PENALTY, MID_SENTENCE_PENALTY = 8, 64
 LONG_SENTENCE = 128
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer of a rank file and, for every id, whether it ends a sentence."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    ends = np.zeros(max(ranks.values()) + 1, dtype=bool)
-    for token, rank in ranks.items():
-        ends[rank] = token[-1:] in b".!?\n"
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), ends
+#: Texts that only the full tokenizer can read: the special token, and white space too long for the quick one.
+UNUSUAL = re.compile(r"<\|endoftext\|>|\s{1000}")
+
+
+class _Encoder:
+    """A byte-level tokenizer; a quicker library reads usual texts, from the rank file beside the tokenizer file."""
+
+    def __init__(self, path: str):
+        self.whole = Tokenizer.from_file(path)
+        with open(os.path.splitext(path)[0] + ".tiktoken", "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.quick = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        #: for every id, whether it ends a sentence
+        self.ends = np.zeros(self.whole.get_vocab_size(), dtype=bool)
+        for token, rank in ranks.items():
+            self.ends[rank] = token[-1:] in b".!?\n"
+
+    def ids(self, text: str) -> list[int]:
+        if UNUSUAL.search(text):
+            return self.whole.encode(text, add_special_tokens=False).ids
+        return self.quick.encode_ordinary(text)
+
+
+_encoder = lru_cache(maxsize=2)(_Encoder)
 
 
 def cut_points(ids: np.ndarray, document_ends: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,14 +104,14 @@ class _Packer:
     """Packs one partition; only the tokens of the last, open window wait in memory."""
 
     def __init__(self, path: str, length: int, first_sequence: int, with_ids: bool):
-        self.encoding, self.ends = _tokenizer(path)
+        self.encoder = _encoder(path)
         self.length, self.sequence, self.with_ids = length, first_sequence, with_ids
         # of the documents in the open window: key, token ids left, ids already packed, all ids
         self.open: list[tuple[object, np.ndarray, int, int]] = []
 
     def add(self, keys: list, texts: list) -> list[tuple]:
         for key, text in zip(keys, texts):
-            ids = np.array([*self.encoding.encode_ordinary(text or ""), END_ID], dtype="<u4")
+            ids = np.array([*self.encoder.ids(text or ""), END_ID], dtype="<u4")
             self.open.append((key, ids, 0, len(ids)))
         return self.pack(last=False)
 
@@ -103,7 +120,7 @@ class _Packer:
             return []
         stream = np.concatenate([ids for _, ids, _, _ in self.open])
         ends = np.cumsum([len(ids) for _, ids, _, _ in self.open])
-        points, penalties = cut_points(stream, ends, self.ends)
+        points, penalties = cut_points(stream, ends, self.encoder.ends)
         cuts = best_cuts(points.tolist(), penalties.tolist(), self.length)
         closed = cuts if last else cuts[:-1]
         pieces, at, doc, starts = [], 0, 0, [0, *ends.tolist()]
@@ -132,8 +149,9 @@ def pack_documents(
 ) -> DataFrame:
     """Pack every document into sequences of at most ``length`` tokens.
 
-    ``vocabulary`` is the path of a byte-level rank file that all executors can
-    read, by default ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR.
+    ``vocabulary`` is the path of a byte-level tokenizer file with its rank file
+    (``.tiktoken``) beside it, which all executors can read; by default
+    ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.
     Returns one row per piece of a document: ``doc_id``, ``start`` (ids of the
     document before it), ``length``, ``ids`` or, without ``with_ids``, their
     ``ids_crc32``, ``doc_tokens`` (with the end id), ``sequence_id`` and ``offset``
@@ -141,7 +159,7 @@ def pack_documents(
     shuffle.  NULL and empty texts hold just the end id; repeated rows are packed
     one by one; an empty table gives no rows.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     key_type = dict(docs.dtypes)[id_col]
     content = ("ids array<int>", pa.list_(pa.int32())) if with_ids else ("ids_crc32 bigint", pa.int64())
 
