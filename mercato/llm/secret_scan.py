@@ -28,6 +28,12 @@ PATTERNS = [
 BASE_KINDS = ("assign", "access", "hex")
 
 
+#: Matches whose places are summed together; longer lists are made of such blocks.
+BLOCK = 256
+#: Characters in which a text is read when values are cut out of it.
+CHUNK = 4096
+
+
 def _literal(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -36,18 +42,32 @@ def _found(order: int, kind: str, pattern: str, group: int, shortest: int) -> st
     """SQL for the places of one pattern: (start, order, end, kind, value), in code points.
 
     The text between matches comes from splitting at the pattern; the lengths of
-    both, summed from the left, give the places.
+    both, summed from the left, give the places.  They are summed in blocks, each
+    from 0, which then move to where the block before them ends, so a text with
+    very many matches takes no more time for each.
     """
     regex = _literal(pattern)
-    none = "CAST(array() AS array<struct<start:int,rank:int,end:int,kind:string,value:string>>)"
+    places = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+    none = f"CAST(array() AS {places})"
     matches = f"regexp_extract_all(body, {regex}, 0)"
-    walk = (
-        f"aggregate(arrays_zip({matches}, regexp_extract_all(body, {regex}, {group}), "
-        f"slice(split(body, {regex}), 1, size({matches}))), "
-        f"named_struct('at', 0, 'places', {none}), (acc, x) -> named_struct("
+    zipped = (
+        f"arrays_zip({matches}, regexp_extract_all(body, {regex}, {group}), slice(split(body, {regex}), 1, size({matches})))"
+    )
+    in_block = (
+        f"aggregate(slice(z, b * {BLOCK} + 1, {BLOCK}), named_struct('at', 0, 'places', {none}), (acc, x) -> named_struct("
         f"'at', acc.at + length(x.`2`) + length(x.`0`), 'places', concat(acc.places, array(named_struct("
         f"'start', acc.at + length(x.`2`), 'rank', {order}, 'end', acc.at + length(x.`2`) + length(x.`0`), "
-        f"'kind', '{kind}', 'value', x.`1`)))), acc -> acc.places)"
+        f"'kind', '{kind}', 'value', x.`1`)))))"
+    )
+    moved = (
+        "named_struct('start', acc.at + x.start, 'rank', x.rank, 'end', acc.at + x.end, 'kind', x.kind, 'value', x.value)"
+    )
+    # the list of one element keeps z from being computed again for every block
+    walk = (
+        f"transform(array({zipped}), z -> aggregate(transform(sequence(0, size(z) div {BLOCK}), b -> {in_block}), "
+        f"named_struct('at', 0, 'blocks', CAST(array() AS array<{places}>)), (acc, block) -> named_struct("
+        f"'at', acc.at + block.at, 'blocks', concat(acc.blocks, array(transform(block.places, x -> {moved})))), "
+        f"acc -> flatten(acc.blocks)))[0]"
     )
     return f"CASE WHEN body RLIKE {regex} THEN filter({walk}, x -> length(x.value) >= {shortest}) ELSE {none} END"
 
@@ -96,8 +116,8 @@ def scan_secrets(
     Returns one row per input row: ``row_id`` (``row_col`` where given), ``doc_id``,
     ``places`` (array of start, rank, end, kind, value; code points, end exclusive),
     ``n_live`` and ``n_copied`` (places whose value at most ``max_owners`` owners
-    have in texts of their own, or more) and ``live_values`` (distinct values of the
-    former).  NULL texts are empty.  A NULL owner is an owner like any other, repeated
+    have in texts of their own, or more) and ``live_spans`` (start and end of the
+    values of the former).  NULL texts are empty.  A NULL owner is an owner like any other, repeated
     rows count as one repository, and an empty table gives no rows.
     """
     rows = docs.select(
@@ -106,19 +126,22 @@ def scan_secrets(
     )
     scanned = stored(spark, find_secrets(rows if row_col else with_row_id(rows)), "secret-places")
     values = scanned.select(
-        "row_id", "text_hash", "owner", "repository", F.explode("places.value").alias("value")
-    ).withColumn("value_hash", F.xxhash64("value"))
+        "row_id", "text_hash", "owner", "repository", F.explode("places").alias("place")
+    ).selectExpr("*", "xxhash64(place.value) AS value_hash")
     shared = stored(spark, ownership(values, max_owners), "secret-owners")
     judged = (
         values.join(shared, "value_hash").groupBy("row_id")
         .agg(
             F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_copied"),
-            F.expr("sort_array(collect_set(CASE WHEN live THEN value END))").alias("live_values"),
+            # every pattern ends with its value
+            F.expr(
+                "collect_list(CASE WHEN live THEN struct(place.end - length(place.value) AS start, place.end AS end) END)"
+            ).alias("live_spans"),
         )
     )
     return scanned.join(judged, "row_id", "left").selectExpr(
         "row_id", "doc_id", "places", "coalesce(n_live, 0L) AS n_live", "coalesce(n_copied, 0L) AS n_copied",
-        "coalesce(live_values, CAST(array() AS array<string>)) AS live_values",
+        "coalesce(live_spans, CAST(array() AS array<struct<start:int,end:int>>)) AS live_spans",
     )
 
 
@@ -132,28 +155,49 @@ def secret_summary(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _joined_spans(scanned: DataFrame, row_col: str) -> DataFrame:
+    """``cuts``: per row with live values their spans in order, overlapping ones made one."""
+    before = "OVER (PARTITION BY row_id ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    spans = scanned.where("n_live > 0").selectExpr("row_id", "inline(live_spans)")
+    apart = spans.selectExpr("*", f"coalesce(start >= max(end) {before.format('1 PRECEDING')}, true) AS apart")
+    joined = apart.selectExpr("*", f"count_if(apart) {before.format('CURRENT ROW')} AS nth").groupBy("row_id", "nth").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"))
+    return joined.groupBy(F.col("row_id").alias(row_col)).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+
+
+def _without_spans(text: str, mask: str) -> str:
+    """SQL for a text with ``mask`` in place of every span of ``cuts``.
+
+    The text is read in chunks, so that a cut far inside does not count the characters before it.
+    """
+    begin = "CASE WHEN i = 0 THEN 0 ELSE cuts[i - 1].end END"
+    end = f"CASE WHEN i = size(cuts) THEN length({text}) ELSE cuts[i].start END"
+    kept = (
+        f"substr(array_join(slice(chunks, p.a div {CHUNK} + 1, p.b div {CHUNK} - p.a div {CHUNK} + 1), ''), "
+        f"p.a % {CHUNK} + 1, p.b - p.a)"
+    )
+    parts = f"transform(transform(sequence(0, size(cuts)), i -> struct({begin} AS a, {end} AS b)), p -> {kept})"
+    chunks = f"regexp_extract_all({text}, '(?s).{{1,{CHUNK}}}', 0)"
+    return f"transform(array({chunks}), chunks -> array_join({parts}, {_literal(mask)}))[0]"
+
+
 def redact_secrets(
     spark: SparkSession, docs: DataFrame, *, text_col: str = "text", length_col: str | None = None,
     mask: str = "[secret]", row_col: str = "secret_row_id", **options,
 ) -> DataFrame:
-    """Replace live-looking values in the texts; widely copied examples stay.
+    """Replace live-looking values where they stand in the texts; widely copied examples stay.
 
     All rows and columns are kept; ``length_col``, where given, gets the new
-    length of the text.  Longer values are replaced first, as one may hold another.
+    length of the text.  The same characters elsewhere in a text stay.
     """
     numbered = stored(spark, with_row_id(docs, row_col), "secret-documents")
-    live = scan_secrets(spark, numbered, text_col=text_col, row_col=row_col, **options).where("n_live > 0").select(
-        F.col("row_id").alias(row_col),
-        F.expr("transform(sort_array(transform(live_values, v -> struct(length(v) AS n, v)), false), x -> x.v)").alias("secret_values"),
-    )
-    joined = numbered.join(live, row_col, "left")
-    text = F.when(
-        F.col("secret_values").isNotNull(),
-        F.reduce("secret_values", numbered[text_col], lambda t, v: F.replace(t, v, F.lit(mask))),
-    ).otherwise(numbered[text_col])
-    changed = {text_col: text}
-    redacted = joined.select(*[changed.get(c, numbered[c]).alias(c) for c in docs.columns], "secret_values")
+    live = _joined_spans(scan_secrets(spark, numbered, text_col=text_col, row_col=row_col, **options), row_col)
+    # a name of its own keeps the list apart from a column of the documents
+    joined = numbered.select(row_col, F.struct(*docs.columns).alias("doc")).join(live, row_col, "left")
+    text = f"doc.`{text_col}`"
+    redacted = joined.selectExpr("doc", "cuts", f"CASE WHEN cuts IS NULL THEN {text} ELSE {_without_spans(text, mask)} END AS masked")
+    changed = {text_col: F.col("masked")}
     if length_col:
-        new = F.when(F.col("secret_values").isNull(), F.col(length_col)).otherwise(F.length(text_col))
-        redacted = redacted.withColumn(length_col, new.cast(docs.schema[length_col].dataType))
-    return redacted.select(*docs.columns)
+        new = F.when(F.col("cuts").isNull(), F.col("doc")[length_col]).otherwise(F.length("masked"))
+        changed[length_col] = new.cast(docs.schema[length_col].dataType)
+    return redacted.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

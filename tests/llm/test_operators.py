@@ -253,3 +253,23 @@ def test_piece_checksums(docs):
     with_ids = {(p["sequence_id"], p["offset"]): p["ids"] for p in pack_documents(docs).collect()}
     for p in pack_documents(docs, with_ids=False).collect():
         assert zlib.crc32(np.array(with_ids[p["sequence_id"], p["offset"]], "<u4").tobytes()) == p["ids_crc32"]
+
+
+def test_secrets_are_masked_where_they_stand(spark):
+    # credentials made up for this test; the hash is also the value of an assignment
+    text = "the function 😀 secret = function () {} calls function; token: " + "a1" * 14 + " and password=hunter22.\n"
+    many = " ".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(20_000))
+    docs = spark.createDataFrame([(1, text, "s", len(text)), (2, many, "s", 0), (3, None, "s", None)], "doc_id long, text string, source string, n_chars long")
+    found = {r.doc_id: r for r in redact_secrets(spark, docs, length_col="n_chars").collect()}
+    masked = "the function 😀 secret = [secret] () {} calls function; token: [secret] and password=[secret]\n"
+    assert (found[1].text, found[1].n_chars) == (masked, len(masked))
+    assert found[2].text == " ".join(["[secret]"] * 20_000) and found[3].text is None
+
+
+def test_unusual_texts_have_the_ids_of_the_full_tokenizer(spark):
+    texts = [" " * 2_000_000, "a <|endoftext|>b", "x" + "\n" * 5000 + " y", "plain text."]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for i, text in enumerate(texts):
+        ids = [x for p in sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start) for x in p.ids]
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
