@@ -26,6 +26,12 @@ BUCKETS = 1 << 14
 #: Neighbouring runs say much the same, so a text's log likelihood counts in part.
 TEXT_WEIGHT = 0.25
 
+#: Share of the whole corpus in every language's model: what no language has says nothing.
+COMMON_SHARE = 0.1
+
+#: Runs by which a language's count is taken to be larger, so that a few texts prove little.
+FEW_RUNS = 5000
+
 _MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
 
 
@@ -44,7 +50,10 @@ def trigram_counts(text: str | None) -> np.ndarray:
 
 
 def fit_text_model(labelled: DataFrame, sample_rows: int = 8000) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of every bucket in each of them.
+    """Languages and the log likelihood of every bucket in each of them.
+
+    Each language is mixed with the whole corpus, by the same share whatever its
+    size; a language known from few texts gains little by their runs.
 
     ``labelled`` has ``id``, ``body`` and ``lang``.  All rows of a language with up to
     ``sample_rows`` rows are used, and about ``sample_rows`` of any other, chosen by a
@@ -71,11 +80,12 @@ def fit_text_model(labelled: DataFrame, sample_rows: int = 8000) -> tuple[list[s
         F.sum("n").alias("n")
     ).toPandas()
     languages = sorted(counts["lang"].unique())
-    table = np.full((BUCKETS, len(languages)), 0.5)
+    table = np.zeros((BUCKETS, len(languages)))
     for column, lang in enumerate(languages):
         rows = counts[counts["lang"] == lang]
         table[rows["bucket"], column] += rows["n"]
-    return languages, np.log(table / table.sum(0))
+    common = (table.sum(1, keepdims=True) + 0.5) / (table.sum() + 0.5 * BUCKETS)
+    return languages, np.log((1 - COMMON_SHARE) * table / (table.sum(0) + FEW_RUNS) + COMMON_SHARE * common)
 
 
 def text_likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
@@ -116,17 +126,20 @@ def identify_languages(
 
     ``rows`` has ``body``, ``markup`` (true for web pages), ``declared`` (language
     code), ``suffix``, ``domain`` and ``host``, each of which may be NULL for lack of
-    evidence; other columns are kept.  ``strength`` is the number of texts that the
+    evidence; other columns are kept, but for those named like a result.  ``strength`` is the number of texts that the
     next higher level counts for in a prior.  Adds ``language``, ``confidence`` and
     ``text_language`` (from the text alone; NULL without text evidence).  Without
     languages or rows the result is empty or has NULL languages.
     """
     n = len(languages)
-    keep = [c for c in rows.columns if c not in ("body", "markup", "declared", "suffix", "domain", "host")]
+    evidence, results = ["body", "markup", "declared", "suffix", "domain", "host"], ["language", "confidence", "text_language"]
+    keep = [c for c in rows.columns if c not in [*evidence, *results]]
     if not n:
         return rows.selectExpr(
             *keep, "CAST(NULL AS string) AS language", "CAST(NULL AS double) AS confidence", "CAST(NULL AS string) AS text_language"
         )
+    # in a struct the other columns cannot clash with those made here
+    rows = rows.select(F.struct(*keep).alias("kept"), *evidence)
     scored = stored(spark, text_likelihoods(rows, model).selectExpr("*", f"{_posterior('scores')} AS share"), "language-scores")
     overall = [float(x or 0) for x in scored.agg(*[F.sum(F.col("share")[i]) for i in range(n)]).first()]
     corpus = "array(" + ", ".join(f"{(x + 1) / (sum(overall) + n)!r}D" for x in overall) + ")"
@@ -137,11 +150,14 @@ def identify_languages(
     hosts = _summed(scored.where("host IS NOT NULL"), ["domain", "host"], n).join(
         domains, F.expr("domain <=> of_domain"), "left"
     ).selectExpr("host AS of_host", f"{leaning.format(f'coalesce(domain_prior, {corpus})', strength)} AS prior")
-    hosts = hosts.groupBy("of_host").agg(F.max("prior").alias("prior"))
+    # stored, so that its size is known before the join: either it is broadcast or Spark splits a host with very many texts
+    hosts = stored(spark, hosts.groupBy("of_host").agg(F.max("prior").alias("prior")), "language-hosts")
     # how much more often than by chance a language goes with a declaration or a suffix
     lift = f"transform(zip_with({leaning.format(corpus, strength)}, {corpus}, (p, q) -> p / q), x -> ln(x))"
     tables = [
-        _summed(scored.where(f"{kind} IS NOT NULL"), [kind], n).selectExpr(f"{kind} AS of_{kind}", f"{lift} AS {kind}_lift")
+        stored(spark, _summed(scored.where(f"{kind} IS NOT NULL"), [kind], n).selectExpr(
+            f"{kind} AS of_{kind}", f"{lift} AS {kind}_lift"
+        ), f"language-{kind}")
         for kind in ("declared", "suffix")
     ]
     fused = scored.join(hosts, F.expr("host = of_host"), "left")
@@ -154,10 +170,10 @@ def identify_languages(
     )
     names = "array(" + ", ".join("'" + lang.replace("'", "\\'") + "'" for lang in languages) + ")"
     best = "element_at({0}, CAST(array_position({1}, array_max({1})) AS int))"
-    return fused.selectExpr(*keep, "scores", f"{total} AS total").selectExpr(
-        *keep, "scores", "total", f"{_posterior('total')} AS posterior"
+    return fused.selectExpr("kept", "scores", f"{total} AS total").selectExpr(
+        "kept", "scores", "total", f"{_posterior('total')} AS posterior"
     ).selectExpr(
-        *keep, f"{best.format(names, 'total')} AS language", "array_max(posterior) AS confidence",
+        "kept.*", f"{best.format(names, 'total')} AS language", "array_max(posterior) AS confidence",
         f"CASE WHEN array_min(scores) < 0 THEN {best.format(names, 'scores')} END AS text_language",
     )
 

@@ -273,3 +273,25 @@ def test_unusual_texts_have_the_ids_of_the_full_tokenizer(spark):
     for i, text in enumerate(texts):
         ids = [x for p in sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start) for x in p.ids]
         assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_one_text_in_a_new_language_changes_no_other(spark):
+    texts = {
+        "en": "the weather was fine and we walked along the river until the evening came ",
+        "de": "das wetter war schön und wir gingen am fluss entlang bis der abend kam ",
+        "pt": "o tempo estava bom e nós andamos ao longo do rio até que a noite chegou ",
+    }
+    labelled = [(i, " ".join(np.random.default_rng(i).permutation(t.split())), lang) for i in range(60) for lang, t in texts.items()]
+    finnish = (999, "sää oli kaunis ja kävelimme joen rantaa pitkin iltaan asti", "fi")
+    asked = [*[(b,) for _, b, _ in labelled], ("SELECT a, b FROM t WHERE x = 1;",), ("2020-01-01 10:00:00 INFO 127.0.0.1 GET /index",), ("на улице хорошая погода",), ("we came along",)]
+    schema = "id long, body string, lang string"
+    rows = spark.createDataFrame([(i, a[0], "x") for i, a in enumerate(asked)], "id long, body string, scores string").selectExpr(
+        "*", "false AS markup", *[f"CAST(NULL AS string) AS {c}" for c in ("declared", "suffix", "domain", "host")])
+
+    def languages(known):
+        found = identify_languages(spark, rows, *fit_text_model(spark.createDataFrame(known, schema))).collect()
+        return {r["id"]: r["language"] for r in found if r["scores"] == "x"}
+
+    before = languages(labelled)
+    assert [before[i] for i in range(len(labelled))] == [lang for _, _, lang in labelled]
+    assert languages([*labelled, finnish]) == before
