@@ -9,8 +9,10 @@ notices resemble each other, the span with the largest share stands.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,27 @@ PHRASES = [
     ("cc-by-nc", "cc by nc"),
 ]
 
-#: Notices of the GNU licence, which differ between versions in one word.  Every
-#: version has all of them, so that only this word decides.
-_GPL_GRANT = "you can redistribute it and or modify it under the terms of the gnu general public license"
-_GPL_NOTICES = [
-    "this work is licensed under the gnu general public license version {}",
-    f"this program is free software {_GPL_GRANT} as published by the free software foundation either version {{}} of the license",
-    f"{_GPL_GRANT} as published by the free software foundation either version {{}} of the license",
-    f"{_GPL_GRANT} version {{}} as published by the free software foundation",
+#: Names of the GNU licences with their versions.  Words in brackets decide: a notice
+#: counts only where they stand together and unbroken, as its relatives lack just them.
+_GNU = [
+    ("gpl-3", "[gnu general]", "[3]"), ("gpl-2", "[gnu general]", "[2]"),
+    ("lgpl-3", "gnu [lesser] general", "[3]"), ("lgpl-2.1", "gnu [lesser] general", "[2 1]"),
+    ("agpl-3", "gnu [affero] general", "[3]"),
+]
+_GNU_GRANT = "you can redistribute it and or modify it under the terms of the {name} public license"
+_GNU_NOTICES = [
+    "this work is licensed under the {name} public license version {version}",
+    f"this program is free software {_GNU_GRANT} as published by the free software foundation either version {{version}} of the license",
+    f"{_GNU_GRANT} as published by the free software foundation either version {{version}} of the license",
+    f"{_GNU_GRANT} version {{version}} as published by the free software foundation",
+]
+
+#: Creative Commons licences by the terms in their names.
+_CC = [
+    ("cc-by", "[attribution {number}]"), ("cc-by-sa", "[attribution sharealike {number}]"),
+    ("cc-by-nd", "[attribution noderivatives {number}]"), ("cc-by-nc", "[attribution noncommercial {number}]"),
+    ("cc-by-nc-sa", "[attribution noncommercial sharealike {number}]"),
+    ("cc-by-nc-nd", "[attribution noncommercial noderivatives {number}]"),
 ]
 
 #: Notices of common licences, as authors put them into files.
@@ -41,14 +56,15 @@ TEMPLATES = [
     ("apache-2", "licensed under the apache license version 2 0"),
     ("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance "
                  "with the license you may obtain a copy of the license at"),
-    *[(f"gpl-{version}", notice.format(version)) for version in (3, 2) for notice in _GPL_NOTICES],
+    *[(label, notice.format(name=name, version=version)) for label, name, version in _GNU for notice in _GNU_NOTICES],
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
             "hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
+    *[(label, f"licensed under a creative commons {terms.format(number=number)} 0 {scope} license")
+      for label, terms in _CC for number, scope in (("4", "international"), ("3", "unported"))],
 ]
 
 #: Shortest run of words that counts as a match, most words between chained
@@ -142,11 +158,18 @@ class LicenseMatcher:
         self.ids: dict[bytes, int] = {}
         self.phrases = [(label, self._number(text)) for label, text in phrases]
         self.templates = [(label, self._number(text)) for label, text in templates]
+        self.deciding = [self._deciding(text) for _, text in templates]
         self.automaton = SuffixAutomaton([words for _, words in self.phrases + self.templates])
 
     def _number(self, text: str) -> list[int]:
         return [self.ids.setdefault(word, len(self.ids) + 1) for word in license_words(text)]
 
+    @staticmethod
+    def _deciding(text: str) -> list[tuple[int, int]]:
+        """First word and end of every part in brackets."""
+        ends = list(accumulate(len(license_words(part)) for part in re.split(r"[\[\]]", text)))
+        return list(zip(ends[::2], ends[1::2]))
+
     def scan(self, text: str | None) -> tuple[int, list[tuple[str, int]], list[dict]]:
         """Words in the text, places of phrases (label, first word), and spans of templates."""
         words = license_words(text)
@@ -184,13 +207,15 @@ class LicenseMatcher:
             if fitting:
                 last = max(fitting, key=lambda s: s["words"])
                 last["end"], last["at"], last["words"] = start + length, at + length, last["words"] + length
+                last["runs"].append((at, at + length))
             else:
-                near.append({"template": number, "start": start, "end": start + length, "at": at + length, "words": length})
+                near.append({"template": number, "start": start, "end": start + length, "at": at + length, "words": length, "runs": [(at, at + length)]})
                 spans.append(near[-1])
         found = []
         for span in spans:
             label, words = self.templates[span["template"]]
-            if span["words"] >= MIN_COVERAGE * len(words):
+            decided = all(any(a <= first and end <= b for a, b in span["runs"]) for first, end in self.deciding[span["template"]])
+            if decided and span["words"] >= MIN_COVERAGE * len(words):
                 found.append({
                     "label": label, "start": span["start"], "end": span["end"], "coverage": span["words"] / len(words)
                 })

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from mercato.llm.components import connected_components
 from mercato.llm.language_id import fit_text_model, identify_languages, page_evidence, trigram_counts
-from mercato.llm.license_scan import license_summary, scan_licenses
+from mercato.llm.license_scan import SuffixAutomaton, license_summary, scan_licenses
 from mercato.llm.order_minhash import likeness, order_fingerprint
 from mercato.llm.packing import best_cuts, pack_documents
 from mercato.llm.quality_rules import quality_rules
@@ -104,6 +104,37 @@ def test_license_versions_are_told_apart(spark):
     assert [r["labels"] for r in scanned.orderBy("doc_id").collect()] == ["gpl-2"] * 4 + ["gpl-3"] * 4
 
 
+def test_related_licenses_are_told_apart(spark):
+    grant = "you can redistribute it and/or modify it under the terms of the GNU"
+    rest = "General Public License as published by the Free Software Foundation, either version"
+    texts = {
+        f"This library is free software; {grant} Lesser {rest} 2.1 of the License, or any later version.": "lgpl-2.1",
+        f"This program is free software: {grant} Affero {rest} 3 of the License, or any later version.": "agpl-3",
+        f"This program is free software: {grant} {rest} 4 of the License.": "",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        "Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "cc-by-sa",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+        "Licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+    }
+    scanned = license_summary(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [r["labels"] for r in scanned.orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_matching_statistics_equal_direct_search():
+    rng = np.random.default_rng(3)
+    sequences = [rng.integers(0, 3, rng.integers(1, 12)).tolist() for _ in range(8)]
+    automaton = SuffixAutomaton(sequences)
+    for _ in range(50):
+        text = rng.integers(0, 4, 25).tolist()
+        for end, length, state in automaton.matches(text):
+            runs = {
+                number: max(n for n in range(end + 1) if any(s[i:i + n] == text[end - n:end] for i in range(len(s) + 1)))
+                for number, s in enumerate(sequences)
+            }
+            assert length == max(runs.values())
+            assert {k: n for k, (n, _) in automaton.runs(state, length, 1).items()} == {k: n for k, n in runs.items() if n}
+
+
 def test_secret_places_owners_and_redaction(spark):
     # all credentials are made up for this test
     own, copied = "0123456789abcdef01234567", "password: hunter2hunter2"
