@@ -57,3 +57,15 @@ def composed(c: ColumnOrName) -> Column:
         return texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
 
     return nfc(col(c))
+
+
+def without_accents(c: ColumnOrName) -> Column:
+    """Text without combining marks, also those that are part of a composed letter."""
+
+    @F.pandas_udf("string")
+    def plain(texts: pd.Series) -> pd.Series:
+        return texts.map(
+            lambda t: "".join(x for x in unicodedata.normalize("NFD", t) if not unicodedata.category(x).startswith("M")), na_action="ignore"
+        )
+
+    return plain(col(c))

@@ -265,6 +265,7 @@ stream_late_delivery_alerts = _stream_job("stream_late_delivery_alerts", "run_la
 stream_seller_daily_sales = _stream_job("stream_seller_daily_sales", "run_seller_daily_sales")
 stream_review_dedup = _stream_job("stream_review_dedup", "run_review_dedup")
 stream_unpaid_order_alerts = _stream_job("stream_unpaid_order_alerts", "run_unpaid_order_alerts")
+stream_person_sessions = _stream_job("stream_person_sessions", "run_person_sessions")
 
 
 # -- incremental maintenance --------------------------------------------------------
@@ -342,3 +343,35 @@ def review_terms_by_score(spark: SparkSession, staging_dir: str) -> DataFrame:
     from mercato.plans import review_terms
 
     return review_terms.terms_by_score(Staging.read(spark, staging_dir).reviews)
+
+
+def orders_under_way_by_hour(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Orders waiting at sellers and travelling with carriers at every hour."""
+    from mercato.plans import orders_under_way
+
+    return orders_under_way.orders_under_way_by_hour(Staging.read(spark, staging_dir).orders)
+
+
+def second_order_curve(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Share of people who ordered again within each number of days, by year of first order."""
+    from mercato.plans import second_orders
+
+    return second_orders.second_order_curve(warehouse(spark, staging_dir).fact_orders)
+
+
+def sales_cube(spark: SparkSession, staging_dir: str, root: str | None = None) -> DataFrame:
+    """Store sales cells by state, category and month and return every total over them."""
+    from mercato.plans import sales_cube as cubes
+    from mercato.streaming.sinks import BatchLog
+
+    wh, log = warehouse(spark, staging_dir), BatchLog(spark, root or scratch_path(spark, "sales_cube"))
+    cubes.add_sales(log, wh, wh.fact_item_lines, 0)
+    return cubes.cube(log)
+
+
+def city_spelling_pairs(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """City names of a state that differ by accents or one typing error."""
+    from mercato.plans import city_spelling
+
+    st = Staging.read(spark, staging_dir)
+    return city_spelling.city_spelling_pairs(st.customers, st.sellers)

@@ -14,14 +14,15 @@ row per hour; de-duplication keeps one key per distinct row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.measures import line_total
 from mercato.functions.parse import parse_int, parse_money, parse_timestamp
 from mercato.functions.text import blank_to_null, clean_text, fold_case, has_text
-from mercato.plans.loads import PAYMENT_TYPES, typed_orders
+from mercato.plans.loads import PAYMENT_TYPES, person_of_customer, typed_orders
 from mercato.runtime import join_path
+from mercato.sources.staging import read_staged
 from mercato.streaming.sinks import BATCH_COL, BatchLog, run_to_end, stream_staged
 
 LATE_AFTER_HOURS = 48
@@ -281,3 +282,71 @@ def run_unpaid_order_alerts(spark: SparkSession, landing_dir: str, root: str, ma
     alerts.commit(due, max(alerts.committed_batches(), default=-1) + 1)
     alerts.compact_if_needed(["order_id"], COMPACT_EVERY)
     return _current(alerts, ["order_id"], due)
+
+
+# -- sessions of activity per person ------------------------------------------------------
+SESSION_GAP_HOURS = 720
+
+
+def activity_stream(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Purchases, deliveries and reviews as they arrive; ``source_row`` tells rows of equal time apart."""
+    def event(kind: str, at):
+        return F.struct(F.lit(kind).alias("kind"), at.alias("at"))
+
+    placed = typed_orders(orders).select(
+        "order_id", "customer_id", F.lit(0).cast("long").alias("source_row"),
+        F.inline(F.array(event("purchase", F.col("purchase_ts")), event("delivery", F.col("delivered_customer_ts")))),
+    )
+    reviewed = reviews.select(
+        clean_text("order_id").alias("order_id"), F.lit(None).cast("string").alias("customer_id"),
+        F.xxhash64(*reviews.columns).alias("source_row"), F.lit("review").alias("kind"),
+        parse_timestamp("review_creation_date").alias("at"),
+    )
+    return placed.unionByName(reviewed)
+
+
+def person_sessions(events: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
+    """Sessions of events (``customer_unique_id``, ``at``, ``kind``) that follow each other within the gap."""
+    in_time = Window.partitionBy("customer_unique_id").orderBy("at")
+    apart = F.col("at") > F.lag("at").over(in_time) + F.expr(f"INTERVAL {int(gap_hours)} HOURS")
+    numbered = events.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "_session", F.sum("_apart").over(in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("customer_unique_id", "_session").agg(
+        F.min("at").alias("session_start"), F.max("at").alias("session_end"),
+        *[F.count_if(F.col("kind") == kind).alias(name)
+          for kind, name in (("purchase", "purchases"), ("delivery", "deliveries"), ("review", "reviews"))],
+    ).drop("_session")
+
+
+def run_person_sessions(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None,
+                        gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
+    """Log arriving events once, then renew the stored sessions of the people whom they concern.
+
+    A late event can join or lengthen sessions, so all sessions of its person are
+    replaced together.  A review finds its person through its order, whichever of
+    the two arrives first.  A run that stops between the two steps is made good by the next.
+    """
+    out, ckpt = _paths(root)
+    log, sessions = BatchLog(spark, join_path(root, "events")), BatchLog(spark, out)
+    stream = activity_stream(
+        stream_staged(spark, landing_dir, "stg_orders", max_files_per_trigger),
+        stream_staged(spark, landing_dir, "stg_reviews", max_files_per_trigger),
+    )
+    run_to_end(_start_upserts(stream, log, ckpt))
+    newest, done = max(log.committed_batches(), default=-1), max(sessions.committed_batches(), default=-1)
+    if newest > done:
+        arrived = log.read_all()
+        persons = person_of_customer(read_staged(spark, landing_dir, "stg_customers"))
+        # the order's purchase and delivery rows both name its customer
+        owners = arrived.where("customer_id IS NOT NULL").groupBy("order_id").agg(F.max("customer_id").alias("customer_id")).join(
+            persons, "customer_id").where("customer_unique_id IS NOT NULL").select("order_id", "customer_unique_id")
+        owned = arrived.drop("customer_id").join(owners, "order_id")
+        touched = owned.where(F.col(BATCH_COL) > done).select("customer_unique_id").distinct()
+        events = owned.where("at IS NOT NULL").join(touched, "customer_unique_id", "left_semi").select(
+            "customer_unique_id", "order_id", "kind", "at", "source_row").distinct()
+        sessions.commit(person_sessions(events, gap_hours), newest)
+    found = sessions.read_all()
+    if found is None:
+        return person_sessions(spark.createDataFrame([], "customer_unique_id string, at timestamp_ntz, kind string"), gap_hours)
+    latest = found.groupBy("customer_unique_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return found.join(latest, ["customer_unique_id", BATCH_COL]).drop(BATCH_COL)
