@@ -1,8 +1,9 @@
 """Toxicity grades by cumulative-link ordinal regression on sparse text features.
 
 A text has a feature for every distinct word and for every distinct word start
-in it.  All grades share one weight per feature; ordered thresholds on the sum
-of the weights divide the grades.  The model is fitted on a bounded sample of
+in it.  Only features typical of toxic texts have a weight, so that clean text
+around toxic words takes nothing away.  All grades share one weight per feature;
+ordered thresholds on the sum of the weights divide the grades.  The model is fitted on a bounded sample of
 labelled texts and sent to the tasks that score the corpus.
 """
 
@@ -60,13 +61,13 @@ def _with_features(texts: DataFrame) -> DataFrame:
 
 
 def _informative(sample: DataFrame, n_toxic: int, n_other: int, most: int) -> list[bytes]:
-    """Features whose rate differs most between the two labels, in units of its error."""
+    """Features that toxic texts have most more often than others, in units of the difference's error."""
     counts = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
         F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o")
     )
     total = n_toxic + n_other
     contrast = (
-        f"abs(t / {n_toxic} - o / {n_other}) / "
+        f"(t / {n_toxic} - o / {n_other}) / "
         f"sqrt(greatest((t + o) / {total} * (1 - (t + o) / {total}), 1e-9D) * (1D / {n_toxic} + 1D / {n_other}))"
     )
     chosen = counts.where(F.col("t") + F.col("o") >= max(2, total // 2000)).selectExpr("feature", f"{contrast} AS contrast")
@@ -76,7 +77,7 @@ def _informative(sample: DataFrame, n_toxic: int, n_other: int, most: int) -> li
 
 def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, n_features: int, n_grades: int, steps: int = 400,
                 ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and rising thresholds that maximise the likelihood of the grades.
+    """Weights, none below 0, and rising thresholds that maximise the likelihood of the grades.
 
     ``rows`` holds the feature numbers of each text.  The grade is above threshold
     k with probability sigmoid(score - threshold k).
@@ -109,6 +110,7 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, n_features: int, n_g
         moment = 0.9 * moment + 0.1 * gradient
         spread = 0.999 * spread + 0.001 * gradient**2
         values = values + 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-9)
+        values[:n_features] = np.maximum(values[:n_features], 0)
     shape = values[n_features:]
     return values[:n_features], np.cumsum(np.concatenate((shape[:1], np.exp(shape[1:]))))
 
