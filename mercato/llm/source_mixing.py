@@ -5,8 +5,8 @@ To make the numbers whole, documents meet in small groups of similar size: in
 turn, two documents with a fraction of a copy left exchange words at random
 until one of them holds a whole copy or none.  The one left over from each group
 goes on to the next level, so a source is reduced in a tree of groups instead of
-one long pass.  Words are only moved, never made or lost, so a source misses its
-target by less than one document.
+one long pass.  Words are only moved, never made or lost.  What the last document
+of a source holds goes to smaller ones, so that the source comes close to its target.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def _settle(units: DataFrame, seed: int, level: int) -> DataFrame:
 
     The carried unit and the next one exchange as many words as fill or empty
     one of them; the direction is random and leaves both expected sizes as they
-    were.  Larger documents come first, so that a small one tends to be left.
+    were.  The smaller of two documents is settled, so a large one tends to be left.
     Returns ``whole`` (row ids that got a whole copy) and ``rest`` (the unit that
     still holds a part, or NULL) for every group.
     """
@@ -95,9 +95,11 @@ def _settle(units: DataFrame, seed: int, level: int) -> DataFrame:
 def _buckets(units: DataFrame, group_size: int, level: int) -> DataFrame:
     """Deal units of similar size into groups of about ``group_size``.
 
-    A source with few units left forms a single group.
+    Each level takes sizes as similar that are twice as far apart, so that units
+    of a size of their own meet others in the end.  A source with few units left
+    forms a single group.
     """
-    classed = units.selectExpr("*", "CAST(2 * log2(size) AS int) AS class")
+    classed = units.selectExpr("*", f"CAST(2 * log2(size) / {2 ** level} AS int) AS class")
     counts = classed.groupBy("source", "class").agg(F.count("*").alias("n"))
     totals = counts.selectExpr("source AS s", "class AS c", "n", "sum(n) OVER (PARTITION BY source) AS n_source")
     return classed.join(totals, F.expr("source <=> s AND class = c")).selectExpr(
@@ -107,6 +109,25 @@ def _buckets(units: DataFrame, group_size: int, level: int) -> DataFrame:
     )
 
 
+def _fill(others: DataFrame, left: DataFrame) -> DataFrame:
+    """Row ids of documents that together hold about what is ``left`` at the root of each source.
+
+    Of ``others``, which got no copy so far, the largest of every power of two is
+    taken where it fits, from the largest down.  The root itself is taken if it is fuller than empty
+    and nothing smaller is there.
+    """
+    sizes = others.where("size > 0").groupBy("source", F.expr("CAST(log2(size) AS int)").alias("class")).agg(
+        F.max(F.struct("size", F.xxhash64("doc_id").alias("turn"), "row_id")).alias("doc"))
+    fitting = sizes.join(left.selectExpr("source AS s", f"held / {PARTS} AS missing", "row_id AS root", "2 * held >= size AS fuller"), F.expr("source <=> s"))
+    none = "CAST(array() AS array<bigint>)"
+    return fitting.groupBy("source", "missing", "root", "fuller").agg(
+        F.expr("sort_array(collect_list(doc), false)").alias("docs")
+    ).selectExpr("root", "fuller", f"""aggregate(docs, named_struct('missing', missing, 'taken', {none}), (acc, d) -> CASE
+        WHEN d.size <= acc.missing THEN named_struct('missing', acc.missing - d.size, 'taken', concat(acc.taken, array(d.row_id)))
+        ELSE acc END).taken AS taken""").selectExpr(
+        "explode(CASE WHEN size(taken) = 0 AND fuller THEN array(root) ELSE taken END) AS chosen")
+
+
 def mix_sources(
     spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     source_col: str = "source", weights: tuple[int, ...] = (5, 2, 1), budget: float = 1.5, max_copies: int = 2,
@@ -133,9 +154,10 @@ def mix_sources(
         "row_id", "doc_id", "source", "size", "source_size", "target",
         "CASE WHEN source_size > 0 THEN target / source_size ELSE 0D END AS share",
     )
+    number = "doc_id" if dict(rows.dtypes)["doc_id"] in ("bigint", "int", "smallint", "tinyint") else "xxhash64(doc_id)"
     units = share.selectExpr(
         "source", f"size * {PARTS} AS size", f"CAST(round((share - floor(share)) * size * {PARTS}) AS bigint) AS held",
-        "coalesce(doc_id, row_id) AS id", "row_id",
+        f"coalesce({number}, row_id) AS id", "row_id",
     ).where("held > 0 AND held < size")
     whole = []
     level = 0
@@ -147,10 +169,11 @@ def mix_sources(
         level += 1
         if (most or 0) <= 1:
             break
-    # what a source has left at the root goes to the nearer whole number
-    chosen = units.where("2 * held >= size").select(F.col("row_id").alias("chosen"))
-    for part in whole:
+    chosen = whole[0]
+    for part in whole[1:]:
         chosen = chosen.union(part)
+    chosen = stored(spark, chosen, "mix-chosen")
+    chosen = chosen.union(_fill(share.join(chosen, F.col("row_id") == F.col("chosen"), "left_anti"), units))
     return (
         share.join(chosen, F.col("row_id") == F.col("chosen"), "left")
         .selectExpr(

@@ -326,3 +326,27 @@ def test_one_text_in_a_new_language_changes_no_other(spark):
     before = languages(labelled)
     assert [before[i] for i in range(len(labelled))] == [lang for _, _, lang in labelled]
     assert languages([*labelled, finnish]) == before
+
+
+def test_clean_text_does_not_change_severity(spark):
+    # stand-ins for toxic words, made up for this test
+    bad, clean = ["blargh", "snarfy", "grumbo", "zonkit", "vexxle"], [words(i, 40) for i in range(400)]
+    rng = np.random.default_rng(4)
+    texts = [(i, t if i % 2 else f"{t} {' '.join(rng.choice(bad, 1 + i % 4))}", i % 2 == 0) for i, t in enumerate(clean)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic boolean")
+    model = fit_severity(spark, docs, docs.selectExpr("doc_id", "CAST(toxic AS int) AS toxic"))
+    asked = ["blargh", f"blargh {clean[1]} {clean[3]}", "blargh snarfy grumbo zonkit", f"{clean[5]} blargh snarfy grumbo zonkit {clean[7]}", clean[9]]
+    found = grade_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    severity = [r["severity"] for r in found]
+    assert severity[0] == severity[1] < severity[2] == severity[3] and found[0]["toxic"] and not found[4]["toxic"]
+
+
+@pytest.mark.parametrize("group_size", [2, 4, 256])
+def test_mixing_documents_of_very_different_sizes(spark, group_size):
+    rows = [(f"d{i}", "w " * (3 ** min(i, 9)), "a") for i in range(12)] + [(f"e{i}", "w " * (i + 1), "b") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    found = mix_sources(spark, docs, group_size=group_size).collect()
+    for source in "ab":
+        part = [r for r in found if r["doc_id"][0] == ("d" if source == "a" else "e")]
+        assert all(r["taken"] <= 2 * r["size"] for r in part)
+        assert abs(sum(r["taken"] for r in part) - part[0]["target"]) <= 0.05 * part[0]["target"]
