@@ -192,6 +192,8 @@ def redact_secrets(
     """
     numbered = stored(spark, with_row_id(docs, row_col), "secret-documents")
     live = _joined_spans(scan_secrets(spark, numbered, text_col=text_col, row_col=row_col, **options), row_col)
+    # stored, so that its size is known: a small table goes to the documents instead of them to it
+    live = stored(spark, live, "secret-cuts")
     # a name of its own keeps the list apart from a column of the documents
     joined = numbered.select(row_col, F.struct(*docs.columns).alias("doc")).join(live, row_col, "left")
     text = f"doc.`{text_col}`"
