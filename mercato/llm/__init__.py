@@ -2,7 +2,7 @@
 
 Each module holds one operator over a table of documents: quality rules,
 licence scans, secret scans, toxicity, language identification, packing, source
-mixing, repeated passages, order-sensitive fingerprints and near-duplicate
-removal.  ``mercato.llm.jobs`` runs them with production parameters on the
+mixing, repeated passages, order-sensitive fingerprints, near-duplicate removal,
+resampling towards a target and whitening of embeddings.  ``mercato.llm.jobs`` runs them with production parameters on the
 ``documents`` and related tables of a folder.
 """
