@@ -26,9 +26,15 @@ ERASED_COLUMNS: dict[str, list[str]] = {
     "dim.customers": [],
     "fact.orders": ["customer_id", "customer_unique_id"],
     "fact.order_customer": ["customer_id", "customer_unique_id", "customer_sk"],
+    "keys.customers": [],
 }
 
 
+def held_tables(store: TableStore) -> dict[str, list[str]]:
+    """The entries of ``ERASED_COLUMNS`` in ``store``; only a reloaded warehouse has a key table."""
+    return {name: emptied for name, emptied in ERASED_COLUMNS.items() if name != "keys.customers" or store.is_complete(name)}
+
+
 def copy_tables(st: Staging, store: TableStore) -> None:
     """Copy the staged tables that name people and load the warehouse tables that do."""
     for name in ERASED_COLUMNS:
@@ -59,7 +65,7 @@ def _without(df: DataFrame, ids: DataFrame, key: Column, emptied: list[str]) ->
 
 def erased_tables(store: TableStore, people: DataFrame) -> dict[str, DataFrame]:
     """The tables as they are without the people (``customer_unique_id``, clean)."""
-    tables = {name: store.read(name) for name in ERASED_COLUMNS}
+    tables = {name: store.read(name) for name in held_tables(store)}
     people = people.select("customer_unique_id").distinct()
     person, customer = clean_text("customer_unique_id"), clean_text("customer_id")
     ids = tables["stg_customers"].select(person.alias("_person"), customer.alias("_id")).join(
@@ -67,7 +73,7 @@ def erased_tables(store: TableStore, people: DataFrame) -> dict[str, DataFrame]:
     orders = tables["stg_orders"].select(clean_text("order_id").alias("_order"), customer.alias("_customer")).join(
         ids, F.col("_customer") == F.col("_id"), "left_semi").select("_order").distinct()
     by = {
-        "stg_customers": (people, person), "dim.customers": (people, person),
+        "stg_customers": (people, person), "dim.customers": (people, person), "keys.customers": (people, person),
         "stg_reviews": (orders, clean_text("order_id")),
     }
     return {
@@ -84,13 +90,13 @@ def _sizes(df: DataFrame, emptied: list[str]) -> tuple[int, int]:
 def erase_people(store: TableStore, people: DataFrame) -> DataFrame:
     """Erase people from all tables at once; rows left and rows erased per table."""
     run_id = new_run_id() + ERASURE_SUFFIX
-    before = {name: _sizes(store.read(name), emptied) for name, emptied in ERASED_COLUMNS.items()}
+    before = {name: _sizes(store.read(name), emptied) for name, emptied in held_tables(store).items()}
     store.write_text(join_path(store.root, RUNS_DIR, f"{run_id}.started"), run_id)
     for name, df in erased_tables(store, people).items():
         store.write(df, name, run_id)
     store.write_text(join_path(store.root, RUNS_DIR, f"{run_id}.done"), run_id)
     rows = []
-    for name, emptied in ERASED_COLUMNS.items():
+    for name, emptied in held_tables(store).items():
         left, filled = _sizes(store.read(name), emptied)
         rows.append((name, left, before[name][1] - filled))
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint, erased_rows bigint")

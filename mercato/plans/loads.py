@@ -345,27 +345,30 @@ LOAD_WIDTH_CHECKS = {
 }
 
 
-def with_stored_members(candidate: DataFrame, stored: DataFrame, natural: str, sk: str) -> DataFrame:
-    """Candidate rows with the key each member already has (``_stored_key``, else NULL).
+def key_table(name: str) -> str:
+    """Table with the surrogate key of every member that the dimension ``name`` ever had."""
+    return f"keys.{name.split('.')[1]}"
 
-    Stored members that the candidate lacks stay with their last attributes,
-    because facts may still carry their keys.
+
+def given_keys(store: TableStore, name: str) -> DataFrame | None:
+    """Natural and surrogate keys that ``store`` has given out for a dimension, or None.
+
+    A warehouse loaded once has no key table yet; its dimension has all of them.
     """
-    old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in [*candidate.columns, sk]])
-    both = candidate.withColumn("_current", F.lit(True)).join(old, F.col(natural) == F.col(f"_old_{natural}"), "full_outer")
-    return both.select(
-        *[F.when(F.col("_current"), F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in candidate.columns],
-        F.col(f"_old_{sk}").alias("_stored_key"),
-    )
+    (natural,), sk = KEY_ORDER[name]
+    for table in (key_table(name), name):
+        if store.is_complete(table):
+            return store.read(table).select(natural, sk)
+    return None
 
 
 def finish(candidate: DataFrame, spec: TableSpec, created_at=None, scratch: str | None = None,
-           stored: DataFrame | None = None) -> DataFrame:
+           given: DataFrame | None = None) -> DataFrame:
     """Add the dense surrogate key (if the table has one) and ``created_at``; cast.
 
     ``scratch`` is a new folder for the numbered rows (see ``surrogate_key``).
-    With the ``stored`` dimension, its M members keep their keys 1..M, and new
-    ones continue from M + 1 in the order of the natural key.
+    Members with a key in ``given`` keep it; new ones continue after the largest
+    given key, in the order of the natural key.
     """
     df = candidate
     if spec.name in KEY_ORDER:
@@ -373,10 +376,14 @@ def finish(candidate: DataFrame, spec: TableSpec, created_at=None, scratch: str
         # The remaining columns break ties, so keys stay deterministic even on
         # rows a check will reject (repeated natural keys).
         ties = [c for c in df.columns if c not in order_by]
-        if stored is not None:
-            df = with_stored_members(df, stored, order_by[0], sk)
-            order_by = [F.col("_stored_key").asc_nulls_last(), *order_by]
-        df = surrogate_key(df, order_by, sk, ties, scratch)
+        if given is None:
+            df = surrogate_key(df, order_by, sk, ties, scratch)
+        else:
+            newest = given.agg(F.coalesce(F.max(sk), F.lit(0))).first()[0]
+            df = df.join(given.withColumnRenamed(sk, "_given"), order_by[0], "left")
+            # New members come first, so their positions count from 1.
+            df = surrogate_key(df, [F.col("_given").asc_nulls_first(), *order_by], "_position", ties, scratch)
+            df = df.withColumn(sk, F.coalesce("_given", F.col("_position") + newest))
     return cast_to_spec(df.withColumn("created_at", load_timestamp(created_at)), spec)
 
 
@@ -387,12 +394,21 @@ def check(df: DataFrame, spec: TableSpec) -> None:
 
 def write_table(store: TableStore, candidate: DataFrame, spec: TableSpec, created_at=None,
                 run_id: str | None = None) -> None:
-    """Key, check and write one table; a dimension keeps the keys it has in ``store``."""
-    keeps_keys = spec.name in KEY_ORDER and spec.namespace == "dim" and store.is_complete(spec.name)
-    stored = store.read(spec.name, spec) if keeps_keys else None
+    """Key, check and write one table.
+
+    A dimension holds the members of the candidate only.  Those that left keep
+    their keys in the key table, which is written first: a load that stops in
+    between has given no key away.
+    """
+    lasting = spec.name in KEY_ORDER and spec.namespace == "dim"
+    given = given_keys(store, spec.name) if lasting else None
     with scratch_folder(store.spark, "keys") as scratch:
-        final = finish(candidate, spec, created_at, scratch, stored)
+        final = finish(candidate, spec, created_at, scratch, given)
         check(final, spec)
+        if given is not None:
+            members = final.select(*given.columns)
+            left = given.join(members, given.columns[0], "left_anti")
+            store.write(members.unionByName(left), key_table(spec.name), store.next_attempt(key_table(spec.name), run_id))
         store.write(final, spec.name, run_id)
 
 
@@ -413,8 +429,6 @@ def check_person_map(customers: DataFrame) -> None:
         raise LoadCheckError(f"fact.orders: customer_id mapped to several persons: {ids}")
 
 
-
-
 # -- the warehouse as DataFrames -------------------------------------------
 @dataclass
 class Warehouse:

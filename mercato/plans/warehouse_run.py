@@ -75,13 +75,6 @@ def _finished_path(store: TableStore, name: str, run_id: str) -> str:
     return join_path(store.table_dir(name), finished[-1])
 
 
-def _version_id(store: TableStore, name: str, run_id: str) -> str:
-    """``run_id`` for a first attempt, ``run_id-r<n>`` after a half-written attempt."""
-    attempts = [v for v in store.versions(name)
-                if v == VERSION_PREFIX + run_id or v.startswith(VERSION_PREFIX + run_id + "-r")]
-    return run_id if not attempts else f"{run_id}-r{len(attempts)}"
-
-
 def build(spark: SparkSession, staging: str | Staging, store: TableStore, run_id: str,
           created_at=None, register: bool = True) -> DataFrame:
     """Build every table of ``run_id`` that is not finished yet, in dependency order.
@@ -95,7 +88,7 @@ def build(spark: SparkSession, staging: str | Staging, store: TableStore, run_id
             continue
         spec = SPECS[name]
         loads.write_table(store, _candidate(name, st, store, run_id), spec, created_at,
-                          _version_id(store, name, run_id))
+                          store.next_attempt(name, run_id))
     store.write_text(join_path(store.root, RUNS_DIR, f"{run_id}.done"), run_id)
     if register:
         for name in BUILD_ORDER:
@@ -128,10 +121,12 @@ KEY_USE = {
 def reload(spark: SparkSession, staging: str | Staging, store: TableStore, created_at=None) -> DataFrame:
     """Load newer extracts into an existing warehouse and report every dimension key.
 
-    One row per member: its table, natural and surrogate key, whether the
-    warehouse did not have it before, and how many fact rows carry the key.
+    One row per member of the new extracts: its table, natural and surrogate key,
+    whether the warehouse never had it before, and how many fact rows carry the
+    key.  Members that the extracts lack leave the dimension and their fact rows
+    lose the key; if they return, they get it back.
     """
-    before = {name: store.read(name, SPECS[name]) if store.is_complete(name) else None for name in KEY_USE}
+    before = {name: loads.given_keys(store, name) for name in KEY_USE}
     full_load(spark, staging, store, created_at)
     report = None
     for name, (natural, sk, fact) in KEY_USE.items():

@@ -100,6 +100,14 @@ class TableStore:
         done = set(self.complete_versions(name))
         return [v for v in self.versions(name) if v not in done]
 
+    def next_attempt(self, name: str, run_id: str | None) -> str | None:
+        """``run_id`` for a first attempt to write a table, ``run_id-r<n>`` after others."""
+        if run_id is None:
+            return None
+        attempts = [v for v in self.versions(name)
+                    if v == VERSION_PREFIX + run_id or v.startswith(f"{VERSION_PREFIX}{run_id}-r")]
+        return run_id if not attempts else f"{run_id}-r{len(attempts)}"
+
     def unfinished_runs(self) -> list[str]:
         """Whole-warehouse builds that began but have not finished, oldest first."""
         files = self.list_files(join_path(self.root, RUNS_DIR))

@@ -90,7 +90,7 @@ def test_erasure_keeps_revenue_and_leaves_no_id(spark, data_dir, loaded):
     asked = spark.createDataFrame([(p,) for p in people], "customer_unique_id string")
     found = {r.table_name: r for r in erasure.erase_people(loaded, asked).collect()}
     assert found["dim.customers"].erased_rows == len(people) > 0
-    for name in erasure.ERASED_COLUMNS:
+    for name in erasure.held_tables(loaded):
         df = loaded.read(name)
         for column in {"customer_id", "customer_unique_id"} & set(df.columns):
             clean = F.trim(F.replace(F.col(column), F.lit('"'), F.lit("")))
@@ -105,7 +105,7 @@ def test_erasure_keeps_revenue_and_leaves_no_id(spark, data_dir, loaded):
 
 
 def test_a_stopped_erasure_changes_no_table(loaded, monkeypatch):
-    before = {name: loaded.current_path(name) for name in erasure.ERASED_COLUMNS}
+    before = {name: loaded.current_path(name) for name in erasure.held_tables(loaded)}
     people = erasure.past_retention(loaded.read("dim.customers"), loaded.read("fact.orders"))
     write, written = TableStore.write, []
 

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.plans import analytics, loads, reports, warehouse_run
+from mercato.plans import analytics, erasure, loads, reports, warehouse_run
 from mercato.plans.loads import Warehouse
 from mercato.runtime import new_run_id
 from mercato.sources.staging import Staging
@@ -45,20 +45,43 @@ def test_reload_keeps_keys_and_facts_follow(spark, data_dir, tmp_path):
               for name, (natural, sk, _) in warehouse_run.KEY_USE.items()}
 
     first = st.products.limit(1).withColumn("product_id", F.lit("!new"))
-    gone = sorted(before["dim.products"])[0]
-    products = st.products.where(~F.col("product_id").contains(gone)).unionByName(first)
+    clean_id = F.trim(F.replace(F.col("product_id"), F.lit('"'), F.lit("")))
+    sold = store.read("fact.item_lines").where("product_sk IS NOT NULL").orderBy("product_id").first()
+    gone, gone_key = sold["product_id"], sold["product_sk"]
+    products = st.products.where(clean_id != gone).unionByName(first)
     sellers = st.sellers.unionByName(st.sellers.limit(1).withColumn("seller_id", F.lit("!new")))
     newer = dataclasses.replace(st, products=products, sellers=sellers)
     for _ in range(2):
         report = {(r.table_name, r.natural_key): r for r in warehouse_run.reload(spark, newer, store).collect()}
         for name, keys in before.items():
-            assert all(report[name, natural].surrogate_key == sk for natural, sk in keys.items())
+            assert all(report[name, natural].surrogate_key == sk for natural, sk in keys.items() if natural != gone)
         assert report["dim.products", "!new"].surrogate_key == len(before["dim.products"]) + 1
         assert report["dim.sellers", "!new"].fact_rows == 0
     assert not any(r.is_new for r in report.values())
 
+    assert ("dim.products", gone) not in report
     lines, products = store.read("fact.item_lines"), store.read("dim.products").withColumnRenamed("product_id", "p")
     assert lines.join(products, "product_sk").where("p <> product_id").count() == 0
+    without = lines.where(F.col("product_id") == gone)
+    assert without.count() > 0 and without.where("product_sk IS NOT NULL").count() == 0
+
+    report = {(r.table_name, r.natural_key): r for r in warehouse_run.reload(spark, st, store).collect()}
+    assert report["dim.products", gone].surrogate_key == gone_key and not report["dim.products", gone].is_new
+    assert ("dim.products", "!new") not in report
+
+
+def test_a_reload_after_an_erasure_changes_no_key(spark, data_dir, tmp_path):
+    st = Staging.read(spark, os.path.join(data_dir, "sf0.001"))
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    erasure.copy_tables(st, store)
+    loads.load_dim_customers(st, store)
+    keys = dict(store.read("dim.customers").select("customer_unique_id", "customer_sk").collect())
+    erased = sorted(keys)[:3]
+    erasure.erase_people(store, spark.createDataFrame([(p,) for p in erased], "customer_unique_id string"))
+    assert store.read("keys.customers").where(F.col("customer_unique_id").isin(erased)).count() == 0
+    loads.load_dim_customers(dataclasses.replace(st, customers=store.read("stg_customers")), store)
+    left = dict(store.read("dim.customers").select("customer_unique_id", "customer_sk").collect())
+    assert left == {person: key for person, key in keys.items() if person not in erased}
 
 
 def test_tables_of_an_unfinished_build_are_invisible(spark, data_dir, tmp_path):
