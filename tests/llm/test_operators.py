@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from mercato.llm.license_scan import SuffixAutomaton, license_summary, scan_lice
 from mercato.llm.order_minhash import likeness, order_fingerprint
 from mercato.llm.packing import best_cuts, pack_documents
 from mercato.llm.quality_rules import quality_rules
-from mercato.llm.repeated_passages import repeated_passages
+from mercato.llm.repeated_passages import _compare, repeated_passages
 from mercato.llm.secret_scan import redact_secrets, scan_secrets, secret_summary
 from mercato.llm.simhash_dedup import fingerprint_links, remove_near_duplicates, simhash_groups
 from mercato.llm.source_mixing import mix_sources, source_targets, take_copies
@@ -350,3 +351,60 @@ def test_mixing_documents_of_very_different_sizes(spark, group_size):
         part = [r for r in found if r["doc_id"][0] == ("d" if source == "a" else "e")]
         assert all(r["taken"] <= 2 * r["size"] for r in part)
         assert abs(sum(r["taken"] for r in part) - part[0]["target"]) <= 0.05 * part[0]["target"]
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    """Small tables stay spread over all partitions, so that neighbours lie on both sides of borders."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_passages_of_many_texts_equal_a_search_of_all_windows(spark, many_partitions):
+    rng = np.random.default_rng(11)
+    passages = [words(100 + i, int(rng.integers(45, 90))).split() for i in range(8)]
+    texts = []
+    for i in range(150):
+        text = words(1000 + i, int(rng.integers(0, 60))).split()
+        for _ in range(int(rng.integers(0, 4))):
+            passage = passages[0 if rng.random() < 0.5 else int(rng.integers(8))]
+            begin, end = sorted(rng.integers(0, len(passage) + 1, 2)) if rng.random() < 0.3 else (0, len(passage))
+            text += passage[begin:end] + words(int(rng.integers(1 << 30)), int(rng.integers(0, 5))).split()
+        texts.append(" ".join(text))
+    texts += texts[:20]
+    owners = {}
+    for text in set(texts):
+        w = text.split()
+        for k in range(len(w) - 49):
+            owners.setdefault(tuple(w[k:k + 50]), set()).add(text)
+    expected = {}
+    for i, text in enumerate(texts):
+        w = text.split()
+        starts = range(len(w) - 49) if texts.count(text) > 1 else [
+            k for k in range(len(w) - 49) if len(owners[tuple(w[k:k + 50])]) > 1]
+        if starts:
+            expected[i] = {k + j for k in starts for j in range(50)}
+    found = repeated_passages(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: {k for p in r["passages"] for k in range(p["start"], p["end"])} for r in found} == expected
+
+
+@pytest.mark.parametrize("size", [1, 3, 50])
+def test_neighbours_are_compared_over_batches_and_partitions(size):
+    """Rows are cut into partitions and batches at every place; only runs with several texts match."""
+    rng = np.random.default_rng(size)
+    rows = sorted({(int(r), int(t), int(p)) for r, t, p in zip(rng.integers(0, 12, 60), rng.integers(0, 3, 60), rng.integers(0, 9, 60))})
+    texts = {run: {t for r, t, _ in rows if r == run} for run, _, _ in rows}
+    for cut in range(len(rows)):
+        given = []
+        for part in (rows[:cut], rows[cut:]):
+            batches = [part[k:k + size] for k in range(0, len(part), size)]
+            arrow = (pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*b)], ["run", "text", "place"]) for b in batches)
+            given += [r for b in _compare(arrow) for r in b.to_pylist()]
+        ends = {}
+        for r in given:
+            if r["place"] is None:
+                ends.setdefault(r["run"], set()).add(r["text"])
+        found = [(r["run"], r["text"], r["place"]) for r in given
+                 if r["place"] is not None and (r["sure"] or len(ends[r["run"]]) > 1)]
+        assert sorted(found) == [r for r in rows if len(texts[r[0]]) > 1]
