@@ -2,25 +2,20 @@
 
 A document is compared with the typical document of its language in two
 respects: the share of characters in each character class, and the share of
-each common word among its words.  The Jensen-Shannon distance (0 to 1) to the
+each common word of the language among its words.  The Jensen-Shannon distance (0 to 1) to the
 reference tells unusual text, such as tables, symbol noise or shouting, from
 prose.  Short texts have unreliable histograms and are not judged by them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.tables import stored
 
-#: Frequent function words of each supported language.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "a", "in", "is", "that", "it", "was", "for", "on"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist", "des", "ein"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un"],
-}
+#: Common words that are compared, for each language.
+COMMON_WORDS = 12
 
 SPACE = r"[\\x20\\x09-\\x0D]"
 
@@ -34,11 +29,19 @@ def _js_distance(p: str, q: str) -> str:
     )
 
 
+def _same_window(a: str, b: str) -> str:
+    """SQL: entries ``a`` and ``b`` of ``windows`` have equal hashes and equal words."""
+    place = "CAST(windows[{}] & (shiftleft(1L, bits) - 1) AS int) + {}"
+    words = " AND ".join(f"words[{place.format(a, i)}] = words[{place.format(b, i)}]" for i in range(3))
+    return f"(shiftright(windows[{a}] ^ windows[{b}], bits) = 0 AND {words})"
+
+
 def base_counts(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Counts over the whole of ``body``: words, symbols, repeated lines and repeated windows.
 
     A window is three consecutive words.  Its hash shares a long with its
-    position, so that sorting longs brings equal windows together.
+    position, so that sorting longs brings equal windows together; their words
+    are compared where the hashes agree.
     """
     words = rows.selectExpr(*keep, "body", f"array_remove(split(body, '{SPACE}+'), '') AS words")
     sized = words.selectExpr(
@@ -55,8 +58,8 @@ def base_counts(rows: DataFrame, keep: list[str]) -> DataFrame:
     repeated = windows.selectExpr(
         "*",
         "CASE WHEN n_words > 3 THEN filter(sequence(0, size(windows) - 1), "
-        "k -> (k > 0 AND shiftright(windows[k] ^ windows[greatest(k - 1, 0)], bits) = 0) "
-        "OR (k < size(windows) - 1 AND shiftright(windows[k] ^ windows[least(k + 1, size(windows) - 1)], bits) = 0)) "
+        f"k -> (k > 0 AND {_same_window('k', 'greatest(k - 1, 0)')}) "
+        f"OR (k < size(windows) - 1 AND {_same_window('k', 'least(k + 1, size(windows) - 1)')})) "
         "ELSE CAST(array() AS array<int>) END AS again",
     )
     return repeated.selectExpr(
@@ -69,12 +72,24 @@ def base_counts(rows: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def common_words(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``lang`` and ``common``: the words found in most texts of each language.
+
+    A text counts once for each of its words, so repetition inside a text has no
+    weight.  Words with other characters than letters are left out, and texts
+    without a language (``''``) have no common words.
+    """
+    found = rows.where("lang <> ''").selectExpr(
+        "lang", f"explode(array_distinct(array_remove(split(lower(body), '{SPACE}+'), ''))) AS word"
+    ).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("texts")).where(r"word RLIKE '^[\\p{L}\\p{M}]+$'")
+    by_use = Window.partitionBy("lang").orderBy(F.desc("texts"), "word")
+    top = found.withColumn("place", F.row_number().over(by_use)).where(f"place <= {COMMON_WORDS}")
+    return stored(spark, top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common")), "quality-words")
+
+
 def _histograms(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Shares of the character classes and of the language's common words."""
-    common = F.expr("CAST(array() AS array<string>)")
-    for lang, words in COMMON_WORDS.items():
-        common = F.when(F.col("lang") == lang, F.array(*[F.lit(w) for w in words])).otherwise(common)
-    counted = rows.withColumn("common", common).selectExpr(
+    counted = rows.selectExpr(
         *keep, "n_words", "common", "filter(transform(words, w -> lower(w)), w -> array_contains(common, w)) AS seen",
         r"length(regexp_replace(body, '[^\\p{Lu}]+', '')) AS upper",
         r"length(regexp_replace(body, '[^\\p{N}]+', '')) AS digits",
@@ -104,17 +119,21 @@ def quality_rules(
     The references are the mean histograms over all documents of a language that
     pass the base rules.  Texts shorter than ``min_chars`` characters are not
     compared by character classes, texts with fewer than ``min_common_words``
-    words not by common words; languages without a list of common words are
-    compared by character classes only.  NULL texts count as empty and fail the
-    base rules; a NULL language forms a group of its own.  Repeated rows are
-    judged one by one, extra columns are ignored, an empty table gives no rows.
+    words not by common words.  NULL texts count as empty and fail the base rules;
+    rows with a NULL language form a group of their own, which is compared by
+    character classes only.  Repeated rows are judged one by one, extra columns are
+    ignored, an empty table gives no rows.
     """
     rows = docs.select(
         docs[id_col].alias("doc_id"), F.coalesce(docs[lang_col], F.lit("")).alias("lang"),
         F.coalesce(docs[text_col], F.lit("")).alias("body"),
     )
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    based = base_counts(rows, ["doc_id", "lang"]).selectExpr(
+    # Small unless there are very many languages, so the planner broadcasts it.
+    rows = rows.join(common_words(spark, rows), "lang", "left").withColumn(
+        "common", F.coalesce("common", F.expr("CAST(array() AS array<string>)"))
+    )
+    based = base_counts(rows, ["doc_id", "lang", "common"]).selectExpr(
         "*", f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words AS base_failed",
         "length(body) AS n_chars",
     )
@@ -123,7 +142,7 @@ def quality_rules(
         rows.where("NOT base_failed").groupBy("lang")
         .agg(
             _mean_histogram("char_shares", 5).alias("char_reference"),
-            _mean_histogram("word_shares", 1 + max(map(len, COMMON_WORDS.values()))).alias("word_reference"),
+            _mean_histogram("word_shares", 1 + COMMON_WORDS).alias("word_reference"),
         )
     )
     judged = rows.join(reference, "lang", "left").selectExpr(

@@ -83,6 +83,46 @@ def test_quality_counts(spark, docs, rows):
     assert not any(r["kept"] and r["base_failed"] for r in found)
 
 
+def js_distance(p, q):
+    both = [(a, b) for a, b in zip(p, q)]
+    part = [x * np.log2(2 * x / (a + b)) for a, b in both for x in (a, b) if x > 0]
+    return max(0.0, sum(part) / 2) ** 0.5
+
+
+def test_quality_distances_equal_a_direct_computation(spark):
+    """Two made-up languages; the common words of each come from its own texts."""
+    rng = np.random.default_rng(3)
+    vocabulary = {lang: [f"{lang}{chr(97 + i)}{chr(97 + i % 7)}" for i in range(26)] for lang in ("xx", "yy")}
+    rows = []
+    for i in range(60):
+        lang = ("xx", "yy", None)[i % 3]
+        known = vocabulary[lang or "xx"]
+        text = [known[min(int(rng.exponential(6)), 25)] for _ in range(int(rng.integers(90, 200)))] + [f"W{rng.integers(99)}!"]
+        rows.append((i, " ".join(text), lang))
+    rows += [(60, "# 12 | 34 | 56 " * 5 + words(9, 150), "xx"), (61, "xxaa", "xx")]
+    found = {r["doc_id"]: r for r in quality_rules(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+
+    def shares(text, common):
+        w = text.lower().split()
+        counts = [w.count(c) for c in common]
+        kinds = Counter("upper" if c.isupper() else "digit" if c.isdigit() else "blank" if c == " " else "rest" if c.isalpha() else "mark" for c in text)
+        return [kinds[k] / len(text) for k in ("upper", "digit", "mark", "blank", "rest")], [c / len(w) for c in [*counts, len(w) - sum(counts)]]
+
+    for lang in ("xx", "yy", None):
+        texts = {i: t for i, t, x in rows if x == lang}
+        used = Counter(w for t in texts.values() for w in set(t.lower().split()) if w.isalpha())
+        common = sorted(sorted(used, key=lambda w: (-used[w], w))[:12]) if lang else []
+        each = {i: shares(t, common) for i, t in texts.items()}
+        good = [each[i] for i in texts if not found[i]["base_failed"]]
+        chars, common_shares = (np.mean([g[k] for g in good], axis=0) for k in (0, 1))
+        for i, text in texts.items():
+            expected = js_distance(each[i][0], chars) if len(text) >= 200 else None
+            assert found[i]["char_distance"] == pytest.approx(expected, abs=1e-9)
+            expected = js_distance(each[i][1], common_shares) if lang and len(text.split()) >= 100 else None
+            assert found[i]["word_distance"] == pytest.approx(expected, abs=1e-9)
+    assert not found[60]["kept"] and not found[61]["kept"]
+
+
 def test_license_places_and_labels(spark):
     text = "Under the MIT license; under the mit-license. This work is licensed under the GNU General Public License, version 3."
     scanned = scan_licenses(spark.createDataFrame([(1, text), (2, None), (3, "the and of to use this software")], "doc_id bigint, text string"))
