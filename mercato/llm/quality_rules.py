@@ -90,7 +90,7 @@ def common_words(spark: SparkSession, rows: DataFrame) -> DataFrame:
 def _histograms(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Shares of the character classes and of the language's common words."""
     counted = rows.selectExpr(
-        *keep, "n_words", "common", "filter(transform(words, w -> lower(w)), w -> array_contains(common, w)) AS seen",
+        *keep, "n_words", "common", f"filter(split(lower(body), '{SPACE}+'), w -> array_contains(common, w)) AS seen",
         r"length(regexp_replace(body, '[^\\p{Lu}]+', '')) AS upper",
         r"length(regexp_replace(body, '[^\\p{N}]+', '')) AS digits",
         r"length(regexp_replace(body, '[\\p{L}\\p{N}\\s]+', '')) AS marks",
