@@ -3,6 +3,10 @@
 The changed tables are written as new versions of one run.  Readers see none of
 them before the run is marked as done, and all of them after, so a failure
 leaves every table as it was and the erasure is simply run again.
+
+The ids to erase are found once and stored for the run.  They are few beside the
+tables, so they are sent to the tables' rows rather than the rows to them; a list
+too long for memory is joined by a shuffle instead.
 """
 
 from __future__ import annotations
@@ -12,12 +16,15 @@ from pyspark.sql import functions as F
 
 from mercato.functions.text import clean_text
 from mercato.plans import loads
-from mercato.runtime import join_path, new_run_id
+from mercato.runtime import COMPRESSION, join_path, new_run_id, scratch_folder
 from mercato.sources.staging import Staging
 from mercato.sources.store import ERASURE_SUFFIX, RUNS_DIR, TableStore
 
 RETENTION_MONTHS = 24
 
+# Longest list of ids that every executor holds in memory, about 250 MB.
+HELD_IDS = 2_000_000
+
 # What is emptied in rows that stay; an entry without columns loses its rows.
 ERASED_COLUMNS: dict[str, list[str]] = {
     "stg_customers": [],
@@ -63,15 +70,25 @@ def _without(df: DataFrame, ids: DataFrame, key: Column, emptied: list[str]) ->
     ])
 
 
-def erased_tables(store: TableStore, people: DataFrame) -> dict[str, DataFrame]:
-    """The tables as they are without the people (``customer_unique_id``, clean)."""
+def _listed(ids: DataFrame, folder: str) -> DataFrame:
+    """The distinct ids, stored in the new ``folder`` and marked for a broadcast if memory holds them."""
+    ids.distinct().write.option("compression", COMPRESSION).parquet(folder)
+    stored = ids.sparkSession.read.schema(ids.schema).parquet(folder)
+    return F.broadcast(stored) if stored.count() <= HELD_IDS else stored
+
+
+def erased_tables(store: TableStore, people: DataFrame, scratch: str) -> dict[str, DataFrame]:
+    """The tables as they are without the people (``customer_unique_id``, clean).
+
+    The ids concerned stay in ``scratch``, a new folder, as long as the tables are in use.
+    """
     tables = {name: store.read(name) for name in held_tables(store)}
-    people = people.select("customer_unique_id").distinct()
+    people = _listed(people.select("customer_unique_id"), join_path(scratch, "people"))
     person, customer = clean_text("customer_unique_id"), clean_text("customer_id")
-    ids = tables["stg_customers"].select(person.alias("_person"), customer.alias("_id")).join(
-        people, F.col("_person") == people["customer_unique_id"], "left_semi").select("_id").distinct()
-    orders = tables["stg_orders"].select(clean_text("order_id").alias("_order"), customer.alias("_customer")).join(
-        ids, F.col("_customer") == F.col("_id"), "left_semi").select("_order").distinct()
+    ids = _listed(tables["stg_customers"].select(person.alias("_person"), customer.alias("_id")).join(
+        people, F.col("_person") == people["customer_unique_id"], "left_semi").select("_id"), join_path(scratch, "ids"))
+    orders = _listed(tables["stg_orders"].select(clean_text("order_id").alias("_order"), customer.alias("_customer")).join(
+        ids, F.col("_customer") == F.col("_id"), "left_semi").select("_order"), join_path(scratch, "orders"))
     by = {
         "stg_customers": (people, person), "dim.customers": (people, person), "keys.customers": (people, person),
         "stg_reviews": (orders, clean_text("order_id")),
@@ -92,8 +109,9 @@ def erase_people(store: TableStore, people: DataFrame) -> DataFrame:
     run_id = new_run_id() + ERASURE_SUFFIX
     before = {name: _sizes(store.read(name), emptied) for name, emptied in held_tables(store).items()}
     store.write_text(join_path(store.root, RUNS_DIR, f"{run_id}.started"), run_id)
-    for name, df in erased_tables(store, people).items():
-        store.write(df, name, run_id)
+    with scratch_folder(store.spark, "erasure") as scratch:
+        for name, df in erased_tables(store, people, scratch).items():
+            store.write(df, name, run_id)
     store.write_text(join_path(store.root, RUNS_DIR, f"{run_id}.done"), run_id)
     rows = []
     for name, emptied in held_tables(store).items():

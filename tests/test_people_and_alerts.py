@@ -104,6 +104,24 @@ def test_erasure_keeps_revenue_and_leaves_no_id(spark, data_dir, loaded):
     assert {r.table_name: r.row_count for r in again} == {name: r.row_count for name, r in found.items()}
 
 
+@pytest.mark.parametrize("held", [erasure.HELD_IDS, 0])
+def test_an_erasure_moves_rows_only_for_a_long_list(spark, loaded, tmp_path, monkeypatch, held):
+    people = erasure.past_retention(loaded.read("dim.customers"), loaded.read("fact.orders"))
+    monkeypatch.setattr(erasure, "HELD_IDS", held)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = erasure.erased_tables(loaded, people, str(tmp_path / "ids"))
+        for name, df in tables.items():
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert ("Exchange hashpartitioning" in plan) == (held == 0), name
+        counts = {name: erasure._sizes(df, erasure.ERASED_COLUMNS[name]) for name, df in tables.items()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    erasure.erase_people(loaded, people)
+    assert counts == {name: erasure._sizes(loaded.read(name), erasure.ERASED_COLUMNS[name]) for name in counts}
+
+
 def test_a_stopped_erasure_changes_no_table(loaded, monkeypatch):
     before = {name: loaded.current_path(name) for name in erasure.held_tables(loaded)}
     people = erasure.past_retention(loaded.read("dim.customers"), loaded.read("fact.orders"))
