@@ -53,10 +53,18 @@ def check_width(df: DataFrame, widths: dict[str, int]) -> DataFrame:
     return df.agg(*over_width_counts(widths))
 
 
-def violations(df: DataFrame, spec: TableSpec, check_widths: dict[str, int] | None = None) -> list[str]:
-    """Human-readable constraint violations of ``df`` against ``spec``."""
+def violations(df: DataFrame, spec: TableSpec, check_widths: dict[str, int] | None = None,
+               repeat: str | None = None) -> list[str]:
+    """Human-readable constraint violations of ``df`` against ``spec``.
+
+    ``repeat`` names a column that already counts the rows of each key from 1 upwards.
+    """
     problems: list[str] = []
-    dupes = check_unique(df, spec.key).limit(5).collect()
+    if repeat:
+        repeated = df.where(F.col(repeat) > 1).groupBy(*spec.key).agg(F.max(repeat).alias("occurrences"))
+    else:
+        repeated = check_unique(df, spec.key)
+    dupes = repeated.limit(5).collect()
     if dupes:
         shown = ", ".join(
             "|".join("" if r[k] is None else str(r[k]) for k in spec.key) + f" x{r['occurrences']}"
@@ -79,8 +87,9 @@ def violations(df: DataFrame, spec: TableSpec, check_widths: dict[str, int] | No
     return problems
 
 
-def validate(df: DataFrame, spec: TableSpec, check_widths: dict[str, int] | None = None) -> None:
+def validate(df: DataFrame, spec: TableSpec, check_widths: dict[str, int] | None = None,
+             repeat: str | None = None) -> None:
     """Raise ``LoadCheckError`` if ``df`` breaks a constraint of ``spec``."""
-    problems = violations(df, spec, check_widths)
+    problems = violations(df, spec, check_widths, repeat)
     if problems:
         raise LoadCheckError("; ".join(problems))

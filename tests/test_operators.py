@@ -58,3 +58,10 @@ def test_not_null_and_width_counts(spark):
     df = spark.createDataFrame([("SP", "a"), (None, "b"), ("BRASIL", None)], "state string, city string")
     assert tuple(check_not_null(df, ["state", "city"]).first()) == (1, 1)
     assert tuple(check_width(df, {"state": 2, "city": 1}).first()) == (1, 0)
+
+
+def test_surrogate_key_counts_rows_of_equal_keys(spark):
+    rows = [("b", 1), ("a", 2), ("b", 3), (None, 4), ("b", 2), (None, 5)]
+    df = spark.createDataFrame(rows, "id string, v int").repartition(3)
+    got = surrogate_key(df, ["id"], "sk", ["v"], repeat="n").orderBy("sk").collect()
+    assert [(r.id, r.v, r.n) for r in got] == [(None, 4, 1), (None, 5, 2), ("a", 2, 1), ("b", 1, 1), ("b", 2, 2), ("b", 3, 3)]

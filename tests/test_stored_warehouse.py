@@ -6,6 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from mercato.operators.keys import surrogate_key
+from mercato.operators.quality import LoadCheckError
 from mercato.plans import analytics, erasure, loads, reports, warehouse_run
 from mercato.plans.loads import Warehouse
 from mercato.runtime import new_run_id
@@ -95,3 +97,28 @@ def test_tables_of_an_unfinished_build_are_invisible(spark, data_dir, tmp_path):
     assert store.current_path("dim.sellers") == shown
     store.write_text(f"{store.root}/_runs/{run_id}.done", run_id)
     assert store.current_path("dim.sellers") != shown
+
+
+def test_a_load_refuses_repeated_and_missing_order_ids(spark, data_dir, tmp_path):
+    """The repeated and the empty order id are made up for the test."""
+    st = Staging.read(spark, os.path.join(data_dir, "sf0.001"))
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    one = st.orders.limit(1).localCheckpoint()
+    twice = dataclasses.replace(st, orders=st.orders.unionByName(one))
+    with pytest.raises(LoadCheckError, match="repeated key .* x2"):
+        loads.load_fact_orders(twice, store)
+    missing = dataclasses.replace(st, orders=st.orders.unionByName(one.withColumn("order_id", F.lit(None).cast("string"))))
+    with pytest.raises(LoadCheckError, match="1 NULL value"):
+        loads.load_fact_orders(missing, store)
+    assert not store.versions("fact.orders")
+
+
+def test_the_order_fact_is_stored_once(spark, data_dir, tmp_path, monkeypatch):
+    """A load's intermediate rows hold the order ids and their numbers, not the whole fact."""
+    numbered = []
+    monkeypatch.setattr(loads, "surrogate_key", lambda df, *a, **b: numbered.append(df.columns) or surrogate_key(df, *a, **b))
+    st = Staging.read(spark, os.path.join(data_dir, "sf0.001"))
+    fact = loads.load_fact_orders(st, TableStore(spark, str(tmp_path / "warehouse")))
+    assert numbered == [["order_id"]]
+    rows = fact.orderBy("order_id").select("order_sk", "order_id").collect()
+    assert [r.order_sk for r in rows] == list(range(1, len(rows) + 1)) and len(rows) == st.orders.count()
