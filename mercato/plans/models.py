@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mercato.plans.analytics import rfm_values
 from mercato.plans.loads import Warehouse
+from mercato.runtime import COMPRESSION, scratch_path
 
 REGRESSION_TERMS = ["delivery_delay_days", "delivery_days", "items_value", "freight_value", "item_count"]
 CLASSIFIER_TERMS = ["promised_days", "items_value", "freight_value", "item_count"]
@@ -112,11 +113,30 @@ def customer_rfm_segments(wh: Warehouse, k: int = SEGMENTS, seed: int = SEED) ->
     Returns one row per person with the segment number (segments are numbered
     by ascending mean spend, so 0 is the lowest-spend group) and the three
     measures.
+
+    Scaling, clustering and assigning each pass over the people, so their
+    measures are computed once and kept in memory and on disk meanwhile.  The
+    assigned rows stay in the shared scratch folder.
     """
+    values = rfm_values(wh).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found, folder = _clustered(values, k, seed), scratch_path(values.sparkSession, "segments")
+        found.write.option("compression", COMPRESSION).parquet(folder)
+    finally:
+        values.unpersist()
+    assigned = values.sparkSession.read.schema(found.schema).parquet(folder)
+    order = assigned.groupBy("cluster").agg(F.avg("monetary").alias("_spend"))
+    ranked = order.select("cluster", (F.row_number().over(Window.orderBy("_spend", "cluster")) - 1).alias("segment"))
+    return assigned.join(F.broadcast(ranked), "cluster").select(
+        "customer_unique_id", F.col("segment").cast("int").alias("segment"),
+        "recency_days", "frequency", "monetary")
+
+
+def _clustered(values: DataFrame, k: int, seed: int) -> DataFrame:
+    """The people with the number of their cluster."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    values = rfm_values(wh)
     logged = values.select(
         "customer_unique_id", "recency_days", "frequency", "monetary",
         F.log1p(F.greatest(F.col("recency_days"), F.lit(0)).cast("double")).alias("lr"),
@@ -130,10 +150,5 @@ def customer_rfm_segments(wh: Warehouse, k: int = SEGMENTS, seed: int = SEED) ->
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(training)
     finally:
         training.unpersist()
-    assigned = model.transform(scaled).select(
+    return model.transform(scaled).select(
         "customer_unique_id", "recency_days", "frequency", "monetary", "cluster")
-    order = assigned.groupBy("cluster").agg(F.avg("monetary").alias("_spend"))
-    ranked = order.select("cluster", (F.row_number().over(Window.orderBy("_spend", "cluster")) - 1).alias("segment"))
-    return assigned.join(F.broadcast(ranked), "cluster").select(
-        "customer_unique_id", F.col("segment").cast("int").alias("segment"),
-        "recency_days", "frequency", "monetary")

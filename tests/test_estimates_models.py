@@ -127,3 +127,4 @@ def test_segments_cover_every_dated_person(setup):
     assert seg.count() == people
     assert seg.select("customer_unique_id").distinct().count() == people
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(models.SEGMENTS))
+    assert not any("stg_" in path for path in seg.inputFiles()), "the measures are computed once, not again for every pass"
