@@ -43,7 +43,7 @@ def reset_namespaces(spark: SparkSession, store: TableStore) -> None:
 def _candidate(name: str, st: Staging, store: TableStore, run_id: str) -> DataFrame:
     """Candidate rows of one table; later tables read this run's earlier tables."""
     def this_run(dep: str) -> DataFrame:
-        return store.spark.read.schema(SPECS[dep].schema).parquet(_finished_path(store, dep, run_id))
+        return _this_run(store, dep, run_id)
 
     if name == "dim.customers":
         return loads.dim_customers_candidate(st.customers, st.orders)
@@ -75,6 +75,10 @@ def _finished_path(store: TableStore, name: str, run_id: str) -> str:
     return join_path(store.table_dir(name), finished[-1])
 
 
+def _this_run(store: TableStore, name: str, run_id: str) -> DataFrame:
+    return store.spark.read.schema(SPECS[name].schema).parquet(_finished_path(store, name, run_id))
+
+
 def build(spark: SparkSession, staging: str | Staging, store: TableStore, run_id: str,
           created_at=None, register: bool = True) -> DataFrame:
     """Build every table of ``run_id`` that is not finished yet, in dependency order.
@@ -86,9 +90,9 @@ def build(spark: SparkSession, staging: str | Staging, store: TableStore, run_id
     for name in BUILD_ORDER:
         if _finished_versions(store, name, run_id):
             continue
-        spec = SPECS[name]
-        loads.write_table(store, _candidate(name, st, store, run_id), spec, created_at,
-                          store.next_attempt(name, run_id))
+        checked = _this_run(store, "fact.orders", run_id).select("order_id") if name == "fact.order_customer" else None
+        loads.write_table(store, _candidate(name, st, store, run_id), SPECS[name], created_at,
+                          store.next_attempt(name, run_id), checked)
     store.write_text(join_path(store.root, RUNS_DIR, f"{run_id}.done"), run_id)
     if register:
         for name in BUILD_ORDER:
