@@ -28,8 +28,9 @@ from mercato.sources.staging import Staging
 from mercato.sources.store import ERASURE_SUFFIX, RUNS_DIR, VERSION_PREFIX, TableStore
 
 # Dependency order: dimensions and the order fact, then lines, calendar and bridge.
+# The customer dimension takes each person's order activity from the order fact.
 BUILD_ORDER = [
-    "dim.customers", "dim.sellers", "dim.products", "fact.orders",
+    "dim.sellers", "dim.products", "fact.orders", "dim.customers",
     "fact.item_lines", "dim.dates", "fact.order_customer",
 ]
 
@@ -46,14 +47,13 @@ def _candidate(name: str, st: Staging, store: TableStore, run_id: str) -> DataFr
         return _this_run(store, dep, run_id)
 
     if name == "dim.customers":
-        return loads.dim_customers_candidate(st.customers, st.orders)
+        return loads.dim_customers_of_fact(st.customers, this_run("fact.orders"))
     if name == "dim.sellers":
         return loads.dim_sellers_candidate(st.sellers)
     if name == "dim.products":
         return loads.dim_products_candidate(st.products, st.translations)
     if name == "fact.orders":
-        loads.check_person_map(st.customers)
-        return loads.fact_orders_candidate(st)
+        return loads.checked_fact_orders(st)
     if name == "fact.item_lines":
         return loads.fact_item_lines_candidate(st.items, this_run("dim.products"), this_run("dim.sellers"))
     if name == "dim.dates":
@@ -90,7 +90,11 @@ def build(spark: SparkSession, staging: str | Staging, store: TableStore, run_id
     for name in BUILD_ORDER:
         if _finished_versions(store, name, run_id):
             continue
-        checked = _this_run(store, "fact.orders", run_id).select("order_id") if name == "fact.order_customer" else None
+        checked = None
+        if name == "fact.orders":
+            checked = loads.order_ids(st.orders)
+        elif name == "fact.order_customer":
+            checked = _this_run(store, "fact.orders", run_id).select("order_id")
         loads.write_table(store, _candidate(name, st, store, run_id), SPECS[name], created_at,
                           store.next_attempt(name, run_id), checked)
     store.write_text(join_path(store.root, RUNS_DIR, f"{run_id}.done"), run_id)

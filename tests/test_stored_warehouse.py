@@ -122,3 +122,31 @@ def test_the_order_fact_is_stored_once(spark, data_dir, tmp_path, monkeypatch):
     assert numbered == [["order_id"]]
     rows = fact.orderBy("order_id").select("order_sk", "order_id").collect()
     assert [r.order_sk for r in rows] == list(range(1, len(rows) + 1)) and len(rows) == st.orders.count()
+
+
+def test_a_build_joins_customers_and_orders_once(spark, data_dir, tmp_path):
+    """The customer dimension takes its order activity from the order fact, with the same rows."""
+    st = Staging.read(spark, os.path.join(data_dir, "sf0.001"))
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    run_id = new_run_id()
+    warehouse_run.full_load(spark, st, store, run_id=run_id)
+    built = warehouse_run._candidate("dim.customers", st, store, run_id)
+    assert not any("stg_orders" in f for f in built.inputFiles())
+    staged = loads.dim_customers_candidate(st.customers, st.orders)
+    assert normalize(built.collect()) == normalize(staged.collect())
+
+
+def test_a_load_takes_one_person_per_customer_id(spark, data_dir, tmp_path):
+    """A copy of a customer row without person changes nothing; one with another person is refused (both made up)."""
+    st = Staging.read(spark, os.path.join(data_dir, "sf0.001"))
+    ordered = st.orders.orderBy("order_id").first()["customer_id"]
+    one = st.customers.where(F.col("customer_id") == ordered).limit(1).localCheckpoint()
+
+    def and_person(person):
+        return dataclasses.replace(st, customers=st.customers.unionByName(
+            one.withColumn("customer_unique_id", F.lit(person).cast("string"))))
+
+    fact = loads.load_fact_orders(and_person(None), TableStore(spark, str(tmp_path / "copy"))).drop("order_sk", "created_at")
+    assert normalize(fact.collect()) == normalize(loads.fact_orders_candidate(st).collect())
+    with pytest.raises(LoadCheckError, match="several persons"):
+        loads.load_fact_orders(and_person("!other"), TableStore(spark, str(tmp_path / "other")))
